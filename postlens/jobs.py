@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import activity, posts, response, tags
+from postlens.operators import activity, approx, posts, quality, response, sampling, tags, versions
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.sources.tables import (
-    read_post_fields, read_typed_posts, read_typed_posts_with_text,
+    read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
 )
+from postlens.workspace import run_folder
 
 
 def question_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,3 +184,59 @@ def tags_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_quantiles_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.view_quantiles_by_tag(read_typed_posts(spark, data_dir))
+
+
+def lenient_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.lenient_cast_failures(read_post_fields(spark, data_dir))
+
+
+def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_post_ids(read_post_fields(spark, data_dir))
+
+
+def accepted_answer_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.accepted_answer_issues(read_typed_posts(spark, data_dir))
+
+
+def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.dedupe_posts(read_post_fields(spark, data_dir))
+
+
+def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a post store from the base export, merge every snapshot export
+    into it (a second merge of the same exports is a no-op), read it back."""
+    folder = run_folder(spark, "upsert_snapshots")
+    store = versions.PostStore(spark, f"{folder}/store")
+    store.create(read_post_fields(spark, data_dir))
+    deltas = read_post_deltas(spark, data_dir)
+    store.merge(deltas, f"{folder}/staging-1")
+    store.merge(deltas, f"{folder}/staging-2")
+    return store.read()
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.snapshot_changes(read_post_fields(spark, data_dir), read_post_deltas(spark, data_dir))
+
+
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.post_history(read_post_fields(spark, data_dir), read_post_deltas(spark, data_dir))
+
+
+def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_posts(read_post_fields(spark, data_dir))
+
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.stratified_sample(read_post_fields(spark, data_dir))
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users(read_typed_posts(spark, data_dir))
+
+
+def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_weekly_active_users(read_typed_posts(spark, data_dir))
+
+
+def approx_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_popular_tags(read_typed_posts(spark, data_dir))
