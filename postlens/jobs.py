@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import activity, approx, posts, quality, response, sampling, tags, versions
 from postlens.schema import posts_schema_rows, typed_posts
+from postlens.plans import ingest
+from postlens.sources import dump, sinks
 from postlens.sources.tables import (
-    read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
+    read_dump_lines, read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
 )
 from postlens.workspace import run_folder
 
@@ -240,3 +242,49 @@ def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_popular_tags(read_typed_posts(spark, data_dir))
+
+
+def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dump_lines(spark, data_dir).select("file", "line_no", "text", "line_id")
+
+
+def scan_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump.scan_xml_records(_dump_lines(spark, data_dir))
+
+
+def parse_xml_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump.parse_xml_attributes(_dump_lines(spark, data_dir))
+
+
+def split_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump.split_bad_records(_dump_lines(spark, data_dir))
+
+
+def xml_attribute_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump.xml_attribute_inventory(_dump_lines(spark, data_dir))
+
+
+def prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the dump into a fresh typed table (rejects written beside it)."""
+    folder = run_folder(spark, "prepare_posts")
+    return ingest.prepare_posts(_dump_lines(spark, data_dir), f"{folder}/posts", f"{folder}/rejects")
+
+
+def prepare_posts_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "prepare_posts_literal")
+    return ingest.prepare_posts_literal(_dump_lines(spark, data_dir), f"{folder}/posts")
+
+
+def extract_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "extract_subset")
+    return ingest.extract_subset(_dump_lines(spark, data_dir), "line_id", f"{folder}/subset")
+
+
+def export_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "export_posts_xml")
+    return ingest.export_posts_xml(read_post_fields(spark, data_dir), f"{folder}/xml", f"{folder}/rejects")
+
+
+def write_posts_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "write_posts_partitioned")
+    return sinks.write_posts_partitioned(read_typed_posts(spark, data_dir), f"{folder}/posts")
