@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import activity, approx, posts, quality, response, sampling, tags, versions
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest
+from postlens.streaming import live
 from postlens.sources import dump, sinks
 from postlens.sources.tables import (
     read_dump_lines, read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
@@ -288,3 +289,30 @@ def export_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_posts_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "write_posts_partitioned")
     return sinks.write_posts_partitioned(read_typed_posts(spark, data_dir), f"{folder}/posts")
+
+
+def _stream_job(fn, name: str, table: str = "post_fields"):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(spark, data_dir, run_folder(spark, name), pattern=f"{table}.parquet")
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+stream_post_counts = _stream_job(live.stream_post_counts, "stream_post_counts")
+stream_weekly_activity = _stream_job(live.stream_weekly_activity, "stream_weekly_activity")
+stream_popular_tags = _stream_job(live.stream_popular_tags, "stream_popular_tags")
+stream_user_activity = _stream_job(live.stream_user_activity, "stream_user_activity")
+stream_dedupe_posts = _stream_job(live.stream_dedupe_posts, "stream_dedupe_posts")
+stream_user_sessions = _stream_job(live.stream_user_sessions, "stream_user_sessions")
+stream_response_times = _stream_job(live.stream_response_times, "stream_response_times")
+stream_response_histogram = _stream_job(live.stream_response_histogram, "stream_response_histogram")
+stream_late_posts = _stream_job(live.stream_late_posts, "stream_late_posts")
+
+
+def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.stream_snapshot_upsert(
+        spark, read_post_fields(spark, data_dir), data_dir, run_folder(spark, "stream_snapshot_upsert"),
+        pattern="post_deltas.parquet",
+    )

@@ -194,7 +194,15 @@ class PostStore:
         n_new = dates.count()
         if n_new == 0:
             return 0
-        incoming = fresh.select(*TEXT_COLUMNS, SNAPSHOT, self._bucket())
+        self.merge_rows(fresh, staging)
+        dates.write.mode("append").parquet(self.log_path)
+        return n_new
+
+    def merge_rows(self, deltas: DataFrame, staging: str) -> None:
+        """Merge snapshot rows whatever was merged before. Merging is a
+        per-id maximum, so repeating it, or merging a snapshot in several
+        parts, leaves the same table."""
+        incoming = deltas.select(*TEXT_COLUMNS, SNAPSHOT, self._bucket())
         touched = incoming.select("bucket").distinct()
         current = self.spark.read.parquet(self.data_path).join(touched, "bucket", "left_semi")
         merged = latest_versions(
@@ -212,8 +220,6 @@ class PostStore:
             .partitionBy("bucket")
             .parquet(self.data_path)
         )
-        dates.write.mode("append").parquet(self.log_path)
-        return n_new
 
 
 _KEY_DUCKDB = """
