@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import activity, approx, posts, quality, response, sampling, tags, versions
+from postlens.operators import activity, approx, graph, posts, quality, response, sampling, tags, versions
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest
 from postlens.streaming import live
@@ -316,3 +316,15 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_post_fields(spark, data_dir), data_dir, run_folder(spark, "stream_snapshot_upsert"),
         pattern="post_deltas.parquet",
     )
+
+
+def tag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.tag_graph_components(read_typed_posts(spark, data_dir))
+
+
+def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.tag_rank(read_typed_posts(spark, data_dir))
+
+
+def answerer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.answerer_rank(read_typed_posts(spark, data_dir))

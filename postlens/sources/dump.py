@@ -54,7 +54,7 @@ def attribute_schema(names: list[str] = TEXT_COLUMNS) -> T.StructType:
     )
 
 
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Dump files as (file, line_no, text), exact 1-based line numbers.
 
     Files are read as text in parallel splits; a line's number is the count
