@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import activity, approx, graph, posts, quality, response, sampling, tags, versions
+from postlens.operators import (
+    activity, approx, graph, models, posts, quality, response, sampling, similarity, tags, versions,
+)
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest
 from postlens.streaming import live
@@ -328,3 +330,23 @@ def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answerer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.answerer_rank(read_typed_posts(spark, data_dir))
+
+
+def title_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.title_near_duplicates(read_typed_posts(spark, data_dir))
+
+
+def acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.acceptance_model(read_typed_posts(spark, data_dir))
+
+
+def view_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.view_count_model(read_typed_posts(spark, data_dir))
+
+
+def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tag_suggestion_model(read_typed_posts(spark, data_dir))
+
+
+def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_interest_clusters(read_typed_posts(spark, data_dir))

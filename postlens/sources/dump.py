@@ -113,7 +113,7 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
         F.regexp_extract_all(rest, F.lit(RECORD_IN_LINE), 0).alias("_items"),
     ).withColumn(
         "_opens",
-        (F.size("_items") > 0) & ~F.element_at("_items", -1).endswith(END),
+        (F.size("_items") > 0) & ~F.coalesce(F.try_element_at("_items", F.lit(-1)).endswith(END), F.lit(True)),
     )
 
     # Lines that continue an open record learn the line it started on.
