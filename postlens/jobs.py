@@ -14,7 +14,7 @@ from postlens.operators import (
     activity, approx, graph, models, posts, quality, response, sampling, similarity, tags, versions,
 )
 from postlens.schema import posts_schema_rows, typed_posts
-from postlens.plans import ingest
+from postlens.plans import ingest, report
 from postlens.streaming import live
 from postlens.sources import dump, sinks
 from postlens.sources.tables import (
@@ -350,3 +350,13 @@ def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.user_interest_clusters(read_typed_posts(spark, data_dir))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis over post_fields saved under a fresh report folder."""
+    return report.analysis_report(read_post_fields(spark, data_dir), run_folder(spark, "analysis_report"))
+
+
+def dump_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subset of the dump (10,000,000-byte budget), ingested, then reported."""
+    return report.dump_to_report(_dump_lines(spark, data_dir), "line_id", run_folder(spark, "dump_to_report"))

@@ -123,3 +123,12 @@ WITH p AS (
   FROM post_fields
 )
 """
+
+APPLY_POST_SCHEMA_SQL = TYPED_POSTS_DUCKDB + "SELECT " + ", ".join(TYPED_COLUMNS) + " FROM p"
+WRITE_POSTS_PARTITIONED_SQL = TYPED_POSTS_DUCKDB + (
+    "SELECT " + ", ".join(TYPED_COLUMNS) + ", CAST(year(creation_date) AS INTEGER) AS creation_year FROM p"
+)
+POSTS_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{name}', '{type_}', {'false' if name == 'tags' else 'true'})"
+    for i, (_, name, type_) in enumerate(FIELDS)
+) + ") AS t(position, name, type, nullable)"
