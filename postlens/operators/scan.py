@@ -28,7 +28,7 @@ def prefix_before(
     how: str,
     out: str,
     partition: Sequence[str] = (),
-    block: int = DEFAULT_BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` aggregate of ``value`` over the rows whose
     ``order`` is strictly smaller, within the same ``partition`` values.
@@ -36,40 +36,69 @@ def prefix_before(
     ``how`` is ``"max"``, ``"sum"`` (null when nothing precedes) or
     ``"last"`` (the non-null value with the largest smaller order).
     ``order`` must be an integral column; ``block`` is the width of the
-    order ranges scanned independently.
+    order ranges scanned independently (``DEFAULT_BLOCK`` when not given).
     """
-    if how not in ("max", "sum", "last"):
-        raise ValueError(f"unsupported scan: {how}")
-    keys = list(partition)
-    o, v = F.col(order), F.col(value)
-    d = df.withColumn("_blk", F.expr(f"`{order}` div {int(block)}"))
+    return prefix_scans(df, order, [(value, how, out)], partition, block)
 
-    if how == "max":
-        summary = F.max(v)
-    elif how == "sum":
-        summary = F.sum(v)
-    else:
-        summary = F.max_by(v, F.when(v.isNotNull(), o))
-    blocks = d.groupBy(*keys, "_blk").agg(summary.alias("_bs"))
-    before_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1
+
+def prefix_scans(
+    df: DataFrame,
+    order: str,
+    specs: Sequence[tuple[str, str, str]],
+    partition: Sequence[str] = (),
+    block: int | None = None,
+) -> DataFrame:
+    """Several :func:`prefix_before` scans over the same order in one pass:
+    one grouped summary per block, one scan of the block table, one join
+    and one window per block. ``specs`` holds (value, how, out) triples."""
+    for _, how, _ in specs:
+        if how not in ("max", "sum", "last"):
+            raise ValueError(f"unsupported scan: {how}")
+    keys = list(partition)
+    o = F.col(order)
+    width = int(block or DEFAULT_BLOCK)
+    d = df.withColumn("_blk", F.expr(f"`{order}` div {width}"))
+
+    summaries = []
+    for i, (value, how, _) in enumerate(specs):
+        v = F.col(value)
+        if how == "max":
+            summaries.append(F.max(v).alias(f"_bs{i}"))
+        elif how == "sum":
+            summaries.append(F.sum(v).alias(f"_bs{i}"))
+        else:
+            summaries.append(F.max_by(v, F.when(v.isNotNull(), o)).alias(f"_bs{i}"))
+    blocks = d.groupBy(*keys, "_blk").agg(*summaries)
+    before_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *keys, "_blk",
+        *[_scan(F.col(f"_bs{i}"), how, before_blocks).alias(f"_bp{i}") for i, (_, how, _) in enumerate(specs)],
     )
-    blocks = blocks.select(*keys, "_blk", _scan(F.col("_bs"), how, before_blocks).alias("_bp"))
 
     before_rows = (
         Window.partitionBy(*keys, "_blk").orderBy(o).rangeBetween(Window.unboundedPreceding, -1)
     )
-    joined = d.join(blocks, [*keys, "_blk"], "left")
-    within = _scan(v, how, before_rows)
-    if how == "max":
-        combined = F.greatest(within, F.col("_bp"))
-    elif how == "sum":
-        combined = F.when(
-            within.isNull() & F.col("_bp").isNull(), F.lit(None)
-        ).otherwise(F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_bp"), F.lit(0)))
-    else:
-        combined = F.coalesce(within, F.col("_bp"))
-    return joined.withColumn(out, combined).drop("_blk", "_bp")
+    joined = _join_null_safe(d, blocks, [*keys, "_blk"])
+    outs = []
+    for i, (value, how, out) in enumerate(specs):
+        within, bp = _scan(F.col(value), how, before_rows), F.col(f"_bp{i}")
+        if how == "max":
+            combined = F.greatest(within, bp)
+        elif how == "sum":
+            combined = F.when(within.isNull() & bp.isNull(), F.lit(None)).otherwise(
+                F.coalesce(within, F.lit(0)) + F.coalesce(bp, F.lit(0))
+            )
+        else:
+            combined = F.coalesce(within, bp)
+        outs.append(combined.alias(out))
+    return joined.select(*df.columns, *outs)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where null keys match each other."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
 def _scan(v: Column, how: str, w: Window) -> Column:
@@ -84,29 +113,26 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     """Per group of ``keys``: the middle of the sorted non-null ``value``s,
     the mean of the two middle ones for an even count, as a double.
 
-    Works on (group, value, count) triples: a cumulative count per group
-    locates the middle positions. Groups without values give no row.
+    Works on (group, value, count) triples: a block-wise running count over
+    each group's distinct values (:func:`prefix_scans`, so a huge group is
+    spread over many tasks) locates the middle positions. ``value`` must be
+    integral. Groups without values give no row.
     """
     keys = list(keys)
     counts = (
         df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
+        .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = counts.select(
-        *keys,
-        F.col(value).alias("_v"),
-        F.col("_c"),
-        F.sum("_c").over(running).alias("_hi"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
+    before = prefix_scans(counts, "_v", [("_c", "sum", "_lo")], partition=keys)
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    cum = _join_null_safe(before, totals, keys)
+    first = F.coalesce(F.col("_lo"), F.lit(0)) + 1
+    last = first + F.col("_c") - 1
     lo_pos = F.expr("(_n + 1) div 2")
     hi_pos = F.expr("_n div 2 + 1")
-    first = F.col("_hi") - F.col("_c") + 1
-    covers_lo = (first <= lo_pos) & (lo_pos <= F.col("_hi"))
-    covers_hi = (first <= hi_pos) & (hi_pos <= F.col("_hi"))
+    covers_lo = (first <= lo_pos) & (lo_pos <= last)
+    covers_hi = (first <= hi_pos) & (hi_pos <= last)
     picked = cum.where(covers_lo | covers_hi)
     return picked.groupBy(*keys).agg(
         (

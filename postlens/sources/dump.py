@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.operators.scan import prefix_before
+from postlens.operators.scan import prefix_before, prefix_scans
 from postlens.schema import TEXT_COLUMNS
 
 START, END = "<row", "/>"
@@ -116,14 +116,17 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
         (F.size("_items") > 0) & ~F.coalesce(F.try_element_at("_items", F.lit(-1)).endswith(END), F.lit(True)),
     )
 
-    # Lines that continue an open record learn the line it started on.
-    opener = pieces.withColumn("_open_line", F.when(F.col("_opens"), F.col("line_no")))
-    located = prefix_before(opener, "line_no", "_open_line", "last", "_start_line", partition=["file"])
-
-    # Sequence numbers: records starting in earlier lines of the file, plus
-    # the index within the line.
-    counted = located.withColumn("_n", F.size("_items").cast("long"))
-    counted = prefix_before(counted, "line_no", "_n", "sum", "_before", partition=["file"])
+    # One pass gives lines that continue an open record the line it started
+    # on, and every line the number of records that start before it in its
+    # file (sequence numbers are that plus the index within the line).
+    counted = prefix_scans(
+        pieces.withColumn("_open_line", F.when(F.col("_opens"), F.col("line_no"))).withColumn(
+            "_n", F.size("_items").cast("long")
+        ),
+        "line_no",
+        [("_open_line", "last", "_start_line"), ("_n", "sum", "_before")],
+        partition=["file"],
+    )
     if order:
         counted = prefix_before(counted, order, "_n", "sum", "_dump_before")
 
