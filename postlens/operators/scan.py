@@ -47,17 +47,23 @@ def prefix_scans(
     specs: Sequence[tuple[str, str, str]],
     partition: Sequence[str] = (),
     block: int | None = None,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Several :func:`prefix_before` scans over the same order in one pass:
     one grouped summary per block, one scan of the block table, one join
-    and one window per block. ``specs`` holds (value, how, out) triples."""
+    and one window per block. ``specs`` holds (value, how, out) triples.
+
+    A ``_blk`` column already in ``df`` (``order div block``) is reused and
+    kept, so consecutive scans share one partitioning. With
+    ``null_safe=False`` the partition keys must never be null; the block
+    join is then a plain equi-join that keeps the existing partitioning."""
     for _, how, _ in specs:
         if how not in ("max", "sum", "last"):
             raise ValueError(f"unsupported scan: {how}")
     keys = list(partition)
     o = F.col(order)
     width = int(block or DEFAULT_BLOCK)
-    d = df.withColumn("_blk", F.expr(f"`{order}` div {width}"))
+    d = df if "_blk" in df.columns else df.withColumn("_blk", F.expr(f"`{order}` div {width}"))
 
     summaries = []
     for i, (value, how, _) in enumerate(specs):
@@ -78,7 +84,10 @@ def prefix_scans(
     before_rows = (
         Window.partitionBy(*keys, "_blk").orderBy(o).rangeBetween(Window.unboundedPreceding, -1)
     )
-    joined = _join_null_safe(d, blocks, [*keys, "_blk"])
+    if null_safe:
+        joined = _join_null_safe(d, blocks, [*keys, "_blk"])
+    else:
+        joined = d.join(blocks, [*keys, "_blk"], "left")
     outs = []
     for i, (value, how, out) in enumerate(specs):
         within, bp = _scan(F.col(value), how, before_rows), F.col(f"_bp{i}")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.operators import scan
 from postlens.operators.scan import prefix_before, prefix_scans
 from postlens.schema import TEXT_COLUMNS
 
@@ -94,8 +95,11 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
         has_start.alias("_hs"),
         has_end.alias("_he"),
         F.when(has_start | has_end, exit_open).alias("_exit"),
+        F.expr(f"line_no div {scan.DEFAULT_BLOCK}").alias("_blk"),
     )
-    with_entry = prefix_before(marked, "line_no", "_exit", "last", "_entry", partition=["file"])
+    # Both line scans share the block column and (never null) keys, so the
+    # lines are shuffled by (file, block) once and stay partitioned that way.
+    with_entry = prefix_scans(marked, "line_no", [("_exit", "last", "_entry")], partition=["file"], null_safe=False)
     e = with_entry.withColumn("_entry", F.coalesce(F.col("_entry"), F.lit(False)))
 
     entry, he = F.col("_entry"), F.col("_he")
@@ -126,52 +130,91 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
         "line_no",
         [("_open_line", "last", "_start_line"), ("_n", "sum", "_before")],
         partition=["file"],
+        null_safe=False,
     )
     if order:
         counted = prefix_before(counted, order, "_n", "sum", "_dump_before")
 
-    keep = ["file", "line_no"] + (["_dump_before"] if order else [])
-    items = counted.select(*keep, "_before", F.posexplode("_items").alias("_i", "_piece"))
-    whole = items.where(F.col("_piece").endswith(END)).select(
-        *keep, "_before", "_i", F.col("_piece").alias("record")
-    )
-
-    # Records spanning lines: opening piece, middle lines, closing piece.
-    openings = items.where(~F.col("_piece").endswith(END)).select(
-        "file", F.col("line_no").alias("_start_line"), F.lit(0).alias("_k"), F.lit(False).alias("_closes"),
-        F.col("_piece"),
+    # Every line emits all its pieces through one generator, and one grouped
+    # aggregate assembles the records: a whole record is a group of one,
+    # keyed by its line and index; a record spanning lines is keyed by the
+    # line it starts on (index -1) and collects its opening piece, the lines
+    # it runs through and its closing piece. One pass over the pieces, so
+    # the scans above are computed once.
+    dump_before = F.col("_dump_before") if order else F.lit(None).cast("long")
+    from_items = F.transform(
+        "_items",
+        lambda x, i: F.struct(
+            F.col("file").alias("g_file"),
+            F.col("line_no").cast("long").alias("g_line"),
+            F.when(x.endswith(END), i).otherwise(F.lit(-1)).alias("g_idx"),
+            F.lit(0).cast("long").alias("part"),
+            x.alias("piece"),
+            x.endswith(END).alias("closes"),
+            F.lit(True).alias("opener"),
+            i.alias("idx"),
+            F.col("_before").alias("before"),
+            dump_before.alias("dump_before"),
+        ),
     )
-    tails = counted.where(F.col("_entry") & F.col("_start_line").isNotNull()).select(
-        "file", "_start_line", F.col("line_no").alias("_k"), F.col("_head").isNotNull().alias("_closes"),
-        F.coalesce(F.col("_head"), F.col("_middle")).alias("_piece"),
+    tail = F.struct(
+        F.col("file").alias("g_file"),
+        F.col("_start_line").alias("g_line"),
+        F.lit(-1).alias("g_idx"),
+        F.col("line_no").cast("long").alias("part"),
+        F.coalesce(F.col("_head"), F.col("_middle")).alias("piece"),
+        F.col("_head").isNotNull().alias("closes"),
+        F.lit(False).alias("opener"),
+        F.lit(0).alias("idx"),
+        F.lit(None).cast("long").alias("before"),
+        F.lit(None).cast("long").alias("dump_before"),
     )
-    spans = (
-        openings.unionByName(tails)
-        .groupBy("file", "_start_line")
+    continues = F.col("_entry") & F.col("_start_line").isNotNull()
+    pieces_all = counted.select(
+        F.explode(
+            F.concat(from_items, F.when(continues, F.array(tail)).otherwise(F.array().cast(T.ArrayType(tail_type()))))
+        ).alias("p")
+    ).select("p.*")
+    opener = F.col("opener")
+    records = (
+        pieces_all.groupBy("g_file", "g_line", "g_idx")
         .agg(
-            F.max("_closes").alias("_closed"),
-            F.array_sort(F.collect_list(F.struct("_k", "_piece"))).alias("_parts"),
-        )
-        .where(F.col("_closed"))
-        .select(
-            "file",
-            F.col("_start_line").alias("line_no"),
-            F.concat_ws("\n", F.transform("_parts", lambda p: p["_piece"])).alias("record"),
+            F.max("closes").alias("_closed"),
+            F.max(opener).alias("_has_opener"),
+            F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("_parts"),
+            F.max(F.when(opener, F.col("idx"))).alias("_i"),
+            F.max(F.when(opener, F.col("before"))).alias("_before"),
+            F.max(F.when(opener, F.col("dump_before"))).alias("_dump_before"),
         )
+        .where(F.col("_closed") & F.col("_has_opener"))
     )
-    starts = counted.where(F.col("_opens")).select(*keep, "_before", (F.col("_n") - 1).alias("_i"))
-    multi = spans.join(starts, ["file", "line_no"])
-
-    records = whole.unionByName(multi.select(*keep, "_before", "_i", "record"))
     out = records.select(
-        "file",
+        F.col("g_file").alias("file"),
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_i") + 1).cast("bigint").alias("seq"),
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "record",
-        F.octet_length("record").cast("bigint").alias("bytes"),
+        F.col("g_line").cast("bigint").alias("line_no"),
+        F.concat_ws("\n", F.transform("_parts", lambda p: p["piece"])).alias("record"),
         *([(F.coalesce(F.col("_dump_before"), F.lit(0)) + F.col("_i")).cast("bigint").alias("dump_pos")] if order else []),
     )
-    return out
+    return out.select(
+        "file", "seq", "line_no", "record", F.octet_length("record").cast("bigint").alias("bytes"),
+        *(["dump_pos"] if order else []),
+    )
+
+
+def tail_type() -> T.StructType:
+    """Type of one record piece emitted by a dump line."""
+    return T.StructType([
+        T.StructField("g_file", T.StringType()),
+        T.StructField("g_line", T.LongType()),
+        T.StructField("g_idx", T.IntegerType()),
+        T.StructField("part", T.LongType()),
+        T.StructField("piece", T.StringType()),
+        T.StructField("closes", T.BooleanType()),
+        T.StructField("opener", T.BooleanType()),
+        T.StructField("idx", T.IntegerType()),
+        T.StructField("before", T.LongType()),
+        T.StructField("dump_before", T.LongType()),
+    ])
 
 
 def parse_records(records: DataFrame, names: list[str] = TEXT_COLUMNS) -> DataFrame:
