@@ -20,29 +20,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent on a local-mode session (development, tests)
-    a private folder is created and registered; on a cluster an absent
-    setting is an error, because a machine-local folder would not survive
-    the loss of an executor.
+    a private folder is created and registered as the context's checkpoint
+    folder; on a cluster an absent setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getConf().get(_SETTING, None)
-    if not root:
-        try:
-            root = spark.conf.get(_SETTING)
-        except Exception:
-            root = None
+    sc = spark.sparkContext
+    root = sc.getConf().get(_SETTING, None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{_SETTING} is not set: point it at a shared folder the whole cluster can reach"
         )
-    root = tempfile.mkdtemp(prefix="postlens-")
-    spark.conf.set(_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
