@@ -360,3 +360,11 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subset of the dump (10,000,000-byte budget), ingested, then reported."""
     return report.dump_to_report(_dump_lines(spark, data_dir), "line_id", run_folder(spark, "dump_to_report"))
+
+
+def owner_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.owner_tenure(read_typed_posts(spark, data_dir))
+
+
+def score_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.score_by_tag(read_typed_posts(spark, data_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.parse import bracket_list, tag_words as tag_word_list, week_window
-from postlens.operators.posts import is_question, questions
+from postlens.operators.posts import questions
+from postlens.operators.scan import exact_median
 from postlens.schema import TYPED_POSTS_DUCKDB
 
 
@@ -135,6 +136,15 @@ def tag_view_stats(posts: DataFrame) -> DataFrame:
     )
 
 
+def score_by_tag(posts: DataFrame) -> DataFrame:
+    """(tag, questions, mean_score, median_score): how a tag's questions are
+    received, counting each question row once per distinct tag; the median
+    is exact (the mean of the two middle scores for an even count)."""
+    rows = _distinct_tag_rows(posts, "score")
+    stats = rows.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"), F.avg("score").alias("mean_score"))
+    return stats.join(exact_median(rows, ["tag"], "score", "median_score"), "tag", "left")
+
+
 def tags_per_question(posts: DataFrame) -> DataFrame:
     """(tags, questions): how many question rows carry n tags."""
     return (
@@ -203,3 +213,8 @@ FROM u GROUP BY tag
 TAGS_PER_QUESTION_SQL = TYPED_POSTS_DUCKDB + """
 SELECT CAST(len(tags) AS INTEGER) AS tags, count(*) AS questions FROM p WHERE post_type_id = 1 GROUP BY 1
 """
+SCORE_BY_TAG_SQL = TYPED_POSTS_DUCKDB + """
+, u AS (SELECT unnest(list_distinct(tags)) AS tag, score FROM p WHERE post_type_id = 1)
+SELECT tag, count(*) AS questions, avg(score) AS mean_score, CAST(median(score) AS DOUBLE) AS median_score
+FROM u GROUP BY tag
+"""
