@@ -153,7 +153,8 @@ class PostStore:
     already merged. A merge rewrites only the buckets its rows fall in (they
     are staged first, then swapped in with dynamic partition overwrite), and
     snapshots already in the log are skipped, so re-running a merge, or
-    splitting it over several runs, leaves the same table.
+    splitting it over several runs, leaves the same table. Choose
+    ``buckets`` so one bucket stays a comfortable file size (say 1 GB).
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
@@ -172,10 +173,16 @@ class PostStore:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(int_value(F.col("Id"))), F.lit(self.buckets)).cast("int").alias("bucket")
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        # One task per bucket writes it, so each bucket is one file per write
+        # instead of one per task. The store holds one row per id, so no
+        # bucket can be hot.
+        return df.repartition(self.buckets, "bucket")
+
     def create(self, raw_posts: DataFrame) -> None:
         """Start the store from an export; fails if it already exists."""
         start = dedupe_posts(raw_posts).withColumn(SNAPSHOT, F.lit(None).cast("date"))
-        start.select("*", self._bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(
+        self._clustered(start.select("*", self._bucket())).write.mode("errorifexists").partitionBy("bucket").parquet(
             self.data_path
         )
         self.spark.createDataFrame([], f"{SNAPSHOT} date").write.mode("errorifexists").parquet(self.log_path)
@@ -211,7 +218,9 @@ class PostStore:
                 incoming.select(*TEXT_COLUMNS, SNAPSHOT)
             ),
         )
-        merged.select("*", self._bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+        self._clustered(merged.select("*", self._bucket())).write.mode("errorifexists").partitionBy("bucket").parquet(
+            staging
+        )
         (
             self.spark.read.parquet(staging)
             .select(*TEXT_COLUMNS, SNAPSHOT, "bucket")
