@@ -55,11 +55,16 @@ def title_shingles(posts: DataFrame) -> DataFrame:
     )
 
 
+def _seeded_hash(k: int):
+    # A one-argument function: transform() passes the element index to a
+    # two-argument one.
+    return lambda s: F.xxhash64(F.lit(k), s)
+
+
 def band_keys(shingles: Column, bands: int, rows: int) -> Column:
-    mins = [
-        F.array_min(F.transform(shingles, lambda s, k=k: F.xxhash64(F.lit(k), s)))
-        for k in range(bands * rows)
-    ]
+    """One key per band: the hash of that band's ``rows`` MinHash values,
+    each the minimum over the shingles of an independently seeded hash."""
+    mins = [F.array_min(F.transform(shingles, _seeded_hash(k))) for k in range(bands * rows)]
     return F.array(*[F.xxhash64(F.lit(b), *mins[b * rows : (b + 1) * rows]) for b in range(bands)])
 
 

@@ -51,3 +51,43 @@ def test_shingles_fold_case_and_short_titles(spark):
     got = dict((r[0], r[1]) for r in title_shingles(typed_posts(full)).collect())
     assert got[1] == got[2] == ["guide now please", "strasse guide now"]
     assert got[3] == ["hi"]
+
+
+def test_near_duplicates_found_among_made_up_titles(spark, odd):
+    # Made-up titles: 10-word variants that differ in one trailing word
+    # (Jaccard 7/9 or better between close variants), an exact copy under
+    # another id, and an unrelated title.
+    from postlens.schema import TEXT_COLUMNS
+    from pyspark.sql import functions as F
+
+    base = "how do i merge two sorted lists in place without extra memory"
+    titles = {
+        "800000001": base,
+        "800000002": base.upper(),
+        "800000003": base + " quickly",
+        "800000004": base.replace("memory", "space"),
+        "800000005": "completely different words about something else entirely here",
+    }
+    made = spark.createDataFrame([(i, "1", t) for i, t in titles.items()], "Id string, PostTypeId string, Title string")
+    made = made.select(*[F.col(c) if c in made.columns else F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS])
+    raw = spark.read.parquet(f"{odd}/post_fields.parquet").unionByName(made)
+    from postlens.operators.similarity import title_near_duplicates
+
+    got = {(r[0], r[1]): r[2] for r in title_near_duplicates(typed_posts(raw)).collect()}
+    words = {int(i): t.casefold().split() for i, t in titles.items()}
+
+    def shingles(w):
+        return {" ".join(w[k:k + 3]) for k in range(len(w) - 2)} if len(w) >= 3 else {" ".join(w)}
+
+    want = {}
+    ids = sorted(words)
+    for x in range(len(ids)):
+        for y in range(x + 1, len(ids)):
+            a, b = shingles(words[ids[x]]), shingles(words[ids[y]])
+            j = len(a & b) / len(a | b)
+            if j >= 0.8:
+                want[(ids[x], ids[y])] = j
+    assert len(want) >= 3
+    for k, v in want.items():
+        assert k in got and abs(got[k] - v) < 1e-12
+    assert not any(800000005 in k for k in got)
