@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -125,3 +126,15 @@ def test_snapshot_upsert(spark, odd, tmp_path):
 def test_registered_stream_jobs_run_on_tables(spark, sf0001):
     got = jobs.stream_popular_tags(spark, sf0001)
     assert_same(got, tags.POPULAR_TAGS_SQL.replace("ORDER BY 2 DESC, tag LIMIT 10", ""), sf0001)
+
+
+STREAM_JOBS = [
+    "stream_post_counts", "stream_weekly_activity", "stream_popular_tags", "stream_user_activity",
+    "stream_user_sessions", "stream_late_posts", "stream_dedupe_posts", "stream_snapshot_upsert",
+    "stream_response_times", "stream_response_histogram",
+]
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_stream_job_matches_its_statement(spark, sf0001, name):
+    assert_same(getattr(jobs, name)(spark, sf0001), getattr(live, f"{name.upper()}_SQL"), sf0001)
