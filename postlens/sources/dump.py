@@ -220,11 +220,15 @@ def tail_type() -> T.StructType:
 def parse_records(records: DataFrame, names: list[str] = TEXT_COLUMNS) -> DataFrame:
     """Add ``well_formed`` and the named attributes (XML-decoded text, null
     when absent) to records. One ``from_xml`` per record."""
-    parsed = records.withColumn("_x", F.from_xml("record", attribute_schema(names), XML_OPTIONS))
+    # The parse runs inside a generator, so a later filter on its fields
+    # reads the generated columns instead of repeating the parse.
+    parsed = records.select(
+        *records.columns, F.inline(F.array(F.from_xml("record", attribute_schema(names), XML_OPTIONS)))
+    )
     return parsed.select(
-        *[c for c in records.columns],
-        F.col(f"_x.{CORRUPT}").isNull().alias("well_formed"),
-        *[F.col(f"_x._{n}").alias(n) for n in names],
+        *records.columns,
+        F.col(CORRUPT).isNull().alias("well_formed"),
+        *[F.col(f"_{n}").alias(n) for n in names],
     )
 
 
