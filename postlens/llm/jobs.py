@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm import exact_copies as copies
+from postlens.llm import near_copies as near
+from postlens.llm import packing
+from postlens.llm import toxicity as toxic
+from postlens.llm.tokens import tokenizer_model
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return tokenizer_model(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return near.near_copies(_table(spark, data_dir, "documents"), k=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    return packing.packed(_table(spark, data_dir, "documents"), _tokenizer(), room=2048)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which of each group stays."""
     return copies.exact_copies(_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled ones."""
+    return toxic.toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
