@@ -10,6 +10,8 @@ one or two numbers (how much changed, the dangling rank mass).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): each node labelled with the smallest node it can
     reach, by min-label propagation with pointer jumping (a label jumps to
     its own label's label), which needs about log(diameter) rounds.
@@ -44,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = rounds.save(both.distinct(), "edges")
     labels = rounds.save(nodes.select("node", F.col("node").alias("label")).distinct(), 0)
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         offered = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -67,7 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
 
 def weighted_pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10
 ) -> DataFrame:
     """(node, rank): fixed point of r(i) = (1-d)/N + d (sum_j r(j) w(j,i)/W(j)
     + sum_{j dangling} r(j)/N), W(j) the out-weight of j; ranks sum to 1.
@@ -93,7 +95,7 @@ def weighted_pagerank(
         return static.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = rounds.save(static.withColumn("rank", F.lit(1.0 / n)), 0)
     dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         flow = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
@@ -128,7 +130,7 @@ def tag_graph_components(posts: DataFrame) -> DataFrame:
     lists = questions(posts).select(F.array_sort(F.array_distinct("tags")).alias("t")).where(F.size("t") > 0)
     nodes = lists.select(F.explode("t").alias("node")).distinct()
     edges = lists.where(F.size("t") > 1).select(
-        F.col("t")[0].alias("src"), F.explode(F.slice("t", 2, 1 << 20)).alias("dst")
+        F.col("t")[0].alias("src"), F.explode(F.expr("slice(t, 2, size(t))")).alias("dst")
     ).distinct()
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
