@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.llm import decontamination
 from postlens.llm import exact_copies as copies
 from postlens.llm import near_copies as near
 from postlens.llm import packing
@@ -40,3 +41,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learned from the labelled ones."""
     return toxic.toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, edited ones included."""
+    return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
