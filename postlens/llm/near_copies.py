@@ -8,8 +8,10 @@ the lowest estimated cost, from how often its prefix shingles occur. Candidates
 are then verified on their whole sets, so the links are exact.
 
 Large groups stay linear. Documents with equal sets form one class. Classes that
-share shingles are first compared with one of their number; what that links
-counts as one component, and only pairs across components are listed.
+share shingles are first compared with the most central ones; what that
+links counts as one component, and only pairs across components are listed. Of
+these, a pair is dropped if so many rare shingles come before the shared one that
+the rest of the sets can't overlap enough.
 
 Two documents within the size ratio of each other need a common order. Sizes are
 therefore divided into bands of a factor two, and a document near the top of its
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +35,8 @@ from postlens.llm.shingles import mix, shingle_sets
 from postlens.operators.graph import connected_components
 
 MOST_SHARED = 4  # the longest prefixes ask for so many shared shingles
-VERIFY_COST = 16  # comparing two whole sets costs as much as reading so many prefix entries
+CENTRAL = 8  # of a large group, how many members all others are compared with at a time
+VERIFY_COST = 2  # comparing two whole sets costs as much as reading so many prefix entries
 
 
 def _signature(x: np.ndarray) -> tuple[int, int]:
@@ -95,8 +98,8 @@ def _whole_sets(texts: DataFrame, k: int) -> DataFrame:
 
 
 def _prefixes(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(class, n, key, least): the shingles of each class's prefix that other classes have
-    too, and how many of them a similar class must share."""
+    """(class, n, key, at, least): the shingles of each class's prefix that other classes
+    have too, their places in it, and how many of them a similar class must share."""
     counts = postings.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     bands = classes.select("class", "n", F.explode("bands").alias("b")).select("class", "n", "b.band", "b.counted")
     is_counted = F.col("place") < F.col("counted")
@@ -126,7 +129,7 @@ def _prefixes(postings: DataFrame, classes: DataFrame, percent: int) -> DataFram
     return (
         lists.withColumn("least", best["m"])
         .select("class", "n", "least", F.explode(F.filter("t", lambda x: x["at"] < F.col("n") - F.col("need") + F.col("least"))).alias("x"))
-        .select("class", "n", "least", "x.key")
+        .select("class", "n", "least", "x.key", "x.at")
     )
 
 
@@ -169,34 +172,53 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
 
     group = saved(wanted.withColumn("comp", F.col("class")), "groups-0")
     links = []
-    for step in range(1, 1 << 30):
-        # Entries of shingles that more than one component has, and the largest component of each.
-        entries = prefixes.join(group, "class")
-        by_comp = entries.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("c"))
+
+    def contested(name: str) -> tuple[DataFrame, bool]:
+        """Shingles that more than one component has, with the largest of these; are their pairs too many to list?"""
+        by_comp = prefixes.join(group, "class").groupBy("key", "comp").agg(F.count(F.lit(1)).alias("c"))
         keys = saved(
             by_comp.groupBy("key").agg(F.count(F.lit(1)).alias("comps"), F.max_by("comp", F.struct("c", "comp")).alias("major"),
                                        F.sum("c").alias("c"), F.max("c").alias("most")).where("comps > 1"),
-            f"keys-{step}",
+            name,
         )
-        size = keys.agg(F.sum("c"), F.sum((F.col("c") - F.col("most")) * F.col("c"))).first()
-        if (size[1] or 0) <= 8 * (size[0] or 0) + 1_000_000:
-            break
-        # Too many pairs to list: compare each class with one other that it shares most with.
-        open_ = entries.join(keys.select("key"), "key", "left_semi")
-        one = open_.groupBy("key").agg(F.min_by(F.struct("class", "comp"), F.xxhash64("class", F.lit(step))).alias("one"))
-        tries = open_.join(one, "key").where("comp <> one.comp").groupBy("class", F.col("one.class").alias("b")).agg(F.count(F.lit(1)).alias("c"))
-        tries = tries.groupBy(F.col("class").alias("a")).agg(F.max_by("b", F.struct("c", "b")).alias("b"))
+        c, pairs = keys.agg(F.sum("c"), F.sum((F.col("c") - F.col("most")) * F.col("c"))).first()
+        return keys, (pairs or 0) > 8 * (c or 0) + 100_000
+
+    keys, many = contested("keys")
+    step = 0
+    while many:
+        step += 1
+        # Too many pairs to list: compare each class with a few central ones, which have few rare shingles.
+        open_ = prefixes.join(group, "class").join(keys.select("key"), "key", "left_semi")
+        few = open_.withColumn("lead", F.min("at").over(Window.partitionBy("class"))).withColumn(
+            "_i", F.row_number().over(Window.partitionBy("class").orderBy(F.xxhash64("key")))
+        ).where("_i <= 3")
+        central = [F.lit(0) if step > 1 else F.col("lead"), F.xxhash64("class", F.lit(step))]
+        hubs = few.withColumn("_i", F.row_number().over(Window.partitionBy("key").orderBy(*central))).where(f"_i <= {CENTRAL}")
+        hubs = hubs.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"))
+        tries = few.join(hubs, "key").where("comp <> cb").select(F.col("class").alias("a"), "b").distinct()
         found = saved(similar(tries), f"links-{step}")
-        if found.isEmpty():
-            break
         links.append(found)
         group = saved(_merged(group, found), f"groups-{step}")
+        keys, many = contested(f"keys-{step}")
+        if many and found.count() < 0.05 * open_.select("class").distinct().count():
+            # What is left isn't one large group. Order all its shingles by count, not only those with low hashes.
+            rest = whole.join(open_.select("class").distinct(), "class", "left_semi")
+            n = F.size("x")
+            rest = rest.select("class", n.cast("long").alias("n"), "x", F.array(F.struct(F.lit(0).alias("band"), n.alias("counted"))).alias("bands"))
+            entries = rest.select("class", F.lit(0).alias("band"), F.posexplode("x").alias("place", "key"))
+            prefixes = saved(_prefixes(entries, rest, percent), "prefixes-of-all")
+            keys, _ = contested("keys-of-all")
+            break
 
     # All pairs across components: one side at least is outside the shingle's largest component.
     entries = prefixes.join(group, "class").join(keys.select("key", "major"), "key")
-    a = entries.where("comp <> major").select("key", F.col("class").alias("a"), F.col("comp").alias("ca"), F.col("n").alias("na"), F.col("least").alias("la"))
-    b = entries.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"), F.col("n").alias("nb"), F.col("least").alias("lb"), "major")
-    pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    a = entries.where("comp <> major").select("key", F.col("class").alias("a"), F.col("comp").alias("ca"), F.col("n").alias("na"), F.col("least").alias("la"), F.col("at").alias("ia"))
+    b = entries.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"), F.col("n").alias("nb"), F.col("least").alias("lb"), F.col("at").alias("ib"), "major")
+    # The first shared shingles (as many as are asked for) leave enough of both sets behind them.
+    behind = F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) - 1
+    fits = (behind + F.least("la", "lb")) * (100 + percent) >= percent * (F.col("na") + F.col("nb"))
+    pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(fits)
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("la", "lb").alias("least")).agg(F.count(F.lit(1)).alias("c"))
     found = saved(similar(pairs.where("c >= least").select("a", "b").distinct()), "links")
     group = _merged(group, found)
