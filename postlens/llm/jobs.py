@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import decontamination
+from postlens.llm import archives, decontamination
 from postlens.llm import exact_copies as copies
+from postlens.llm import licenses, line_overlap
 from postlens.llm import near_copies as near
-from postlens.llm import packing
+from postlens.llm import packing, repeats, shards
 from postlens.llm import toxicity as toxic
 from postlens.llm.tokens import tokenizer_model
 
@@ -46,3 +47,28 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, edited ones included."""
     return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token shards in training order, with where each sequence lies."""
+    return shards.training_shards(_table(spark, data_dir, "documents"), _tokenizer())
+
+
+def overlapping_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each document repeat an earlier document's, in order."""
+    return line_overlap.overlapping_lines(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which licence notices."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return repeats.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written as WARC archives and read back."""
+    return archives.archived(_table(spark, data_dir, "pages"))
