@@ -158,16 +158,22 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 own = look.slice(first, len(offsets) - 1)
                 marked = np.zeros(len(data) + 1, bool)
                 marked[own.flatten().to_numpy() + np.repeat(offsets[:-1], own.value_lengths().to_numpy())] = True
-                at = t.starts[marked[t.chosen]]
+                # A stretch within surroundings that are a copy was settled with them.
+                copies = batch.column("copies").slice(first, len(offsets) - 1)
+                text = np.repeat(offsets[:-1], copies.value_lengths().to_numpy())
+                c, known = copies.flatten().to_numpy() + text, np.zeros(len(data) + 2, np.int32)
+                np.add.at(known, np.maximum(c - _REACH + 1, text), 1)
+                np.add.at(known, c + 1, -1)
+                at = t.starts[(marked[t.chosen]) & (np.cumsum(known)[t.starts] == 0)]
                 row = np.searchsorted(offsets, at, "right") - 1
                 ends = t.hash(at, GRAM) ^ (t.hash(at + LENGTH - GRAM, GRAM) << np.uint64(1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(pa.array(row + first)), pa.array((at - offsets[row]).astype(np.int32)),
-                     pa.array(t.hash(at, LENGTH).view(np.int64)), pa.array(ends.view(np.int64))],
+                     pa.array(t.hash(at, LENGTH).view(np.int64)), pa.array((ends >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     names=["doc", "at", "s", "ends"],
                 )
 
-    single = suspects.where(F.size("look") > 0).select("doc", "text", "look").mapInArrow(stretches, "doc long, at int, s long, ends long")
+    single = suspects.where(F.size("look") > 0).select("doc", "text", "copies", "look").mapInArrow(stretches, "doc long, at int, s long, ends int")
     single = saved(repeated(single, ["s", "ends"], ["doc", "at"]), "stretches")
     earliest = single.groupBy("s", "ends").agg(F.min(F.struct("doc", "at")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = single.join(earliest, ["s", "ends"]).where("doc <> e.doc or at <> e.at").groupBy("doc").agg(F.collect_list("at").alias("later"))

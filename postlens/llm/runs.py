@@ -31,7 +31,7 @@ class Saved:
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(path)
 
 

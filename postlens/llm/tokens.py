@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 _MOST_KNOWN = 1_000_000
 _PIECE_CHARS = 1 << 20
-_WIDE_SPACE = re.compile(r"\s\s")
+_WIDE_SPACE = re.compile(r"\s\s|\x02")
+_MARK_AFTER_MARK = re.compile(r"(?<![^\W_])[.,] ")  # the two would be encoded as one
 _loaded: dict[str, Encoder] = {}
 
 
@@ -70,11 +71,19 @@ class Encoder:
             self.known.clear()
         known = self.known
         # Each chunk stands for itself with a space before it, but for one that starts with a line break.
-        split = [None if _WIDE_SPACE.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        # Full stops and commas after a word are chunks too, marked as having no space before them.
+        split = []
+        for t in texts:
+            if _WIDE_SPACE.search(t):
+                split.append(None)
+                continue
+            if not _MARK_AFTER_MARK.search(t):
+                t = t.replace(". ", " \x02. ").replace(", ", " \x02, ")
+            split.append(t.replace("\n", " \n").split(" "))
         firsts = self._whole([c[0] if c else "" for c in split])  # nothing stands before a text's first chunk
         new = set(chain.from_iterable(c for c in split if c)).difference(known)
-        lines = [x for x in new if "\n" in x or not x]
-        known.update(zip(lines, self._whole([x or " " for x in lines])))
+        lines = [x for x in new if "\n" in x or "\x02" in x or not x]
+        known.update(zip(lines, self._whole([x.removeprefix("\x02") or " " for x in lines])))
         new.difference_update(lines)
         known.update(zip(new, self._chunks([" " + x for x in new])))
         return [

@@ -20,6 +20,7 @@ def model_path():
 TEXTS = [
     "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "a\n\nb c", "It's 12,345.67 now!  ok", "é  x 　 y", "<|endoftext|> z",
     "tab\tand  two", "日本語 の テキスト", "x" * 50, "the same words the same words", "\x00 \x1c end ",
+    ". a", "a. b, c.d", "a., b", "a _. b", "... , x", "é. 1, 2. \x02. z", "a.\nb, \nc.",
 ]
 
 
