@@ -44,13 +44,17 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def id_type(model: str) -> str:
+    """How shards write an id: little-endian, unsigned, 16 bits if the vocabulary allows."""
+    return "<u2" if encoder(model).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def training_shards(documents: DataFrame, model: str, length: int = 2048, key: int = 1, shard_bytes: int = 32 << 20) -> DataFrame:
     """Write ``documents`` as token shards in a random but reproducible order.
 
     ``model`` is the content of a tokenizer file. Each document is its ids, then id 0;
     documents follow each other within a task's rows, cut every ``length`` ids, and
-    the last sequence of a task is filled up with id 0. Ids are little-endian unsigned
-    32-bit numbers.
+    the last sequence of a task is filled up with id 0. ``id_type`` tells how ids are written.
 
     One row per sequence: ``slot`` (its place, 0 to the number of sequences - 1),
     ``shard`` (file), ``offset`` (byte in it), ``n_tokens`` (without filling), ``ids_crc32``
@@ -59,8 +63,9 @@ def training_shards(documents: DataFrame, model: str, length: int = 2048, key: i
     spark = documents.sparkSession
     saved = Saved(spark, "shards")
     sent = spark.sparkContext.broadcast(model)
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    stride = 4 * length
+    doc_type = documents.schema["doc_id"].dataType.simpleString()
+    kind = id_type(model)
+    stride = np.dtype(kind).itemsize * length
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, task, number = encoder(sent.value), TaskContext.get().partitionId(), 0
@@ -68,7 +73,7 @@ def training_shards(documents: DataFrame, model: str, length: int = 2048, key: i
         for frame in frames:
             out = []
             for i, ids in zip(frame["doc_id"].array, encode(frame["text"].tolist())):
-                left += ids + bytes(4)
+                left += np.frombuffer(ids + bytes(4), "<u4").astype(kind).tobytes()
                 owners.append((None if pd.isna(i) else i, len(left)))
                 at = 0
                 while len(left) - at >= stride:
@@ -78,10 +83,10 @@ def training_shards(documents: DataFrame, model: str, length: int = 2048, key: i
                 owners = [(d, end - at) for d, end in owners if end > at]
             yield pd.DataFrame(out, columns=["task", "number", "n_tokens", "ids", "doc_ids"])
         if left:
-            last = (task, number, len(left) // 4, bytes(left).ljust(stride, b"\0"), [d for d, _ in owners])
+            last = (task, number, len(left) * length // stride, bytes(left).ljust(stride, b"\0"), [d for d, _ in owners])
             yield pd.DataFrame([last], columns=["task", "number", "n_tokens", "ids", "doc_ids"])
 
-    rows = saved(documents.select("doc_id", "text").mapInPandas(cut, f"task int, number long, n_tokens int, ids binary, doc_ids array<{id_type}>"), "sequences")
+    rows = saved(documents.select("doc_id", "text").mapInPandas(cut, f"task int, number long, n_tokens int, ids binary, doc_ids array<{doc_type}>"), "sequences")
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n"))  # one row per task
     n = tasks.agg(F.sum("n")).first()[0] or 0
@@ -119,15 +124,15 @@ def training_shards(documents: DataFrame, model: str, length: int = 2048, key: i
     placed = rows.join(F.broadcast(tasks), "task").select(slot(F.col("before") + F.col("number")).alias("slot"), "n_tokens", "ids", "doc_ids")
     placed = placed.withColumn("_shard", F.expr(f"slot div {per_shard}"))
     ordered = placed.repartitionByRange(max(1, -(-n // per_shard)), "_shard").sortWithinPartitions("slot").drop("_shard")
-    return saved(ordered.mapInArrow(write, f"slot long, shard string, offset long, n_tokens int, ids_crc32 long, doc_ids array<{id_type}>"), "index")
+    return saved(ordered.mapInArrow(write, f"slot long, shard string, offset long, n_tokens int, ids_crc32 long, doc_ids array<{doc_type}>"), "index")
 
 
-def read_from(index: DataFrame, slot: int, length: int = 2048) -> Iterator[np.ndarray]:
-    """The sequences from place ``slot`` on, in training order, read shard by shard."""
+def read_from(index: DataFrame, slot: int, kind: str, length: int = 2048) -> Iterator[np.ndarray]:
+    """The sequences from place ``slot`` on, in training order, read shard by shard; ``kind`` as of ``id_type``."""
     shards = index.where(F.col("slot") >= slot).groupBy("shard").agg(F.min("slot").alias("slot"), F.min("offset").alias("offset")).orderBy("slot")
     for r in shards.toLocalIterator():
         where, name = fs.FileSystem.from_uri(r["shard"])
         with where.open_input_file(name) as file:
             file.seek(r["offset"])
-            while data := file.read(4 * length):
-                yield np.frombuffer(data, "<u4")
+            while data := file.read(np.dtype(kind).itemsize * length):
+                yield np.frombuffer(data, kind)

@@ -10,6 +10,7 @@ from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 _MOST_KNOWN = 1_000_000
@@ -19,6 +20,23 @@ _MARK_AFTER_MARK = re.compile(r"(?<![^\W_])[.,] ")  # the two would be encoded a
 _loaded: dict[str, Encoder] = {}
 
 
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # before byte pairs are merged
+
+
+def _by_rank(spec: dict) -> tiktoken.Encoding | None:
+    """The same byte-level vocabulary for the faster library, if its ids ascend in the order of the merges."""
+    vocab, merges = spec["model"]["vocab"], [m.split(" ") if isinstance(m, str) else m for m in spec["model"].get("merges", [])]
+    ids = [vocab["".join(m)] for m in merges]
+    if any(a >= b for a, b in zip(ids, ids[1:])):
+        return None
+    # Byte-level vocabularies write bytes as letters: printable ones as themselves, the others from U+0100 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    merged = set(ids)
+    ranks = {bytes(byte[c] for c in t): i for t, i in vocab.items() if len(t) == 1 or i in merged}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Ids as little-endian unsigned 32-bit bytes, equal to those of
     ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -39,6 +57,7 @@ class Encoder:
         line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.by_chunk &= len(line_break) == 1
         self.line_break = line_break[0] if line_break else None
+        self.ranks = _by_rank(spec) if self.by_chunk else None
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -48,7 +67,9 @@ class Encoder:
         """Ids of chunks that each start with a space: one long text, with line breaks to tell them apart."""
         for at in range(0, len(chunks), 5000):
             some = chunks[at : at + 5000]
-            ids = np.array(self.tokenizer.encode("\n".join([*some, ""]), add_special_tokens=False).ids, "<u4")
+            text = "\n".join([*some, ""])
+            ids = self.ranks.encode_ordinary(text) if self.ranks else self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(ids, "<u4")
             ends = np.flatnonzero(ids == self.line_break)
             data, to = ids.tobytes(), (4 * ends).tolist()
             yield from (data[a:b] for a, b in zip([0, *(x + 4 for x in to)], to))

@@ -65,12 +65,12 @@ def test_shards_hold_every_token(spark):
     rows = [(i, "made up words " * (i % 40)) for i in range(60)] + [(None, "no id"), (70, None), (70, "again")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, slot int").repartition(3)
     index = training_shards(docs, tokenizer_model(path), length=16, shard_bytes=1000)
-    found, sequences = index.orderBy("slot").collect(), list(read_from(index, 0, 16))
+    found, sequences = index.orderBy("slot").collect(), list(read_from(index, 0, "<u2", 16))
     assert [r.slot for r in found] == list(range(len(sequences)))
     plain = Tokenizer.from_file(path)
     want = np.concatenate([[*plain.encode(t or "", add_special_tokens=False).ids, 0] for _, t in rows])
     got = np.concatenate([s[: r.n_tokens] for r, s in zip(found, sequences)])
     assert sorted(got) == sorted(want) and {i for r in found for i in r.doc_ids} == {i for i, _ in rows}
-    again = list(read_from(index, 17, 16))
+    again = list(read_from(index, 17, "<u2", 16))
     assert all(np.array_equal(a, b) for a, b in zip(again, sequences[17:])) and len(again) == len(sequences) - 17
     assert training_shards(docs.limit(0), tokenizer_model(path)).collect() == []
