@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # A plain integer with optional sign and surrounding white space.
 INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # An ISO local time with an optional millisecond fraction.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
 # One item of a tag list such as <c#><.net>.
 TAG_ITEM = r"<([^<>]+)>"
 # A whole tag list: empty, or a run of non-empty <item>s.
-TAG_LIST_TEXT = r"^(<[^<>]+>)*$"
+TAG_LIST_TEXT = r"^(<[^<>]+>)*\z"
 # A word of the lossy tag splitting: Unicode letters or numbers, '_', '.', '-'.
 TAG_WORD = r"[\p{L}\p{N}_.-]+"
 

@@ -293,9 +293,15 @@ def write_posts_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_posts_partitioned(read_typed_posts(spark, data_dir), f"{folder}/posts")
 
 
+def _streamed(data_dir: str, table: str) -> str:
+    """A table's path as a glob pattern: as such a stream can read a single file
+    as well as a folder of part files."""
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def _stream_job(fn, name: str, table: str = "post_fields"):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(spark, data_dir, run_folder(spark, name), pattern=f"{table}.parquet")
+        return fn(spark, _streamed(data_dir, table), run_folder(spark, name))
 
     job.__name__ = name
     job.__doc__ = fn.__doc__
@@ -315,8 +321,8 @@ stream_late_posts = _stream_job(live.stream_late_posts, "stream_late_posts")
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.stream_snapshot_upsert(
-        spark, read_post_fields(spark, data_dir), data_dir, run_folder(spark, "stream_snapshot_upsert"),
-        pattern="post_deltas.parquet",
+        spark, read_post_fields(spark, data_dir), _streamed(data_dir, "post_deltas"),
+        run_folder(spark, "stream_snapshot_upsert"),
     )
 
 

@@ -24,12 +24,12 @@ def write_posts_partitioned(posts: DataFrame, path: str) -> DataFrame:
     queries filtering on either read only matching folders.
 
     A rerun replaces only the partitions its input touches (dynamic partition
-    overwrite); other partitions stay. There is no shuffle before the write:
-    each task writes its own files for the partitions it holds, so a huge
-    partition (the current year's answers) is written by many tasks, not
-    one. Returns the stored table with its columns in schema order.
+    overwrite); other partitions stay. Rows are rebalanced by
+    partition before the write, so the number of files follows the size of the
+    data; adaptive execution splits a huge partition over many tasks. Returns the stored table with its columns in schema order.
     """
     with_year = posts.withColumn("creation_year", F.year("creation_date").cast("int"))
+    with_year = with_year.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
     (
         with_year.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
