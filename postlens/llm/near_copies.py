@@ -199,7 +199,7 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
         tries = few.join(hubs, "key").where("comp <> cb").select(F.col("class").alias("a"), "b").distinct()
         found = saved(similar(tries), f"links-{step}")
         links.append(found)
-        group = saved(_merged(group, found), f"groups-{step}")
+        group = saved(_gathered(group, found, step), f"groups-{step}")
         keys, many = contested(f"keys-{step}")
         if many and found.count() < 0.05 * open_.select("class").distinct().count():
             # What is left isn't one large group. Order all its shingles by count, not only those with low hashes.
@@ -221,9 +221,9 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(fits)
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("la", "lb").alias("least")).agg(F.count(F.lit(1)).alias("c"))
     found = saved(similar(pairs.where("c >= least").select("a", "b").distinct()), "links")
-    group = _merged(group, found)
     for more in links:
         found = found.unionByName(more)
+    group = _merged(group, found)
     ends = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     ends = ends.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("links"))
 
@@ -236,10 +236,30 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     )
 
 
-def _merged(group: DataFrame, links: DataFrame) -> DataFrame:
-    """``group`` (class, comp) after joining the components that ``links`` connect."""
+def _component_links(group: DataFrame, links: DataFrame) -> DataFrame:
+    """(ca, cb): the different components that ``links`` (a, b) connect."""
     comp = lambda side: group.select(F.col("class").alias(side), F.col("comp").alias(f"c{side}"))
-    edges = links.join(comp("a"), "a").join(comp("b"), "b").select(F.col("ca").alias("src"), F.col("cb").alias("dst")).distinct()
+    return links.join(comp("a"), "a").join(comp("b"), "b").where("ca <> cb").select("ca", "cb").distinct()
+
+
+def _gathered(group: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """``group`` (class, comp) after each component joins that of a central class
+    (side b of ``links``) it is linked to, and goes on with it once.
+
+    One pass instead of a search for whole components: what it leaves apart,
+    later steps or the last merge join. The order of central classes changes with
+    ``step``, so two that are linked don't stay apart.
+    """
+    edges = _component_links(group, links)
+    to = edges.select(F.col("ca").alias("comp"), F.col("cb").alias("to")).unionByName(edges.select(F.col("cb").alias("comp"), F.col("cb").alias("to")))
+    to = to.groupBy("comp").agg(F.min_by("to", F.xxhash64("to", F.lit(step))).alias("to"))
+    new = to.join(to.select(F.col("comp").alias("to"), F.col("to").alias("new")), "to").select("comp", "new")
+    return group.join(new, "comp", "left").select("class", F.coalesce("new", "comp").alias("comp"))
+
+
+def _merged(group: DataFrame, links: DataFrame) -> DataFrame:
+    """``group`` (class, comp) after joining all components that ``links`` connect."""
+    edges = _component_links(group, links).select(F.col("ca").alias("src"), F.col("cb").alias("dst"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     new = connected_components(nodes, edges).select(F.col("node").alias("comp"), F.col("component").alias("new"))
     return group.join(new, "comp", "left").select("class", F.coalesce("new", "comp").alias("comp"))
