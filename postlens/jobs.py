@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import (
-    activity, approx, graph, models, posts, quality, response, sampling, similarity, tags, versions,
+    activity, approx, graph, models, posts, quality, response, sampling, similarity, tags, threads, versions,
 )
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest, report
@@ -374,3 +374,41 @@ def owner_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.score_by_tag(read_typed_posts(spark, data_dir))
+
+
+def _archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump's posts with their parents, parsed once and stored for the analysis."""
+    path = f"{run_folder(spark, 'archive_posts')}/posts"
+    posts = ingest.archive_posts(read_dump_lines(spark, data_dir).select("file", "line_no", "text"))
+    posts.select("id", "post_type_id", "parent_id", "creation_date", "score", "owner_user_id", "tags", "answer_count").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def first_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.first_answer_times(_archive_posts(spark, data_dir))
+
+
+def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.answers_per_question(_archive_posts(spark, data_dir))
+
+
+def answer_score_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.answer_score_by_tag(_archive_posts(spark, data_dir))
+
+
+def tag_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.tag_experts(_archive_posts(spark, data_dir))
+
+
+def unanswered_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return threads.unanswered_survival(_archive_posts(spark, data_dir))
+
+
+def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question with its answers, stored as JSON."""
+    posts = ingest.archive_posts(_dump_lines(spark, data_dir), "line_id")
+    return threads.write_threads(threads.question_threads(posts), f"{run_folder(spark, 'question_threads')}/threads")
+
+
+def rising_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.rising_questions(read_post_fields(spark, data_dir), read_post_deltas(spark, data_dir))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.schema import TEXT_COLUMNS
 
 
+def _draw(seed: int) -> Column:
+    """A uniform number in [0, 1) per stored row, from the seed, the row's file
+    and its place there, so it doesn't depend on how Spark splits the files."""
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def sample_posts(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli,
-    per partition, no shuffle); the same seed and input give the same rows."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed).select(*TEXT_COLUMNS)
+    """Each row of a stored Parquet table kept independently with probability
+    ``fraction``, without a shuffle; the same seed and table give the same rows."""
+    return raw.where(_draw(seed) < fraction).select(*TEXT_COLUMNS)
 
 
 def stratified_sample(
@@ -27,7 +34,7 @@ def stratified_sample(
     the rare stratum that comes up short is redone from all its rows, so the
     result is exact either way.
     """
-    keyed = raw.select(*TEXT_COLUMNS, F.col(stratum).alias("_s"), F.rand(seed).alias("_u"))
+    keyed = raw.select(*TEXT_COLUMNS, F.col(stratum).alias("_s"), _draw(seed).alias("_u"))
     sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_size"))
     # Expected survivors k + 8 sqrt(k) + 32: a shortfall is an 8-sigma event.
     want = per_stratum + 8.0 * per_stratum ** 0.5 + 32.0

@@ -145,6 +145,21 @@ def post_history(base: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def rising_questions(base: DataFrame, deltas: DataFrame, k: int = 50) -> DataFrame:
+    """Per snapshot, the ``k`` known questions that gained the most views since
+    the highest count of any earlier export; ties go to the smaller id."""
+    rows = base.withColumn(SNAPSHOT, F.lit(None).cast("date")).unionByName(deltas.select(*base.columns, SNAPSHOT))
+    rows = rows.where(int_value(F.col("PostTypeId")) == 1).select(
+        int_value(F.col("Id")).alias("id"), F.col(SNAPSHOT).alias("snapshot_date"), int_value(F.col("ViewCount")).alias("views"), "Title"
+    )
+    seen = rows.where("id is not null").groupBy("id", "snapshot_date").agg(F.max("views").alias("view_count"), F.max("Title").alias("title"))
+    earlier = Window.partitionBy("id").orderBy(F.asc_nulls_first("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    gains = seen.withColumn("earlier_views", F.max("view_count").over(earlier)).withColumn("gain", F.col("view_count") - F.col("earlier_views"))
+    most = Window.partitionBy("snapshot_date").orderBy(F.desc("gain"), "id")
+    ranked = gains.where("snapshot_date is not null and gain > 0").withColumn("rank", F.row_number().over(most))
+    return ranked.where(F.col("rank") <= k).select("snapshot_date", "rank", "id", "title", "earlier_views", "view_count", "gain")
+
+
 class PostStore:
     """A stored, de-duplicated posts table that snapshot exports merge into.
 
@@ -253,3 +268,12 @@ WITH u AS (
         FROM u WHERE _id IS NOT NULL)
 SELECT {_COLS}, SnapshotDate FROM r WHERE rn = 1
 """
+RISING_QUESTIONS_SQL = f"""
+WITH u AS (
+  SELECT {_KEY_DUCKDB}, Title, PostTypeId, CAST(NULL AS DATE) AS d FROM post_fields
+  UNION ALL SELECT {_KEY_DUCKDB}, Title, PostTypeId, SnapshotDate FROM post_deltas)
+, s AS (SELECT _id, d, max(_vc) AS v, max(Title) AS t FROM u WHERE trim(PostTypeId) = '1' AND _id IS NOT NULL GROUP BY ALL)
+, g AS (SELECT s.d, s._id, s.t, s.v, (SELECT max(e.v) FROM s e WHERE e._id = s._id AND (e.d IS NULL OR e.d < s.d)) AS e
+        FROM s WHERE s.d IS NOT NULL)
+SELECT d, row_number() OVER (PARTITION BY d ORDER BY v - e DESC, _id) AS r, _id, t, e, v, v - e FROM g WHERE v > e QUALIFY r <= 50
+"""

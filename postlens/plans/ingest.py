@@ -8,7 +8,7 @@ the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.parse import bracket_list, tag_words
 from postlens.operators.scan import prefix_before
-from postlens.schema import TEXT_COLUMNS, typed_posts
+from postlens.schema import ARCHIVE_TEXT_COLUMNS, TEXT_COLUMNS, typed_archive_posts, typed_posts
 from postlens.sources.dump import (
     cut_records, has_xml_forbidden_chars, parse_records, read_dump_files, row_element,
 )
@@ -31,15 +31,17 @@ def parsed_records(lines: DataFrame, order: str | None = None) -> DataFrame:
 
 
 def prepare_posts(
-    lines: DataFrame, out_path: str, reject_path: str, mode: str = "errorifexists"
+    lines: DataFrame, out_path: str, reject_path: str, mode: str = "errorifexists",
+    typed: Callable[[DataFrame], DataFrame] = typed_posts,
 ) -> DataFrame:
     """Convert dump lines into the typed posts table (Parquet at ``out_path``)
     and write malformed records with file, line and position to
     ``reject_path``. With the default mode an existing table is never
-    replaced; pass ``mode="overwrite"`` to replace it. Returns the table."""
+    replaced; pass ``mode="overwrite"`` to replace it. ``typed`` turns the
+    fifteen texts into the stored columns. Returns the table."""
     recs = parsed_records(lines).persist()
     try:
-        typed_posts(recs.where("well_formed").select(*TEXT_COLUMNS)).write.mode(mode).parquet(out_path)
+        typed(recs.where("well_formed").select(*TEXT_COLUMNS)).write.mode(mode).parquet(out_path)
         recs.where(~F.col("well_formed")).select("file", "line_no", "seq", "record").write.mode(mode).parquet(
             reject_path
         )
@@ -49,6 +51,31 @@ def prepare_posts(
     return spark.read.parquet(out_path)
 
 
+def ingest_xml(
+    spark: SparkSession, path: str, out_path: str, reject_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Load the XML dump file, or folder of files, at ``path`` into a typed posts
+    table at ``out_path`` that keeps parents, bodies and all other known attributes.
+
+    Malformed records go to ``reject_path`` with their file and line. An existing
+    table is only replaced with ``overwrite``. Returns the stored table.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    records = cut_records(read_dump_files(spark, path))
+    good = parse_records(records, ARCHIVE_TEXT_COLUMNS).where("well_formed")
+    typed_archive_posts(good).write.mode(mode).parquet(out_path)
+    bad = parse_records(records, []).where("not well_formed")
+    bad.select("file", "line_no", "seq", "record").write.mode(mode).parquet(reject_path)
+    return spark.read.parquet(out_path)
+
+
+def archive_posts(lines: DataFrame, order: str | None = None) -> DataFrame:
+    """Typed posts with all attributes, of each well-formed record of dump lines;
+    with ``order`` (see :func:`cut_records`) also their ``dump_pos``."""
+    good = parse_records(cut_records(lines, order), ARCHIVE_TEXT_COLUMNS).where("well_formed")
+    return typed_archive_posts(good, *(["dump_pos"] if order else []))
+
+
 def literal_posts(records: DataFrame) -> DataFrame:
     """The fifteen texts as the original ingest stored them: a missing
     LastEditDate takes the CreationDate text, and Tags becomes its lossy

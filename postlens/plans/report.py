@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from postlens.operators import activity, posts, response, tags
 from postlens.plans.ingest import SUBSET_BUDGET, extract_subset, prepare_posts
-from postlens.schema import TYPED_COLUMNS, posts_schema_rows, typed_posts_with_text
-from postlens.sources.dump import parse_xml_attributes, read_dump_files
+from postlens.schema import TEXT_SCHEMA, posts_schema_rows, typed_posts, typed_posts_with_text
+from postlens.sources.dump import read_dump_files
 
 # The analyses a report holds, by output name.
 REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -40,17 +40,22 @@ REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def analysis_report(raw: DataFrame, out_dir: str) -> DataFrame:
     """Run every analysis over stored text posts; returns (name, path, rows)."""
-    spark = raw.sparkSession
     table = f"{out_dir}/_posts"
     typed_posts_with_text(raw).write.mode("overwrite").parquet(table)
-    typed = spark.read.parquet(table)
+    return save_report(raw.sparkSession.read.parquet(table), out_dir)
+
+
+def save_report(typed: DataFrame, out_dir: str) -> DataFrame:
+    """Run every analysis over a stored table of :func:`typed_posts_with_text`."""
+    spark = typed.sparkSession
     outputs = {}
     for name, analysis in REPORT.items():
         path = f"{out_dir}/{name}"
         analysis(typed).write.mode("overwrite").parquet(path)
         outputs[name] = path
     path = f"{out_dir}/posts_schema"
-    posts_schema_rows(typed.select(*TYPED_COLUMNS)).write.mode("overwrite").parquet(path)
+    # Parquet files read back as nullable throughout; the model says which columns never are.
+    posts_schema_rows(typed_posts(spark.createDataFrame([], TEXT_SCHEMA))).write.mode("overwrite").parquet(path)
     outputs["posts_schema"] = path
     counts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -62,14 +67,14 @@ def analysis_report(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def dump_to_report(lines: DataFrame, order: str, out_dir: str, budget: int = SUBSET_BUDGET) -> DataFrame:
-    """End to end: cut a subset of the dump, ingest it to Parquet, report.
+    """End to end: cut a subset of the dump, ingest it to Parquet, report on that table.
 
     Outputs under ``out_dir``: ``subset/`` (document and manifest),
     ``posts/`` and ``rejects/`` (the typed table), ``report/``.
     """
-    spark = lines.sparkSession
     extract_subset(lines, order, f"{out_dir}/subset", budget)
-    subset_lines = read_dump_files(spark, f"{out_dir}/subset/document")
-    prepare_posts(subset_lines, f"{out_dir}/posts", f"{out_dir}/rejects", mode="overwrite")
-    texts = parse_xml_attributes(subset_lines).drop("file", "seq")
-    return analysis_report(texts, f"{out_dir}/report")
+    subset_lines = read_dump_files(lines.sparkSession, f"{out_dir}/subset/document")
+    posts = prepare_posts(
+        subset_lines, f"{out_dir}/posts", f"{out_dir}/rejects", mode="overwrite", typed=typed_posts_with_text
+    )
+    return save_report(posts, f"{out_dir}/report")

@@ -39,6 +39,16 @@ TYPED_COLUMNS: list[str] = [name for _, name, _ in FIELDS]
 
 TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in TEXT_COLUMNS])
 
+# Every attribute a dump may carry, for tables that keep parents and bodies.
+ARCHIVE_FIELDS: list[tuple[str, str, str]] = [
+    *FIELDS[:3], ("ParentId", "parent_id", "bigint"), *FIELDS[3:6], ("Body", "body", "string"),
+    FIELDS[6], ("OwnerDisplayName", "owner_display_name", "string"), FIELDS[7], FIELDS[8], FIELDS[10], FIELDS[9], *FIELDS[11:],
+    ("ClosedDate", "closed_date", "timestamp_ntz"),
+    ("CommunityOwnedDate", "community_owned_date", "timestamp_ntz"),
+    ("ContentLicense", "content_license", "string"),
+]
+ARCHIVE_TEXT_COLUMNS: list[str] = [text for text, _, _ in ARCHIVE_FIELDS]
+
 QUESTION = 1
 ANSWER = 2
 
@@ -82,6 +92,12 @@ def typed_posts_with_text(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_archive_posts(raw: DataFrame, *more: str) -> DataFrame:
+    """Like :func:`typed_posts`, with all attributes a dump may carry; ``more``
+    names columns to keep as they are."""
+    return raw.select(*[typed_column(raw, t, n, ty) for t, n, ty in ARCHIVE_FIELDS], *more)
+
+
 def posts_schema_rows(posts: DataFrame) -> DataFrame:
     """The typed table's schema as rows: position, name, type, nullable."""
     spark = posts.sparkSession

@@ -18,6 +18,8 @@ def test_report_outputs_equal_the_analyses(spark, sf001, tmp_path):
         direct = getattr(jobs, name)(spark, sf001)
         assert saved.count() == n
         assert sorted(rows_of_spark(saved), key=str) == sorted(rows_of_spark(direct), key=str)
+    saved = spark.read.parquet(got["posts_schema"][0])
+    assert sorted(rows_of_spark(saved)) == sorted(rows_of_spark(jobs.posts_schema(spark, sf001)))
 
 
 def test_dump_to_report(spark, sf0001, tmp_path):

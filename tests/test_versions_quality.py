@@ -97,3 +97,15 @@ def test_estimates(spark, sf001):
     assert weekly.keys() == exact_weekly.keys()
     for w, v in exact_weekly.items():
         assert abs(weekly[w] - v) <= math.ceil(0.05 * v)
+
+
+def test_samples_do_not_depend_on_split_size(spark, sf001):
+    def drawn(size):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            return [sorted(map(str, f(spark, sf001).collect())) for f in (jobs.sample_posts, jobs.stratified_sample)]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    assert drawn("64k") == drawn("128m")
