@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 _MOST_KNOWN = 1_000_000
 _PIECE_CHARS = 1 << 20
-_WIDE_SPACE = re.compile(r"\s\s|\x02")
-_MARK_AFTER_MARK = re.compile(r"(?<![^\W_])[.,] ")  # the two would be encoded as one
+_TWO_SPACES = re.compile(r"\s\s")
+_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _loaded: dict[str, Encoder] = {}
 
 
@@ -58,6 +58,7 @@ class Encoder:
         self.by_chunk &= len(line_break) == 1
         self.line_break = line_break[0] if line_break else None
         self.ranks = _by_rank(spec) if self.by_chunk else None
+        self.marks = dict(zip(".,", self._whole([".", ","])))
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -85,32 +86,31 @@ class Encoder:
             yield from self._piece([t or "" for t in texts[at:to]])
             at = to
 
+    def _learn(self, new: set[str]) -> None:
+        """Add chunks to the known ones, each as if a space stood before it, but for one that starts with a line break."""
+        # A full stop or comma after a letter or digit is always encoded by itself.
+        marked = [x for x in new if x.endswith((".", ",")) and x[-2:-1].isalnum()]
+        new = new.difference(marked).union(x[:-1] for x in marked).difference(self.known)
+        apart = [x for x in new if not x or "\n" in x or x[-1].isspace()]
+        self.known.update(zip(apart, self._whole([x if x.startswith("\n") else " " + x for x in apart])))
+        new.difference_update(apart)
+        self.known.update(zip(new, self._chunks([" " + x for x in new])))
+        self.known.update([(x, self.known[x[:-1]] + self.marks[x[-1]]) for x in marked])
+
     def _piece(self, texts: list[str]) -> list[bytes]:
         if not self.by_chunk:
             return self._whole(texts)
         if len(self.known) > _MOST_KNOWN:
             self.known.clear()
-        known = self.known
-        # Each chunk stands for itself with a space before it, but for one that starts with a line break.
-        # Full stops and commas after a word are chunks too, marked as having no space before them.
-        split = []
-        for t in texts:
-            if _WIDE_SPACE.search(t):
-                split.append(None)
-                continue
-            if not _MARK_AFTER_MARK.search(t):
-                t = t.replace(". ", " \x02. ").replace(", ", " \x02, ")
-            split.append(t.replace("\n", " \n").split(" "))
-        firsts = self._whole([c[0] if c else "" for c in split])  # nothing stands before a text's first chunk
-        new = set(chain.from_iterable(c for c in split if c)).difference(known)
-        lines = [x for x in new if "\n" in x or "\x02" in x or not x]
-        known.update(zip(lines, self._whole([x.removeprefix("\x02") or " " for x in lines])))
-        new.difference_update(lines)
-        known.update(zip(new, self._chunks([" " + x for x in new])))
-        return [
-            first + b"".join(map(known.__getitem__, islice(c, 1, None))) if c else self._whole([t])[0]
-            for first, c, t in zip(firsts, split, texts)
-        ]
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        for i, (t, c) in enumerate(zip(texts, split)):
+            inner = c[1:-1]
+            if "" in inner or "\n" in inner or (any(x in t for x in _RARE_SPACES) and _TWO_SPACES.search(t)):
+                split[i] = None
+        firsts = self._whole([c[0] if c else t for c, t in zip(split, texts)])  # nothing stands before a text's first chunk
+        self._learn(set(chain.from_iterable(islice(c, 1, None) for c in split if c)).difference(self.known))
+        known = self.known.__getitem__
+        return [first + b"".join(map(known, islice(c, 1, None))) if c else first for first, c in zip(firsts, split)]
 
 
 def encoder(model: str) -> Encoder:

@@ -32,6 +32,16 @@ def test_ids_equal_whole_text_encoding():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
 
 
+def test_ids_of_random_texts():
+    rnd = random.Random(3)
+    parts = [" ", " ", " ", "\n", "\t", ".", ",", "a", "is", "don't", "_", "é", "7", "<|endoftext|>", "\r", "\x1c", "中", "!", "½", "\u0301"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(14))) for _ in range(20_000)]  # made up for the test
+    plain = Tokenizer.from_file(model_path())
+    plain.encode_special_tokens = True
+    for t, ids in zip(texts, Encoder(tokenizer_model(model_path()))(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
+
+
 def test_packing_is_tight():
     rnd = random.Random(2)
     counts = defaultdict(int)
