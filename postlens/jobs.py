@@ -214,8 +214,8 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     store = versions.PostStore(spark, f"{folder}/store")
     store.create(read_post_fields(spark, data_dir))
     deltas = read_post_deltas(spark, data_dir)
-    store.merge(deltas, f"{folder}/staging-1")
-    store.merge(deltas, f"{folder}/staging-2")
+    store.merge(deltas)
+    store.merge(deltas)
     return store.read()
 
 

@@ -12,11 +12,14 @@ independent of arrival order and gives one row per id even for a hot id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.parse import int_value, time_value
 from postlens.schema import TEXT_COLUMNS
+from postlens.sources.tables import stored_table
 
 SNAPSHOT = "SnapshotDate"
 
@@ -163,87 +166,85 @@ def rising_questions(base: DataFrame, deltas: DataFrame, k: int = 50) -> DataFra
 class PostStore:
     """A stored, de-duplicated posts table that snapshot exports merge into.
 
-    Layout under ``path``: ``data/`` holds the table as Parquet partitioned
-    by a hash bucket of the post id; ``applied/`` logs the snapshot dates
-    already merged. A merge rewrites only the buckets its rows fall in (they
-    are staged first, then swapped in with dynamic partition overwrite), and
-    snapshots already in the log are skipped, so re-running a merge, or
-    splitting it over several runs, leaves the same table. Choose
-    ``buckets`` so one bucket stays a comfortable file size (say 1 GB).
+    ``data/`` holds Parquet files by write and by hash bucket of the post id;
+    ``commits/`` has one row per finished write: which buckets it holds and which
+    snapshots it applied. A merge writes new copies of the buckets its rows fall
+    in beside the old ones, then its commit row, in one file. Readers take each
+    bucket from the newest commit that lists it, so a merge that stops at any
+    point changes nothing and can run again. Older copies stay until someone
+    deletes them. One merge may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/applied"
+    _COMMITS = "number long, write string, buckets int, held array<int>, snapshots array<date>"
+    _ROWS = ", ".join(f"{c} string" for c in TEXT_COLUMNS) + f", {SNAPSHOT} date, write string, bucket int"
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(int_value(F.col("Id"))), F.lit(self.buckets)).cast("int").alias("bucket")
-
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        # One task per bucket writes it, so each bucket is one file per write
-        # instead of one per task. The store holds one row per id, so no
-        # bucket can be hot.
-        return df.repartition(self.buckets, "bucket")
-
-    def create(self, raw_posts: DataFrame) -> None:
-        """Start the store from an export; fails if it already exists."""
-        start = dedupe_posts(raw_posts).withColumn(SNAPSHOT, F.lit(None).cast("date"))
-        self._clustered(start.select("*", self._bucket())).write.mode("errorifexists").partitionBy("bucket").parquet(
-            self.data_path
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.data_path = f"{path.rstrip('/')}/data"
+        self.log_path = f"{path.rstrip('/')}/commits"
+
+    def commits(self) -> DataFrame | None:
+        """One row per finished write; None before the first."""
+        return stored_table(self.spark, self.log_path, self._COMMITS)
+
+    def _write(self, rows: DataFrame, buckets: int, held: list[int], snapshots: list, number: int) -> None:
+        write = f"w{uuid.uuid4().hex}"
+        # Rebalancing cuts large buckets into several tasks and files.
+        rows.select("*", _bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
+            f"{self.data_path}/write={write}"
         )
-        self.spark.createDataFrame([], f"{SNAPSHOT} date").write.mode("errorifexists").parquet(self.log_path)
+        row = self.spark.createDataFrame([(number, write, buckets, held, snapshots)], self._COMMITS)
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def create(self, raw_posts: DataFrame, bucket_rows: int = 5_000_000) -> None:
+        """Start the store from an export, in buckets of about ``bucket_rows`` rows; fails if it already exists."""
+        if self.commits() is not None:
+            raise ValueError(f"there is a post store already: {self.log_path}")
+        buckets = max(1, -(-raw_posts.count() // bucket_rows))
+        start = dedupe_posts(raw_posts).withColumn(SNAPSHOT, F.lit(None).cast("date"))
+        self._write(start, buckets, list(range(buckets)), [], 0)
+
+    def _current(self, only: list[int] | None = None) -> DataFrame:
+        held = self.commits().select("number", "write", F.explode("held").alias("bucket"))
+        newest = held.groupBy("bucket").agg(F.max_by("write", "number").alias("write"))
+        if only is not None:
+            newest = newest.where(F.col("bucket").isin(only))
+        wanted = F.lit(False)  # on partition columns alone, so other copies aren't read
+        for r in newest.groupBy("write").agg(F.collect_list("bucket").alias("buckets")).collect():
+            wanted |= (F.col("write") == r["write"]) & F.col("bucket").isin(r["buckets"])
+        return self.spark.read.schema(self._ROWS).parquet(self.data_path).where(wanted).select(*TEXT_COLUMNS, SNAPSHOT)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path).select(*TEXT_COLUMNS, SNAPSHOT)
+        return self._current()
 
     def applied(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path)
-
-    def merge(self, deltas: DataFrame, staging: str) -> int:
-        """Merge the snapshots of ``deltas`` not merged before; returns how
-        many snapshot dates were new. ``staging`` is a fresh folder."""
-        fresh = deltas.join(self.applied(), SNAPSHOT, "left_anti")
-        dates = fresh.select(SNAPSHOT).distinct()
-        n_new = dates.count()
-        if n_new == 0:
-            return 0
-        self.merge_rows(fresh, staging)
-        dates.write.mode("append").parquet(self.log_path)
-        return n_new
-
-    def merge_rows(self, deltas: DataFrame, staging: str) -> None:
+        return self.commits().select(F.explode("snapshots").alias(SNAPSHOT)).distinct()
+
+    def merge(self, deltas: DataFrame) -> int:
+        """Merge the snapshots of ``deltas`` not merged before; returns how many snapshot dates were new."""
+        fresh = deltas.join(F.broadcast(self.applied()), SNAPSHOT, "left_anti")
+        dates = [r[0] for r in fresh.select(SNAPSHOT).distinct().collect()]
+        if dates:
+            self.merge_rows(fresh, dates)
+        return len(dates)
+
+    def merge_rows(self, deltas: DataFrame, snapshots: list | None = None) -> None:
         """Merge snapshot rows whatever was merged before. Merging is a
         per-id maximum, so repeating it, or merging a snapshot in several
-        parts, leaves the same table."""
-        incoming = deltas.select(*TEXT_COLUMNS, SNAPSHOT, self._bucket())
-        touched = incoming.select("bucket").distinct()
-        current = self.spark.read.parquet(self.data_path).join(touched, "bucket", "left_semi")
+        parts, leaves the same table. ``snapshots`` are noted as applied."""
+        last = self.commits().agg(F.max("number"), F.max("buckets")).first()
+        touched = [r[0] for r in deltas.select(_bucket(last[1])).where("bucket is not null").distinct().collect()]
+        current = self._current(touched)
         merged = latest_versions(
             current.where(F.col(SNAPSHOT).isNull()).select(*TEXT_COLUMNS),
-            current.where(F.col(SNAPSHOT).isNotNull()).select(*TEXT_COLUMNS, SNAPSHOT).unionByName(
-                incoming.select(*TEXT_COLUMNS, SNAPSHOT)
-            ),
-        )
-        self._clustered(merged.select("*", self._bucket())).write.mode("errorifexists").partitionBy("bucket").parquet(
-            staging
-        )
-        (
-            self.spark.read.parquet(staging)
-            .select(*TEXT_COLUMNS, SNAPSHOT, "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.data_path)
+            current.where(F.col(SNAPSHOT).isNotNull()).unionByName(deltas.select(*TEXT_COLUMNS, SNAPSHOT)),
         )
+        self._write(merged, last[1], touched, snapshots or [], last[0] + 1)
+
+
+def _bucket(buckets: int) -> Column:
+    post = int_value(F.col("Id"))
+    return F.when(post.isNotNull(), F.pmod(F.xxhash64(post), F.lit(buckets))).cast("int").alias("bucket")
 
 
 _KEY_DUCKDB = """

@@ -7,6 +7,7 @@ fifteen text attributes), ``post_deltas`` (later snapshot exports, plus
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.schema import typed_posts, typed_posts_with_text
@@ -20,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where none was finished yet. Other errors are raised."""
+    try:
+        table = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return None if table.isEmpty() else table
+
+
 def read_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_fields")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postlens import jobs
@@ -29,20 +30,43 @@ def test_matches_sql(spark, data_root, name, folder):
 
 
 def test_upsert_rerun_is_noop(spark, odd, tmp_path):
-    store = versions.PostStore(spark, str(tmp_path / "store"), buckets=4)
-    store.create(jobs.read_post_fields(spark, odd))
+    store = versions.PostStore(spark, str(tmp_path / "store"))
+    store.create(jobs.read_post_fields(spark, odd), bucket_rows=50)
     deltas = jobs.read_post_deltas(spark, odd)
     dates = sorted(r[0] for r in deltas.select("SnapshotDate").distinct().collect())
     # Merge the newest export first, then all of them: the result must not depend on it.
-    assert store.merge(deltas.where(F.col("SnapshotDate") == dates[-1]), str(tmp_path / "s1")) == 1
-    assert store.merge(deltas, str(tmp_path / "s2")) == len(dates) - 1
+    assert store.merge(deltas.where(F.col("SnapshotDate") == dates[-1])) == 1
+    assert store.merge(deltas) == len(dates) - 1
     before = sorted(rows_of_spark(store.read()), key=str)
-    assert store.merge(deltas, str(tmp_path / "s3")) == 0
+    assert store.merge(deltas) == 0
     assert sorted(rows_of_spark(store.read()), key=str) == before
     want = rows_of_duck(duck(odd), versions.UPSERT_SNAPSHOTS_SQL)
     assert before == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("finished", [0, 1])
+def test_a_stopped_merge_loses_nothing(spark, odd, tmp_path, monkeypatch, finished):
+    store = versions.PostStore(spark, str(tmp_path / "store"))
+    store.create(jobs.read_post_fields(spark, odd), bucket_rows=50)
+    before = sorted(map(str, store.read().collect()))
+    deltas = jobs.read_post_deltas(spark, odd)
+    write, done = DataFrameWriter.parquet, []
+
+    def stops(self, *args, **kwargs):
+        if len(done) == finished:
+            raise OSError("storage is gone")
+        done.append(write(self, *args, **kwargs))
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stops)
+        with pytest.raises(OSError):
+            store.merge(deltas)
+    assert sorted(map(str, store.read().collect())) == before
+    assert store.merge(deltas) > 0
+    want = rows_of_duck(duck(odd), versions.UPSERT_SNAPSHOTS_SQL)
+    assert sorted(rows_of_spark(store.read()), key=str) == sorted(want, key=str)
+
+
 def test_snapshot_changes_and_history_agree(spark, odd):
     changes = jobs.snapshot_changes(spark, odd)
     history = jobs.post_history(spark, odd)
