@@ -71,7 +71,8 @@ def _with_priors(rows: DataFrame, train: DataFrame, target: str, leave_one_out:
     tag_stats = train.select(F.explode(F.array_distinct("tags")).alias("tag"), target).groupBy("tag").agg(
         F.sum(target).alias("_ts"), F.count(F.lit(1)).alias("_tn")
     )
-    keyed = rows.withColumn("_rk", F.monotonically_increasing_id()).withColumn(
+    # Equal rows share a key, and their features.
+    keyed = rows.withColumn("_rk", F.xxhash64(*rows.columns)).withColumn(
         "_first", F.try_element_at("tags", F.lit(1))
     )
     tag_prior = F.when(
@@ -111,10 +112,16 @@ NUMERIC_FEATURES = [
 ]
 
 
-def _feature_stages() -> list:
+def hash_width(rows: DataFrame, column: str = "tags") -> int:
+    """A power of two, at least twice the number of different tags, so that few share a feature."""
+    tags = rows.select(F.explode(column).alias("t")).agg(F.approx_count_distinct("t")).first()[0]
+    return max(1 << 10, 1 << (2 * tags - 1).bit_length())
+
+
+def _feature_stages(width: int) -> list:
     return [
-        HashingTF(inputCol="tags", outputCol="_tf_tags", numFeatures=1 << 10, binary=True),
-        HashingTF(inputCol="_first_tag", outputCol="_tf_first", numFeatures=1 << 10, binary=True),
+        HashingTF(inputCol="tags", outputCol="_tf_tags", numFeatures=width, binary=True),
+        HashingTF(inputCol="_first_tag", outputCol="_tf_first", numFeatures=width, binary=True),
         OneHotEncoder(inputCols=["_hour", "_weekday"], outputCols=["_oh_hour", "_oh_weekday"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_tf_tags", "_tf_first", "_oh_hour", "_oh_weekday", *NUMERIC_FEATURES], outputCol="features"),
     ]
@@ -137,7 +144,7 @@ def acceptance_model(posts: DataFrame) -> DataFrame:
     chance that it names an accepted answer (logistic regression)."""
     train, test = _prepared(posts, F.col("accepted_answer_id").isNotNull().cast("double"))
     model = Pipeline(
-        stages=_feature_stages() + [LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
+        stages=_feature_stages(hash_width(train)) + [LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
     ).fit(train)
     return model.transform(test).select("id", vector_to_array("probability")[1].alias("probability"))
 
@@ -149,7 +156,7 @@ def view_count_model(posts: DataFrame) -> DataFrame:
         posts, F.log1p(F.col("view_count").cast("double")), where=F.col("view_count").isNotNull()
     )
     model = Pipeline(
-        stages=_feature_stages() + [LinearRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
+        stages=_feature_stages(hash_width(train)) + [LinearRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
     ).fit(train)
     return model.transform(test).select("id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_views"))
 
@@ -161,7 +168,9 @@ def tag_suggestion_model(posts: DataFrame, k: int = 3, min_share: float = 0.01)
     Training rows give, per title word, the share of its questions carrying
     each tag; shares under ``min_share`` are dropped, so a word keeps at
     most 1/min_share tags however common it is. A question's score for a tag
-    is the sum over its distinct words of share x idf(word).
+    is the sum over its distinct words of share x idf(word). The most used tags
+    get a little in every question, so none goes without suggestions. Rows that
+    repeat an id and title count once.
     """
     data = _question_inputs(posts).select(
         "id", "tags",
@@ -184,10 +193,14 @@ def tag_suggestion_model(posts: DataFrame, k: int = 3, min_share: float = 0.01)
         .where(F.col("_share") >= min_share)
         .drop("_share")
     )
-    test = data.where(is_holdout()).withColumn("_row", F.monotonically_increasing_id())
+    used = train.select(F.explode(F.array_distinct("tags")).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    most_used = [F.struct(F.lit(r["tag"]).alias("tag"), F.lit(0.001 * r["n"] / n_train).alias("w")) for r in used.orderBy(F.desc("n"), "tag").limit(k).collect()]
+    test = data.where(is_holdout()).select("id", "words").distinct().withColumn("_row", F.xxhash64("id", "words"))
+    by_word = test.select("_row", "id", F.explode("words").alias("word")).join(weights, "word").select("_row", "id", "tag", "w")
+    if most_used:
+        by_word = by_word.unionByName(test.select("_row", "id", F.inline(F.array(*most_used))))
     scores = (
-        test.select("_row", "id", F.explode("words").alias("word"))
-        .join(weights, "word")
+        by_word
         .groupBy("_row", "id", "tag")
         .agg(F.sum("w").alias("score"))
     )
@@ -216,7 +229,7 @@ def user_interest_clusters(posts: DataFrame, k: int = 8, seed: int = 11) -> Data
     )
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="_tags", outputCol="_tf", numFeatures=1 << 14, binary=True),
+            HashingTF(inputCol="_tags", outputCol="_tf", numFeatures=hash_width(profiles, "_tags"), binary=True),
             Normalizer(inputCol="_tf", outputCol="features", p=2.0),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
         ]

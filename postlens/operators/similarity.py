@@ -77,18 +77,22 @@ def title_near_duplicates(
 ) -> DataFrame:
     """(id_a, id_b, jaccard): question pairs, id_a < id_b, whose titles have
     shingle Jaccard similarity at least ``threshold`` (the best over their rows)."""
-    sets = title_shingles(posts)
-    keyed = sets.select("id", "shingles", F.posexplode(band_keys(F.col("shingles"), bands, rows)).alias("band", "key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    candidates = a.join(
-        b,
-        (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")),
-    ).select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
-        jaccard(F.col("a.shingles"), F.col("b.shingles")).alias("jaccard"),
-    )
+    # Equal sets are one class: it is hashed and compared once, however many questions share it.
+    sets = title_shingles(posts).withColumn("set", F.md5(F.concat_ws("\n", "shingles")))
+    members = sets.select("set", "id")
+    classes = sets.groupBy("set").agg(F.first("shingles").alias("shingles"), F.count(F.lit(1)).alias("n"))
+    hashed = F.transform("shingles", lambda s: F.xxhash64(s))
+    keyed = classes.select("set", hashed.alias("h")).select("set", F.explode(band_keys(F.col("h"), bands, rows)).alias("key"))
+    a, b = (keyed.select(F.col("set").alias(side), "key") for side in ("a", "b"))
+    candidates = a.join(b, "key").where("a < b").select("a", "b").distinct()
+    of = lambda side: classes.select(F.col("set").alias(side), F.col("shingles").alias(f"s{side}"))
+    similar = candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
+    equal = classes.where("n > 1").select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("jaccard"))
+    pairs = similar.where(F.col("jaccard") >= threshold).unionByName(equal)
+    ids = lambda side: members.select(F.col("set").alias(side), F.col("id").alias(f"id_{side}"))
     return (
-        candidates.where(F.col("jaccard") >= threshold)
-        .groupBy("id_a", "id_b")
+        pairs.join(ids("a"), "a").join(ids("b"), "b")
+        .where("id_a < id_b or (a <> b and id_a <> id_b)")
+        .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
         .agg(F.max("jaccard").alias("jaccard"))
     )

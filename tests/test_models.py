@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from postlens import jobs
+from postlens.operators.models import hash_width
 from postlens.schema import typed_posts
 
 
@@ -53,6 +54,7 @@ def test_tag_suggestions_and_clusters(spark, sf001):
     assert sugg.where("rank < 1 OR rank > 3").count() == 0
     held = _held_out(spark, sf001)
     assert sugg.select("id").join(held.select("id"), "id", "left_anti").count() == 0
+    assert held.select("id").join(sugg, "id", "left_anti").count() == 0  # every question gets suggestions
     truth = held.select("id", F.explode("tags").alias("tag")).distinct()
     hits = sugg.where("rank = 1").join(truth, ["id", "tag"]).count()
     assert hits > 0
@@ -62,3 +64,9 @@ def test_tag_suggestions_and_clusters(spark, sf001):
     ).select("owner_user_id").distinct()
     assert owners.join(clusters, "owner_user_id", "left_anti").count() == 0
     assert clusters.select("owner_user_id").distinct().count() == clusters.count()
+
+
+def test_hash_width_follows_the_tags(spark):
+    tags = spark.range(3000).selectExpr("array(cast(id as string)) as tags")
+    assert hash_width(tags) >= 4096
+    assert hash_width(tags.limit(0)) == 1024
