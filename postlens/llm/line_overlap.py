@@ -1,10 +1,14 @@
-"""Lines that a document shares, in order, with an earlier one.
-
-Each repeated line leads from a document to the first one that has it; the rarer
-the line, the sooner that pair is aligned. Pairs are aligned by patience diff:
-lines that occur once on both sides are matched in their longest common order,
-matches grow over equal neighbours, and the gaps between them are treated alike.
-Blocks found this way are deleted from the later document.
+"""Blocks of lines that a document shares with an earlier one.
+
+Neighbouring lines form runs just long enough to count as a copy, one from each
+line onwards and one back from it; every shared block is made up of such runs.
+Each repeated run leads from a document to the first one that has it, so pairs
+grow with the lines, and no block is lost because its lines also stand
+alone elsewhere. Pairs are aligned by patience diff: lines that occur once on both
+sides are matched in their longest common order, matches grow over equal
+neighbours, and the gaps between them are treated alike. Blocks found this way are
+deleted from the later document, and so are shared runs that an alignment leaves
+out because they moved or their lines repeat.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.runs import Saved, repeated
+from postlens.llm.shingles import _power, mix
 
 LEAST_BYTES = 60  # shorter blocks stay: they say too little to be a copy
 
@@ -73,12 +78,28 @@ def _lines(text: str | None) -> list[str]:
     return text.split("\n") if text else []
 
 
+def line_runs(lines: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, least_bytes: int) -> tuple[np.ndarray, ...]:
+    """(document, first line, end, hash) of the shortest runs of ``least_bytes`` or more
+    that start or end at each line. Document i has lines offsets[i] to offsets[i + 1]."""
+    n = len(lines)
+    before = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    at, doc = np.arange(n), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    onwards = np.searchsorted(before, before[:-1] + least_bytes, "left")
+    back = np.searchsorted(before, before[1:] - least_bytes, "right") - 1
+    a, b = onwards <= offsets[doc + 1], back >= offsets[doc]
+    doc, start, end = (np.concatenate(x) for x in ((doc[a], doc[b]), (at[a], back[b]), (onwards[a], at[b] + 1)))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(lines.view(np.uint64)) * _power(n, False), out=total[1:])
+    hashes = mix((total[end] - total[start]) * _power(n, True)[start] + (end - start).astype(np.uint64))
+    return doc, start - offsets[doc], end - offsets[doc], hashes.view(np.int64)
+
+
 def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Which lines of each document repeat an earlier document's, in blocks of ``least_bytes`` or more.
 
     One row per document: ``doc_id``, ``n_lines``, ``removed`` (line numbers from 0) and
-    ``partners`` (the earlier documents it was aligned with, those with the rarest
-    shared line first). Lines are compared without outer white space. Null and empty
+    ``partners`` (the first documents that hold its repeated runs, those with the rarest
+    run first). Lines are compared without outer white space. Null and empty
     texts have no lines. Of rows that repeat an id, the one with the greatest text
     counts; rows without an id are left out.
     """
@@ -95,27 +116,41 @@ def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> D
     rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, f"doc_id {id_type}, l array<string>")
     lines = rows.select("doc_id", F.transform("l", lambda x: F.xxhash64(x)).alias("lines"), F.transform("l", lambda x: F.octet_length(x)).alias("sizes"))
     lines = saved(lines.groupBy("doc_id").agg(F.max(F.struct("lines", "sizes")).alias("x")).select("doc_id", "x.*"), "lines")
-    each = lines.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("lines", "sizes"))).alias("x")).where("x.sizes > 0")
-    each = saved(repeated(each.select(F.col("x.lines").alias("line"), "doc_id"), ["line"], ["doc_id"]), "shared")
-    first = each.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    pairs = each.join(first, "line").where("doc_id > earlier").groupBy("doc_id", "earlier").agg(F.min("holders").alias("holders"))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, sizes = batch.column("lines"), batch.column("sizes").flatten().to_numpy()
+            ends = np.concatenate(([0], np.cumsum(x.value_lengths().to_numpy(), dtype=np.int64)))
+            row, start, end, run = line_runs(x.flatten().to_numpy(), sizes, ends, least_bytes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run), batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                names=["run", "doc_id", "start", "end"],
+            )
+
+    each = lines.where(F.size("lines") > 0).mapInArrow(runs, f"run long, doc_id {id_type}, start int, end int").distinct()
+    each = saved(repeated(each, ["run"], ["doc_id", "start"]), "shared")
+    first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    pairs = each.join(first, "run").where("doc_id > earlier").groupBy("doc_id", "earlier").agg(  # a document's own runs
+        F.min("holders").alias("holders"), F.collect_list(F.struct("start", "end")).alias("runs")
+    )
     own = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for a, b, sizes in zip(*(batch.column(c).to_pylist() for c in ("lines", "before", "sizes"))):
-                blocks = [(i, n) for i, _, n in common_blocks(a, b) if sum(sizes[i : i + n]) >= least_bytes]
-                out.append([k for i, n in blocks for k in range(i, i + n)])
+            for a, b, sizes, known in zip(*(batch.column(c).to_pylist() for c in ("lines", "before", "sizes", "runs"))):
+                blocks = [(i, i + n) for i, _, n in common_blocks(a, b) if sum(sizes[i : i + n]) >= least_bytes]
+                blocks += [(x["start"], x["end"]) for x in known]
+                out.append(sorted({k for i, end in blocks for k in range(i, end)}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("earlier"), batch.column("holders"), pa.array(out, pa.list_(pa.int32()))],
                 names=["doc_id", "earlier", "holders", "removed"],
             )
 
-    aligned = pairs.join(lines, "doc_id").join(own, "earlier").select("doc_id", "earlier", "holders", "lines", "sizes", "before").mapInArrow(
+    aligned = pairs.join(lines, "doc_id").join(own, "earlier").select("doc_id", "earlier", "holders", "runs", "lines", "sizes", "before").mapInArrow(
         align, f"doc_id {id_type}, earlier {id_type}, holders long, removed array<int>"
     )
-    found = aligned.where(F.size("removed") > 0).groupBy("doc_id").agg(  # a document's own partners, at most one per line
+    found = aligned.where(F.size("removed") > 0).groupBy("doc_id").agg(  # a document's own partners, at most two per line
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"),
         F.transform(F.array_sort(F.collect_list(F.struct("holders", "earlier"))), lambda x: x["earlier"]).alias("partners"),
     )

@@ -39,6 +39,26 @@ def test_lines_leave_the_later_document(spark):
     assert overlapping_lines(docs.limit(0)).collect() == []
 
 
+def test_blocks_are_found_behind_lines_that_stand_alone_earlier(spark):
+    a, b, x, y, z = (c * 40 for c in "abxyz")
+    rows = [(1, [a, x]), (2, [b, y]), (3, [a, b]), (4, [a, b]), (5, [z, b, a, b, "end"]), (6, [a, b, "end", z, a, "", b])]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.removed, r.partners) for r in overlapping_lines(docs).collect()}
+    assert got == {1: ([], []), 2: ([], []), 3: ([], []), 4: ([0, 1], [3]), 5: ([2, 3], [3]), 6: ([0, 1, 2], [5, 3])}
+
+
+def test_every_line_of_a_shared_block_goes(spark):
+    rnd = random.Random(3)
+    texts = [[rnd.choice("abcd") * rnd.choice([0, 5, 20, 35]) for _ in range(rnd.randint(1, 14))] for _ in range(60)]
+    blocks = lambda t: {tuple(t[i:j]) for i in range(len(t)) for j in range(i + 1, len(t) + 1) if sum(map(len, t[i:j])) >= 60}
+    earlier, want = set(), {}
+    for k, t in enumerate(texts):
+        want[k] = sorted({n for i in range(len(t)) for j in range(i + 1, len(t) + 1) if tuple(t[i:j]) in earlier for n in range(i, j)})
+        earlier |= blocks(t)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.removed for r in overlapping_lines(docs).collect()} == want
+
+
 def test_notices_are_found(spark):
     rnd = random.Random(6)
     filler = lambda n: " ".join(rnd.choice(["under", "the", "license", "of", "version", "word", "free"]) for _ in range(n))
