@@ -87,6 +87,7 @@ def line_runs(lines: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, least_b
     onwards = np.searchsorted(before, before[:-1] + least_bytes, "left")
     back = np.searchsorted(before, before[1:] - least_bytes, "right") - 1
     a, b = onwards <= offsets[doc + 1], back >= offsets[doc]
+    b[b] = onwards[back[b]] != at[b] + 1  # the same run as the one onwards from its first line
     doc, start, end = (np.concatenate(x) for x in ((doc[a], doc[b]), (at[a], back[b]), (onwards[a], at[b] + 1)))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(mix(lines.view(np.uint64)) * _power(n, False), out=total[1:])
@@ -94,28 +95,34 @@ def line_runs(lines: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, least_b
     return doc, start - offsets[doc], end - offsets[doc], hashes.view(np.int64)
 
 
+def _text_hash() -> F.Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Which lines of each document repeat an earlier document's, in blocks of ``least_bytes`` or more.
 
-    One row per document: ``doc_id``, ``n_lines``, ``removed`` (line numbers from 0) and
-    ``partners`` (the first documents that hold its repeated runs, those with the rarest
-    run first). Lines are compared without outer white space. Null and empty
-    texts have no lines. Of rows that repeat an id, the one with the greatest text
-    counts; rows without an id are left out.
+    One row per row of ``documents``: ``doc_id``, ``text_hash``, ``n_lines``, ``removed``
+    (line numbers from 0) and ``partners`` (the first documents that hold its repeated
+    runs, those with the rarest run first). Lines are compared without outer white
+    space. Null and empty texts have no lines. Rows that share an id are ordered by ``text_hash``; rows that
+    repeat both count as one document. A null ``doc_id`` comes after all others.
     """
     saved = Saved(documents.sparkSession, "line-overlap")
     id_type = documents.schema["doc_id"].dataType.simpleString()
+    key_type = f"struct<unnamed:boolean,doc_id:{id_type},text_hash:bigint>"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_lines(t) for t in batch.column("text").to_pylist()]
             flat = pa.array([x.strip() for t in texts for x in t], pa.string())
             ends = pa.array(np.cumsum([0, *map(len, texts)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "l"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(ends, flat)], names=["doc", "l"])
 
-    rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, f"doc_id {id_type}, l array<string>")
-    lines = rows.select("doc_id", F.transform("l", lambda x: F.xxhash64(x)).alias("lines"), F.transform("l", lambda x: F.octet_length(x)).alias("sizes"))
-    lines = saved(lines.groupBy("doc_id").agg(F.max(F.struct("lines", "sizes")).alias("x")).select("doc_id", "x.*"), "lines")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _text_hash().alias("text_hash"))
+    rows = documents.select(key.alias("doc"), "text").mapInArrow(split, f"doc {key_type}, l array<string>")
+    rows = saved(rows.select("doc", F.transform("l", lambda x: F.xxhash64(x)).alias("lines"), F.transform("l", lambda x: F.octet_length(x)).alias("sizes")), "rows")
+    lines = saved(rows.groupBy("doc").agg(F.first(F.struct("lines", "sizes")).alias("x")).select("doc", "x.*"), "lines")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,17 +130,17 @@ def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> D
             ends = np.concatenate(([0], np.cumsum(x.value_lengths().to_numpy(), dtype=np.int64)))
             row, start, end, run = line_runs(x.flatten().to_numpy(), sizes, ends, least_bytes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(run), batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                names=["run", "doc_id", "start", "end"],
+                [pa.array(run), batch.column("doc").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                names=["run", "doc", "start", "end"],
             )
 
-    each = lines.where(F.size("lines") > 0).mapInArrow(runs, f"run long, doc_id {id_type}, start int, end int").distinct()
-    each = saved(repeated(each, ["run"], ["doc_id", "start"]), "shared")
-    first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    pairs = each.join(first, "run").where("doc_id > earlier").groupBy("doc_id", "earlier").agg(  # a document's own runs
+    each = lines.where(F.size("lines") > 0).mapInArrow(runs, f"run long, doc {key_type}, start int, end int")
+    each = saved(repeated(each, ["run"], ["doc", "start"]), "shared")
+    first = each.groupBy("run").agg(F.min("doc").alias("earlier"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    pairs = each.join(first, "run").where("doc > earlier").groupBy("doc", "earlier").agg(  # a document's own runs
         F.min("holders").alias("holders"), F.collect_list(F.struct("start", "end")).alias("runs")
     )
-    own = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before"))
+    own = lines.select(F.col("doc").alias("earlier"), F.col("lines").alias("before"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,19 +150,19 @@ def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> D
                 blocks += [(x["start"], x["end"]) for x in known]
                 out.append(sorted({k for i, end in blocks for k in range(i, end)}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("earlier"), batch.column("holders"), pa.array(out, pa.list_(pa.int32()))],
-                names=["doc_id", "earlier", "holders", "removed"],
+                [batch.column("doc"), batch.column("earlier"), batch.column("holders"), pa.array(out, pa.list_(pa.int32()))],
+                names=["doc", "earlier", "holders", "removed"],
             )
 
-    aligned = pairs.join(lines, "doc_id").join(own, "earlier").select("doc_id", "earlier", "holders", "runs", "lines", "sizes", "before").mapInArrow(
-        align, f"doc_id {id_type}, earlier {id_type}, holders long, removed array<int>"
+    aligned = pairs.join(lines, "doc").join(own, "earlier").select("doc", "earlier", "holders", "runs", "lines", "sizes", "before").mapInArrow(
+        align, f"doc {key_type}, earlier {key_type}, holders long, removed array<int>"
     )
-    found = aligned.where(F.size("removed") > 0).groupBy("doc_id").agg(  # a document's own partners, at most two per line
+    found = aligned.where(F.size("removed") > 0).groupBy("doc").agg(  # a document's own partners, at most two per line
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"),
-        F.transform(F.array_sort(F.collect_list(F.struct("holders", "earlier"))), lambda x: x["earlier"]).alias("partners"),
+        F.transform(F.array_sort(F.collect_list(F.struct("holders", "earlier"))), lambda x: x["earlier"]["doc_id"]).alias("partners"),
     )
-    return lines.select("doc_id", F.size("lines").alias("n_lines")).join(found, "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+    return rows.select("doc", F.size("lines").alias("n_lines")).join(found, "doc", "left").select(
+        "doc.doc_id", "doc.text_hash", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
         F.coalesce("partners", F.array().cast(f"array<{id_type}>")).alias("partners"),
     )
 
@@ -163,5 +170,6 @@ def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> D
 def without_lines(documents: DataFrame, overlap: DataFrame) -> DataFrame:
     """``documents`` with the lines that ``overlapping_lines`` found taken out of their texts."""
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i))
-    rows = documents.join(overlap.where(F.size("removed") > 0).select("doc_id", "removed"), "doc_id", "left")
+    found = overlap.where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed").distinct()
+    rows = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")), "left")
     return rows.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(documents.columns)

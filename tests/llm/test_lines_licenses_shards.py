@@ -33,7 +33,7 @@ def test_lines_leave_the_later_document(spark):
     overlap = overlapping_lines(docs)
     got = {r.doc_id: (r.n_lines, r.removed, r.partners) for r in overlap.collect()}
     assert got[1] == (4, [], []) and got[2] == (4, [1, 2], [1]) and got[4] == (2, [], []) and got[6] == got[7] == (0, [], [])
-    assert all(got[100 + i] == (4, [0, 1, 2, 3], [1]) for i in range(30)) and None not in got
+    assert all(got[100 + i] == (4, [0, 1, 2, 3], [1]) for i in range(30)) and got[None] == (2, [0, 1], [1])
     texts = {r.doc_id: r.text for r in without_lines(docs, overlap).collect()}
     assert len(texts) == len(rows) and texts[2] == text(9, 8) + " " and texts[100] == "" and texts[6] is None
     assert overlapping_lines(docs.limit(0)).collect() == []
@@ -47,6 +47,16 @@ def test_blocks_are_found_behind_lines_that_stand_alone_earlier(spark):
     assert got == {1: ([], []), 2: ([], []), 3: ([], []), 4: ([0, 1], [3]), 5: ([2, 3], [3]), 6: ([0, 1, 2], [5, 3])}
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    a, b, c, d, e = (x * 70 for x in "abcde")
+    rows = [(1, [a]), (2, [a, b]), (2, [c, d, a]), (2, [c, d, a]), (None, [d, e]), (None, ["", b]), (None, [e])]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string").repartition(3)
+    overlap = overlapping_lines(docs)
+    assert overlap.count() == len(rows)
+    left = sorted(r.text for r in without_lines(docs, overlap).collect())
+    assert left == sorted([a, b, f"{c}\n{d}", f"{c}\n{d}", e, "", ""])
+
+
 def test_every_line_of_a_shared_block_goes(spark):
     rnd = random.Random(3)
     texts = [[rnd.choice("abcd") * rnd.choice([0, 5, 20, 35]) for _ in range(rnd.randint(1, 14))] for _ in range(60)]
