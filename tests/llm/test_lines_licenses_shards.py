@@ -83,6 +83,25 @@ def test_notices_are_found(spark):
     assert license_notices(docs.limit(0)).collect() == []
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    rows = {
+        "Released under the MIT License, see LICENSE": {"MIT"},
+        "(Released under the \u201cMIT License\u201d)": {"MIT"},
+        gnu.format("General Public License", 3): {"GPL-3.0"},
+        gnu.format("General Public License", 2): {"GPL-2.0"},
+        gnu.format("Affero General Public License", 3): {"AGPL-3.0"},
+        gnu.format("Lesser General Public License", 3) + "\n\n" + gnu.format("General Public License", 3): {"GPL-3.0", "LGPL-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        NOTICES["BSD-2-Clause"][0]: {"BSD-2-Clause"},
+        NOTICES["BSD-3-Clause"][1]: {"BSD-3-Clause"},
+        "the terms of the license are free": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(2)
+    found = {(r.doc_id, r.license) for r in license_notices(docs).collect()}
+    assert found == {(i, name) for i, names in enumerate(rows.values()) for name in names}
+
+
 def test_order_is_a_permutation():
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         got = permuted(np.arange(n), n, 7)
