@@ -3,6 +3,9 @@
 Each stage works on what the one before it kept. Its result is written to the
 shared folder that ``spark.checkpoint.dir`` names and read again, so a lost
 executor costs one stage at most. All stages but the last return documents.
+
+The first stage gives each row a ``row_key``, by which the others tell rows apart:
+ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -17,32 +20,38 @@ from postlens.llm.runs import Saved
 from postlens.llm.tokens import tokenizer_model
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``. Rows that repeat an id stay or go together."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for each row, in order of the given ids, missing ones last."""
+    return docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("doc_id"), "text")
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that ``rows`` names by the ids of ``_by_row``."""
+    return docs.join(rows.select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't flag."""
-    scores = toxicity.toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.where("predicted = 1").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that the toxicity model doesn't flag, each with its ``row_key``."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = toxicity.toxicity(docs, labels, also=[c for c in docs.columns if c != "doc_id"])
+    return scored.where("predicted = 0").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts are equal but for white space."""
-    return _keep(docs, exact_copies.exact_copies(docs).where("kept"))
+    return _keep(docs, exact_copies.exact_copies(_by_row(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = near_copies.near_copies(docs, k=5, percent=80)
-    return _keep(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = near_copies.near_copies(_by_row(docs), k=5, percent=80)
+    return _keep(docs, groups.where("doc_id.row_key = component_id.row_key"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return decontamination.without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontamination.without_benchmark(docs, benchmark, key="row_key").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -179,6 +179,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: fl
     return reduce(DataFrame.unionByName, found)
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, most_edits: float = 0.1) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage; rows without an id stay."""
-    return documents.join(benchmark_matches(documents, benchmark, most_edits).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, key: str = "doc_id") -> DataFrame:
+    """``documents`` without those that hold a benchmark passage. Rows are told apart by
+    the column ``key``; those where it is null stay."""
+    found = benchmark_matches(documents.select(F.col(key).alias("doc_id"), "text"), benchmark, most_edits)
+    return documents.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")

@@ -11,13 +11,14 @@ them on texts it has never seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.llm.shingles import mix, pieces, words
 
@@ -246,7 +247,7 @@ def train(texts: list[str | None], toxic: np.ndarray) -> Model:
     return Model(evidence(None), network, centre=float(np.median(cuts[loss <= loss.min() + 1e-9])))
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_clean: int = 3000) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_clean: int = 3000, also: Sequence[str] = ()) -> DataFrame:
     """Score every whole text of ``documents`` by what ``labels.toxic`` marks.
 
     The model is trained on at most ``most_toxic`` and ``most_clean`` labelled
@@ -254,7 +255,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, mo
     modulo 3 is not 1; the others are held out for tests. Only the text is used.
 
     One row per row of ``documents``: ``doc_id``, ``held_out``, ``score`` (0 to 1)
-    and ``predicted`` (1 from a score of 0.7). Texts without words, null ones
+    and ``predicted`` (1 from a score of 0.7), then the columns that ``also`` names. Texts without words, null ones
     included, score 0. A null id is not held out. If no usable row is labelled
     toxic, all texts score 0; if none is labelled clean, all score 1.
     """
@@ -270,8 +271,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, mo
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.value.scores(batch.column("text")), pa.float64())], names=["doc_id", "score"])
+            scores = pa.array(model.value.scores(batch.column("text")), pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), scores], names=[*carried, "score"])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= _FLAGGED).cast("int").alias("predicted"))
+    carried = ["doc_id", *also]
+    schema = T.StructType([*(documents.schema[c] for c in carried), T.StructField("score", T.DoubleType())])
+    scored = documents.select(*dict.fromkeys([*carried, "text"])).mapInArrow(score, schema)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= _FLAGGED).cast("int").alias("predicted"), *also)
