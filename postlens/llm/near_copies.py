@@ -137,10 +137,8 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     """Groups of documents linked by shingle sets of Jaccard similarity >= ``percent`` / 100.
 
     One row per row of ``documents`` (``doc_id``, ``text``; other columns are
-    ignored): ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id``
-    that links reach, and ``links``, how many classes of equal sets the row's own
-    class was directly compared with and found similar to. Texts without words,
-    null ones included, are linked with nothing. Rows that repeat an id are
+    ignored): ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
+    that links reach. Texts without words, null ones included, are linked with nothing. Rows that repeat an id are
     documents of their own; a null id never names a group that has another.
     Shingles are compared as 64-bit hashes.
     """
@@ -224,15 +222,12 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     for more in links:
         found = found.unionByName(more)
     group = _merged(group, found)
-    ends = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ends = ends.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("links"))
 
     named = classes.select("class", "s1", "s2", "rep").join(group, "class", "left").withColumn("comp", F.coalesce("comp", "class"))
     first = named.groupBy("comp").agg(F.min("rep").alias("component_id"))
-    of_class = named.join(first, "comp").join(ends, "class", "left").select("s1", "s2", "component_id", "links")
+    of_class = named.join(first, "comp").select("s1", "s2", "component_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles"), "s1", "s2").join(of_class, ["s1", "s2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
     )
 
 

@@ -43,7 +43,7 @@ def made_up_rows(seed):
 def test_equals_all_pairs(spark):
     rows = made_up_rows(1)
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, n int, class int").repartition(4)
-    got = near_copies(docs, 3, 90).select("doc_id", "n_shingles", "component_id").collect()
+    got = near_copies(docs, 3, 90).collect()
     assert sorted(map(tuple, got)) == by_hand(rows, 3, 90)
 
 
