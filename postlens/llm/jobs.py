@@ -6,11 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import archives, decontamination
+from postlens.llm import archives, decontamination, filter_audit
 from postlens.llm import exact_copies as copies
-from postlens.llm import licenses, line_overlap
+from postlens.llm import licenses, line_overlap, middle
 from postlens.llm import near_copies as near
-from postlens.llm import packing, repeats, shards
+from postlens.llm import neighbours, packing, repeats, shards
 from postlens.llm import toxicity as toxic
 from postlens.llm.tokens import tokenizer_model
 
@@ -72,3 +72,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All web pages written as WARC archives and read back."""
     return archives.archived(_table(spark, data_dir, "pages"))
+
+
+def middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with its middle moved to the end, as digests of the new and the rebuilt text."""
+    return middle.with_digests(middle.fill_in_middle(_table(spark, data_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, by id."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, by source."""
+    return filter_audit.filter_audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
