@@ -9,16 +9,17 @@ action unless the job itself must write (ingest, export, merges, streams).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import (
-    activity, approx, graph, models, posts, quality, response, sampling, similarity, tags, threads, versions,
+    activity, approx, graph, models, posts, quality, response, routing, sampling, search, similarity, tags, threads, versions,
 )
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest, report
 from postlens.streaming import live
 from postlens.sources import dump, sinks
 from postlens.sources.tables import (
-    read_dump_lines, read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
+    Stage, read_dump_lines, read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
 )
 from postlens.workspace import run_folder
 
@@ -412,3 +413,15 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.rising_questions(read_post_fields(spark, data_dir), read_post_deltas(spark, data_dir))
+
+
+def suggest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing answers for the questions that nobody has answered."""
+    posts = ingest.archive_posts(_dump_lines(spark, data_dir), "line_id")
+    return search.suggest_answers(posts, Stage(spark, "suggest_answers"))
+
+
+def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely answerers, for the questions of every fifth answer by id."""
+    posts = ingest.archive_posts(_dump_lines(spark, data_dir), "line_id")
+    return routing.route_questions(posts, F.col("id") % 5 == 0, Stage(spark, "route_questions"))

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.schema import typed_posts, typed_posts_with_text
+from postlens.workspace import run_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,3 +52,16 @@ def read_typed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_typed_posts_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_posts_with_text(read_post_fields(spark, data_dir))
+
+
+class Stage:
+    """Intermediate tables of one job, each written once under a fresh folder of the
+    shared workspace and read back, so that later steps don't compute it again."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.folder = run_folder(spark, name)
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
