@@ -81,3 +81,9 @@ def utc_to_wall_clock(ts: Column, zone: str) -> Column:
 def week_window(ts: Column) -> Column:
     """Seven-day tumbling window aligned to 1970-01-01 (a Thursday)."""
     return F.window(ts, "7 days")
+
+
+def epoch_millis(ts: Column) -> Column:
+    """Milliseconds since 1970 of a wall-clock time, floored."""
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1000).cast("bigint") % 1000
+    return epoch_seconds(ts) * 1000 + fraction

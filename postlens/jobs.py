@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import (
-    activity, approx, graph, models, posts, quality, response, routing, sampling, search, similarity, tags, threads, versions,
+    activity, approx, demand, graph, models, posts, quality, response, routing, sampling, search, similarity, standing,
+    tag_links, tags, threads, versions,
 )
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest, report
@@ -425,3 +426,39 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely answerers, for the questions of every fifth answer by id."""
     posts = ingest.archive_posts(_dump_lines(spark, data_dir), "line_id")
     return routing.route_questions(posts, F.col("id") % 5 == 0, Stage(spark, "route_questions"))
+
+
+def owner_standing_at_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question with its asker's earlier posts and their score."""
+    return standing.owner_standing_at_question(typed_posts(versions.dedupe_posts(read_post_fields(spark, data_dir))))
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, owners and scores by year, post type and tag, with every subtotal."""
+    posts = ingest.archive_posts(_dump_lines(spark, data_dir), "line_id")
+    return standing.activity_cube(posts, Stage(spark, "activity_cube"))
+
+
+def open_question_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each tag's questions wait for an answer, by week."""
+    return demand.open_question_load(_archive_posts(spark, data_dir), Stage(spark, "open_question_load"))
+
+
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a tag was suddenly in demand."""
+    return demand.tag_bursts(read_typed_posts(spark, data_dir), Stage(spark, "tag_bursts"))
+
+
+def forecast_tag_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected questions per tag for the table's last eight weeks, from those before."""
+    return demand.forecast_tag_demand(read_typed_posts(spark, data_dir), Stage(spark, "forecast_tag_demand"))
+
+
+def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that imply others."""
+    return tag_links.tag_rules(read_typed_posts(spark, data_dir), Stage(spark, "tag_rules"))
+
+
+def tag_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the companions of each tag are linked."""
+    return tag_links.tag_triangles(read_typed_posts(spark, data_dir), Stage(spark, "tag_triangles"))
