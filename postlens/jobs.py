@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from postlens.operators import (
     activity, approx, demand, graph, models, posts, quality, response, routing, sampling, search, similarity, standing,
-    tag_links, tags, threads, versions,
+    tag_links, tag_totals, tags, threads, versions,
 )
 from postlens.schema import posts_schema_rows, typed_posts
 from postlens.plans import ingest, report
-from postlens.streaming import live
+from postlens.streaming import alerts, live
 from postlens.sources import dump, sinks
 from postlens.sources.tables import (
     Stage, read_dump_lines, read_post_deltas, read_post_fields, read_typed_posts, read_typed_posts_with_text,
@@ -462,3 +462,17 @@ def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the companions of each tag are linked."""
     return tag_links.tag_triangles(read_typed_posts(spark, data_dir), Stage(spark, "tag_triangles"))
+
+
+def refresh_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per tag after each snapshot export."""
+    folder = run_folder(spark, "refresh_tag_totals")
+    return tag_totals.refresh_tag_totals(read_post_fields(spark, data_dir), read_post_deltas(spark, data_dir), folder)
+
+
+def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions without an answer after a day, while the dump's posts stream in."""
+    folder = run_folder(spark, "stream_unanswered_alerts")
+    posts = ingest.archive_posts(read_dump_lines(spark, data_dir).select("file", "line_no", "text"))
+    posts.select("id", "post_type_id", "parent_id", "creation_date", "title").repartition(4).write.parquet(f"{folder}/posts")
+    return alerts.stream_unanswered_alerts(spark, f"{folder}/posts", f"{folder}/out", files_per_batch=2)
