@@ -177,6 +177,6 @@ def archived(pages: DataFrame, date: str | None = None) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive"]
     listed = saved(rows.mapInArrow(write, "archive string, records long"), "archives")
-    return listed.repartition("archive").mapInArrow(
+    return listed.repartition(max(1, listed.count()), "archive").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string"
     )

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from postlens.llm.shingles import _power, mix, pieces
 
-Q = 9
-LEAST_SHARED = 8  # short passages get fewer edits, so that at least so many q-grams stay
+GRAMS = 9, 5  # q; the shorter ones are for short passages, of which edits leave too few long ones
+LEAST_SHARED = 8  # long q-grams that must be left
+LEAST_LETTERS = 9  # of a passage
 BLOCK_BYTES = 8 << 20  # passages are sent to the tasks in blocks of about this size
 
 _KEPT = np.zeros(256, bool)
@@ -36,11 +37,11 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _LOWER[data[kept]], kept, np.searchsorted(kept, offsets)
 
 
-def _grams(letters: np.ndarray) -> np.ndarray:
+def _grams(letters: np.ndarray, q: int) -> np.ndarray:
     n = len(letters)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUE[letters] * _power(n, False), out=total[1:])
-    return mix((total[Q:] - total[:-Q]) * _power(n, True)[: n - Q + 1]) if n >= Q else np.zeros(0, np.uint64)
+    return mix((total[q:] - total[:-q]) * _power(n, True)[: n - q + 1]) if n >= q else np.zeros(0, np.uint64)
 
 
 def edits(passage: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,17 +59,20 @@ def edits(passage: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Passages:
-    """An index of the q-grams of all passages of a block."""
+    """An index of the q-grams of those passages of a block that need this ``q``."""
 
-    def __init__(self, ids: list, texts: list[str | None], most_edits: float):
+    def __init__(self, ids: list, texts: list[str | None], most_edits: float, q: int):
+        self.q = q
         self.ids, self.letters, self.budget, self.least = [], [], [], []
         for i, t in zip(ids, texts):
             data = np.frombuffer((t or "").encode(), np.uint8)
             letters, *_ = _letters(data, np.array([0, len(data)]))
-            if (m := len(letters)) >= Q:
-                e = max(0, min(int(m * most_edits), (m - Q + 1 - LEAST_SHARED) // Q))
-                self.ids.append(i), self.letters.append(letters), self.budget.append(e), self.least.append(m - Q + 1 - Q * e)
-        grams = [_grams(x) for x in self.letters]
+            m, e = len(letters), int(len(letters) * most_edits)
+            left = {k: m - k + 1 - k * e for k in GRAMS}
+            if m >= LEAST_LETTERS and q == next((k for k in GRAMS if left[k] >= LEAST_SHARED), GRAMS[-1]):
+                # With very many edits allowed not even one q-gram is certain, and one is asked for.
+                self.ids.append(i), self.letters.append(letters), self.budget.append(e), self.least.append(max(1, left[q]))
+        grams = [_grams(x, q) for x in self.letters]
         flat = np.concatenate([np.zeros(0, np.uint64), *grams])
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])
@@ -83,13 +87,13 @@ class Passages:
     def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, passage, edits, start, end) of the matches, in bytes of the text."""
         letters, kept, bounds = _letters(data, offsets)
-        grams = _grams(letters)
+        grams = _grams(letters, self.q)
         at = np.flatnonzero(self.seen[(grams >> np.uint64(42)).astype(np.int64)])
         which = np.minimum(np.searchsorted(self.grams, grams[at]), max(len(self.grams) - 1, 0))
         same = self.grams[which] == grams[at] if len(self.grams) else np.zeros(0, bool)
         at, which = at[same], which[same]
         text = np.searchsorted(bounds, at, "right") - 1
-        inside = at + Q <= bounds[text + 1]
+        inside = at + self.q <= bounds[text + 1]
         at, which, text = at[inside], which[inside], text[inside]
         if not len(at):
             return
@@ -153,14 +157,13 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: fl
     schema = f"doc_id {id_type}, item_id {item_type}, edits int, start long, end long"
 
     def matches(ids: list, texts: list) -> DataFrame:
-        sent = spark.sparkContext.broadcast(Passages(ids, texts, most_edits))
+        sent = spark.sparkContext.broadcast([p for q in GRAMS if (p := Passages(ids, texts, most_edits, q)).ids])
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = sent.value
             for batch in batches:
-                rows = [(at + t, *x) for at, data, offsets in pieces(batch.column("text")) for t, *x in index.find(data, offsets)]
+                rows = [(at + t, index.ids[i], *x) for at, data, offsets in pieces(batch.column("text")) for index in sent.value for t, i, *x in index.find(data, offsets)]
                 row, item, cost, start, end = zip(*rows) if rows else [()] * 5
-                ids = pa.array([index.ids[i] for i in item], out[1].type)
+                ids = pa.array(item, out[1].type)
                 cols = [batch.column("doc_id").take(pa.array(row, pa.int64())), ids, pa.array(cost, pa.int32()), pa.array(start, pa.int64()), pa.array(end, pa.int64())]
                 yield pa.RecordBatch.from_arrays(cols, names=["doc_id", "item_id", "edits", "start", "end"])
 

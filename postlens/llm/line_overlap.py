@@ -169,7 +169,7 @@ def overlapping_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> D
 
 def without_lines(documents: DataFrame, overlap: DataFrame) -> DataFrame:
     """``documents`` with the lines that ``overlapping_lines`` found taken out of their texts."""
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i))
-    found = overlap.where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed").distinct()
+    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i))
+    found = overlap.where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed")).distinct()
     rows = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")), "left")
-    return rows.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(documents.columns)
+    return rows.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(documents.columns)

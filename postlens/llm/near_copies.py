@@ -35,6 +35,7 @@ from postlens.llm.shingles import mix, shingle_sets
 from postlens.operators.graph import connected_components
 
 MOST_SHARED = 4  # the longest prefixes ask for so many shared shingles
+LISTED_PAIRS = 100_000  # so many pairs are listed at once, besides eight for each prefix entry
 CENTRAL = 8  # of a large group, how many members all others are compared with at a time
 VERIFY_COST = 2  # comparing two whole sets costs as much as reading so many prefix entries
 
@@ -180,17 +181,19 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
             name,
         )
         c, pairs = keys.agg(F.sum("c"), F.sum((F.col("c") - F.col("most")) * F.col("c"))).first()
-        return keys, (pairs or 0) > 8 * (c or 0) + 100_000
+        return keys, (pairs or 0) > 8 * (c or 0) + LISTED_PAIRS
 
     keys, many = contested("keys")
     step = 0
     while many:
         step += 1
         # Too many pairs to list: compare each class with a few central ones, which have few rare shingles.
-        open_ = prefixes.join(group, "class").join(keys.select("key"), "key", "left_semi")
-        few = open_.withColumn("lead", F.min("at").over(Window.partitionBy("class"))).withColumn(
+        # Components only grow, so shingles that one of them has to itself are settled for good.
+        prefixes = saved(prefixes.join(keys.select("key"), "key", "left_semi"), f"open-{step}")
+        few = prefixes.withColumn("lead", F.min("at").over(Window.partitionBy("class"))).withColumn(
             "_i", F.row_number().over(Window.partitionBy("class").orderBy(F.xxhash64("key")))
         ).where("_i <= 3")
+        few = saved(few.join(group, "class").drop("_i"), f"few-{step}")
         central = [F.lit(0) if step > 1 else F.col("lead"), F.xxhash64("class", F.lit(step))]
         hubs = few.withColumn("_i", F.row_number().over(Window.partitionBy("key").orderBy(*central))).where(f"_i <= {CENTRAL}")
         hubs = hubs.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"))
@@ -199,9 +202,9 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
         links.append(found)
         group = saved(_gathered(group, found, step), f"groups-{step}")
         keys, many = contested(f"keys-{step}")
-        if many and found.count() < 0.05 * open_.select("class").distinct().count():
+        if many and found.count() < 0.05 * prefixes.select("class").distinct().count():
             # What is left isn't one large group. Order all its shingles by count, not only those with low hashes.
-            rest = whole.join(open_.select("class").distinct(), "class", "left_semi")
+            rest = whole.join(prefixes.select("class").distinct(), "class", "left_semi")
             n = F.size("x")
             rest = rest.select("class", n.cast("long").alias("n"), "x", F.array(F.struct(F.lit(0).alias("band"), n.alias("counted"))).alias("bands"))
             entries = rest.select("class", F.lit(0).alias("band"), F.posexplode("x").alias("place", "key"))

@@ -62,11 +62,21 @@ def configurations(demand: np.ndarray) -> list[tuple[Counter, float]]:
     return [(Counter(dict(c)), x * scale) for c, x in amount.items()]
 
 
-def pack(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
+Packing = list[tuple[int, int, int, int, int]]
+
+
+def sequences(packing: Packing) -> int:
+    return max((first + n for _, _, first, _, n in packing), default=0)
+
+
+def pack(counts: dict[int, int], room: int) -> Packing:
     """A packing of ``counts`` (length: how many) into sequences of ``room`` tokens.
 
     Rows (length, first rank, first sequence, offset, how many): the documents of
     this length from this rank on lie at this offset of consecutive sequences.
+
+    Rounding the program may cost a sequence that best fit alone would save, and the
+    other way round, so the tighter of both packings counts.
     """
     left = np.zeros(room + 1, np.int64)
     for length, c in counts.items():
@@ -76,9 +86,14 @@ def pack(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, in
     for length in range(1, room):
         if -(-length // unit) < len(demand):
             demand[-(-length // unit)] += left[length]
+    return min((_filled(left.copy(), room, unit, c) for c in (configurations(demand), [])), key=sequences)
+
+
+def _filled(left: np.ndarray, room: int, unit: int, planned: list[tuple[Counter, float]]) -> Packing:
+    """The ``planned`` configurations as often as they can be filled exactly, and best fit for the rest."""
     open_: list[list[list]] = [[] for _ in range(room + 1)]  # by free tokens: [how many sequences, (length, offset)...]
 
-    for config, times in configurations(demand):
+    for config, times in planned:
         times = int(times)
         while times > 0:
             use, full = Counter(), True

@@ -21,17 +21,27 @@ from pyspark.sql import types as T
 from postlens.workspace import run_folder
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Saved:
     """Tables written under one fresh folder of the shared workspace and read
-    back: lineage ends there, and a lost executor costs one table at most."""
+    back: lineage ends there, and a lost executor costs one table at most.
+
+    The shuffle files behind a table go as soon as it is written. Otherwise those of
+    all steps would stay on disk until the driver happens to collect its garbage."""
 
     def __init__(self, spark, name: str):
         self.spark = spark
         self.folder = run_folder(spark, name)
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.parquet(path, compression="zstd")
+        path, before = f"{self.folder}/{name}", self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path, compression="zstd")
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

@@ -43,13 +43,14 @@ class Encoder:
 
     A byte-level vocabulary that splits before every single space lets each
     space-separated chunk be encoded once and reused. Texts with wider white
-    space, and all texts under other tokenizers, are encoded whole.
+    space or added tokens, and all texts under other tokenizers, are encoded whole.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         spec = json.loads(model)
+        # Texts that spell out an added token, such as an end mark, hold its id there.
+        self.added = [t["content"] for t in spec.get("added_tokens") or []]
         pre = spec.get("pre_tokenizer") or {}
         self.by_chunk = (
             spec.get("normalizer") is None and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
@@ -105,7 +106,7 @@ class Encoder:
         split = [t.replace("\n", " \n").split(" ") for t in texts]
         for i, (t, c) in enumerate(zip(texts, split)):
             inner = c[1:-1]
-            if "" in inner or "\n" in inner or (any(x in t for x in _RARE_SPACES) and _TWO_SPACES.search(t)):
+            if "" in inner or "\n" in inner or (any(x in t for x in _RARE_SPACES) and _TWO_SPACES.search(t)) or any(x in t for x in self.added):
                 split[i] = None
         firsts = self._whole([c[0] if c else t for c, t in zip(split, texts)])  # nothing stands before a text's first chunk
         self._learn(set(chain.from_iterable(islice(c, 1, None) for c in split if c)).difference(self.known))

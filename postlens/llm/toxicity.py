@@ -11,6 +11,7 @@ them on texts it has never seen.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -264,14 +265,21 @@ def toxicity(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, mo
     rows = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     by_hash = lambda kind, n: rows.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = by_hash(1, most_toxic).unionByName(by_hash(0, most_clean)).withColumnRenamed("doc_id", "_id")
-    # At most most_toxic + most_clean ids are broadcast, and as many texts collected.
+    # At most most_toxic + most_clean ids are broadcast, and as many texts gathered by the task that trains.
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
-    found = sorted(texts.collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    model = spark.sparkContext.broadcast(train([r["text"] for r in found], np.array([r["toxic"] for r in found], int)))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: (r["doc_id"], r["text"] or ""))
+        trained = train([r["text"] for r in found], np.array([r["toxic"] for r in found], int))
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(trained)]})
+
+    fitted = texts.repartition(1).mapInArrow(fit, "model binary").first()
+    model = spark.sparkContext.broadcast(bytes(fitted[0]) if fitted else pickle.dumps(train([], np.array([], int))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trained = pickle.loads(model.value)
         for batch in batches:
-            scores = pa.array(model.value.scores(batch.column("text")), pa.float64())
+            scores = pa.array(trained.scores(batch.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), scores], names=[*carried, "score"])
 
     carried = ["doc_id", *also]

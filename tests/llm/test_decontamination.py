@@ -28,9 +28,9 @@ def made_up():
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdeéf") for _ in range(rnd.randint(2, 7)))
     text = lambda n: " ".join(word() for _ in range(n))
-    items = [text(n) for n in (3, 6, 12, 25, 40)] + ["short", None]
+    items = [text(n) for n in (3, 6, 9, 12, 15, 25, 40)] + ["short", None]
     docs = [None, "", "tiny"]
-    for t in items[:5] * 6:
+    for t in items[:7] * 6:
         t = list(t)
         for _ in range(rnd.choice([0, 0, 1, 3, 8, 20])):
             k = rnd.randrange(len(t))
@@ -44,11 +44,10 @@ def test_equals_full_alignment(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, edits int").repartition(3)
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in benchmark_matches(docs, bench).collect()}
-    index = Passages(list(range(len(items))), items, 0.1)
     want = {}
-    for k, item in enumerate(index.ids):
+    for item, passage in enumerate(map(letters, items)):
         for i, t in enumerate(texts):
-            if (e := fewest_edits(letters(items[item]), letters(t))) <= index.budget[k]:
+            if len(passage) >= 9 and (e := fewest_edits(passage, letters(t))) <= len(passage) // 10:
                 want[i, item] = e
     assert {k: r.edits for k, r in got.items()} == want and len(want) > 10
     for (i, item), r in got.items():
@@ -63,4 +62,17 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(docs, none).collect() == [] and without_benchmark(docs, none).count() == 2
-    assert np.array_equal(Passages([], [], 0.1).grams, np.zeros(0, np.uint64))
+    assert np.array_equal(Passages([], [], 0.1, 9).grams, np.zeros(0, np.uint64))
+
+
+def test_short_passage_with_all_its_edits():
+    passage = "the quick brown fox jumps over the lazy dog and runs away from the old farm house"
+    assert len(letters(passage)) == 65  # so 6 edits, which leave only 3 of the long q-grams
+    for q in (9, 5):
+        index = Passages([1], [passage], 0.1, q)
+        assert index.ids == ([1] if q == 5 else [])
+    text = list(passage)
+    for i in (4, 16, 27, 40, 52, 66):
+        text[i] = "#" if text[i] == " " else "q"
+    data = np.frombuffer("".join(text).encode(), np.uint8)
+    assert [x[:2] for x in index.find(data, np.array([0, len(data)]))] == [(0, 0)]

@@ -34,7 +34,7 @@ def test_lines_leave_the_later_document(spark):
     got = {r.doc_id: (r.n_lines, r.removed, r.partners) for r in overlap.collect()}
     assert got[1] == (4, [], []) and got[2] == (4, [1, 2], [1]) and got[4] == (2, [], []) and got[6] == got[7] == (0, [], [])
     assert all(got[100 + i] == (4, [0, 1, 2, 3], [1]) for i in range(30)) and got[None] == (2, [0, 1], [1])
-    texts = {r.doc_id: r.text for r in without_lines(docs, overlap).collect()}
+    texts = {r.doc_id: r.text for r in without_lines(docs.selectExpr("*", "'x' as removed"), overlap).collect()}
     assert len(texts) == len(rows) and texts[2] == text(9, 8) + " " and texts[100] == "" and texts[6] is None
     assert overlapping_lines(docs.limit(0)).collect() == []
 

@@ -52,3 +52,20 @@ def test_empty_table_and_repeated_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "x y z"), (None, "a b c d e f"), (None, None)]
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got), key=repr) == sorted([(1, 2, 1), (1, 2, 1), (1, 1, 1), (None, 2, 1), (None, 0, None)], key=repr)
+
+
+def test_large_groups_equal_all_pairs(spark, monkeypatch):
+    # With no pairs listed at once, groups are gathered around central members.
+    monkeypatch.setattr(module, "LISTED_PAIRS", -10**9)
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(5))  # made-up words
+    rows = []
+    for size in (260, 120, 3):
+        base = [word() for _ in range(100)]
+        for _ in range(size):
+            copy = list(base)
+            for _ in range(rnd.choice([0, 1, 2, 3])):  # some stay linked, some only by way of others, some not
+                copy[rnd.randrange(100)] = word()
+            rows.append((len(rows), " ".join(copy)))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 3, 90).collect()
+    assert sorted(map(tuple, got)) == by_hand(rows, 3, 90)

@@ -27,7 +27,6 @@ TEXTS = [
 def test_ids_equal_whole_text_encoding():
     encode = Encoder(tokenizer_model(model_path()))
     plain = Tokenizer.from_file(model_path())
-    plain.encode_special_tokens = True
     for t, ids in zip(TEXTS * 2, encode(TEXTS * 2)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
 
@@ -37,7 +36,6 @@ def test_ids_of_random_texts():
     parts = [" ", " ", " ", "\n", "\t", ".", ",", "a", "is", "don't", "_", "é", "7", "<|endoftext|>", "\r", "\x1c", "中", "!", "½", "\u0301"]
     texts = ["".join(rnd.choices(parts, k=rnd.randrange(14))) for _ in range(20_000)]  # made up for the test
     plain = Tokenizer.from_file(model_path())
-    plain.encode_special_tokens = True
     for t, ids in zip(texts, Encoder(tokenizer_model(model_path()))(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
 
@@ -62,7 +60,6 @@ def test_every_piece_has_its_place(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, length int").repartition(3)
     got = packed(docs, tokenizer_model(model_path()), room=64).collect()
     plain = Tokenizer.from_file(model_path())
-    plain.encode_special_tokens = True
     want = []
     for i, t in rows:
         ids = [*plain.encode(t or "", add_special_tokens=False).ids, 0]
