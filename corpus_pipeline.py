@@ -4,8 +4,8 @@ Each stage works on what the one before it kept. Its result is written to the
 shared folder that ``spark.checkpoint.dir`` names and read again, so a lost
 executor costs one stage at most. All stages but the last return documents.
 
-The first stage gives each row a ``row_key``, by which the others tell rows apart:
-ids may be missing or repeated.
+The first stage gives each row a key in a last column, by which the others tell rows
+apart: ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -22,19 +22,25 @@ from postlens.llm.tokens import tokenizer_model
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """``docs`` with an id of its own for each row, in order of the given ids, missing ones last."""
-    return docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("doc_id"), "text")
+    return docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(docs.columns[-1]).alias("row_key")).alias("doc_id"), "text")
 
 
 def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents that ``rows`` names by the ids of ``_by_row``."""
-    return docs.join(rows.select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
+    key = docs.columns[-1]
+    return docs.join(rows.select(F.col("doc_id.row_key").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't flag, each with its ``row_key``."""
+    """Documents that the toxicity model doesn't flag, each with its key."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = toxicity.toxicity(docs, labels, also=[c for c in docs.columns if c != "doc_id"])
-    return scored.where("predicted = 0").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    # Other columns travel under plain names, so that none clashes with those of the scores.
+    short = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    scored = toxicity.toxicity(docs.withColumnsRenamed(short), labels, also=[x for x in short.values() if x != "doc_id"])
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return scored.where("predicted = 0").select(*[F.col(x).alias(c) for c, x in short.items()], F.monotonically_increasing_id().alias(key))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.without_benchmark(docs, benchmark, key="row_key").select(docs.columns)
+    return decontamination.without_benchmark(docs, benchmark, key=docs.columns[-1]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
