@@ -210,15 +210,14 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a post store from the base export, merge every snapshot export
-    into it (a second merge of the same exports is a no-op), read it back."""
-    folder = run_folder(spark, "upsert_snapshots")
-    store = versions.PostStore(spark, f"{folder}/store")
-    store.create(read_post_fields(spark, data_dir))
+    """Store the base export's posts, merge every snapshot export into them (a
+    second merge of the same exports is a no-op), and read them back."""
+    table = f"{run_folder(spark, 'upsert_snapshots')}/table"
+    versions.create_stored_posts(read_post_fields(spark, data_dir), table)
     deltas = read_post_deltas(spark, data_dir)
-    store.merge(deltas)
-    store.merge(deltas)
-    return store.read()
+    versions.merge_snapshots(deltas, table)
+    versions.merge_snapshots(deltas, table)
+    return versions.stored_posts(spark, table)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

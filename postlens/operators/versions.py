@@ -12,7 +12,7 @@ independent of arrival order and gives one row per id even for a hot id.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,88 +163,58 @@ def rising_questions(base: DataFrame, deltas: DataFrame, k: int = 50) -> DataFra
     return ranked.where(F.col("rank") <= k).select("snapshot_date", "rank", "id", "title", "earlier_views", "view_count", "gain")
 
 
-class PostStore:
-    """A stored, de-duplicated posts table that snapshot exports merge into.
+_MERGES = "number long, snapshots array<date>"
+_STORED = ", ".join(f"{c} string" for c in TEXT_COLUMNS) + f", {SNAPSHOT} date"
 
-    ``data/`` holds Parquet files by write and by hash bucket of the post id;
-    ``commits/`` has one row per finished write: which buckets it holds and which
-    snapshots it applied. A merge writes new copies of the buckets its rows fall
-    in beside the old ones, then its commit row, in one file. Readers take each
-    bucket from the newest commit that lists it, so a merge that stops at any
-    point changes nothing and can run again. Older copies stay until someone
-    deletes them. One merge may run at a time.
+
+def _merges(spark: SparkSession, path: str) -> list[tuple[int, list]]:
+    """(number, snapshots) of each finished write of the table at ``path``: a row for each export."""
+    done = stored_table(spark, f"{path}/merges", _MERGES)
+    return [] if done is None else sorted((r["number"], r["snapshots"]) for r in done.collect())
+
+
+def _store(rows: DataFrame, path: str, number: int, snapshots: list) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/posts/{number}")
+    # Readers turn to the new table only now, so a write that stops earlier changes nothing.
+    done = rows.sparkSession.createDataFrame([(number, snapshots)], _MERGES)
+    done.coalesce(1).write.mode("append").parquet(f"{path}/merges")
+
+
+def create_stored_posts(raw_posts: DataFrame, path: str) -> None:
+    """Start a table of current posts at ``path`` from an export; fails if there is one."""
+    if _merges(raw_posts.sparkSession, path):
+        raise ValueError(f"there is a table of posts already: {path}")
+    _store(dedupe_posts(raw_posts).withColumn(SNAPSHOT, F.lit(None).cast("date")), path, 0, [])
+
+
+def stored_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The current table at ``path``: the fifteen texts and the snapshot that delivered them."""
+    return spark.read.schema(_STORED).parquet(f"{path}/posts/{_merges(spark, path)[-1][0]}")
+
+
+def merge_posts(deltas: DataFrame, path: str, snapshots: Sequence = ()) -> None:
+    """Merge snapshot rows into the table at ``path``, whatever was merged before.
+
+    Merging takes each post's latest version, so repeating it, or merging a snapshot in
+    parts, leaves the same table. ``snapshots`` are noted as applied. The table before
+    the merge stays beside the new one.
     """
+    spark = deltas.sparkSession
+    current = stored_posts(spark, path)
+    merged = latest_versions(
+        current.where(F.col(SNAPSHOT).isNull()).select(*TEXT_COLUMNS),
+        current.where(F.col(SNAPSHOT).isNotNull()).unionByName(deltas.select(*TEXT_COLUMNS, SNAPSHOT)),
+    )
+    _store(merged, path, _merges(spark, path)[-1][0] + 1, list(snapshots))
+
 
-    _COMMITS = "number long, write string, buckets int, held array<int>, snapshots array<date>"
-    _ROWS = ", ".join(f"{c} string" for c in TEXT_COLUMNS) + f", {SNAPSHOT} date, write string, bucket int"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.data_path = f"{path.rstrip('/')}/data"
-        self.log_path = f"{path.rstrip('/')}/commits"
-
-    def commits(self) -> DataFrame | None:
-        """One row per finished write; None before the first."""
-        return stored_table(self.spark, self.log_path, self._COMMITS)
-
-    def _write(self, rows: DataFrame, buckets: int, held: list[int], snapshots: list, number: int) -> None:
-        write = f"w{uuid.uuid4().hex}"
-        # Rebalancing cuts large buckets into several tasks and files.
-        rows.select("*", _bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
-            f"{self.data_path}/write={write}"
-        )
-        row = self.spark.createDataFrame([(number, write, buckets, held, snapshots)], self._COMMITS)
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def create(self, raw_posts: DataFrame, bucket_rows: int = 5_000_000) -> None:
-        """Start the store from an export, in buckets of about ``bucket_rows`` rows; fails if it already exists."""
-        if self.commits() is not None:
-            raise ValueError(f"there is a post store already: {self.log_path}")
-        buckets = max(1, -(-raw_posts.count() // bucket_rows))
-        start = dedupe_posts(raw_posts).withColumn(SNAPSHOT, F.lit(None).cast("date"))
-        self._write(start, buckets, list(range(buckets)), [], 0)
-
-    def _current(self, only: list[int] | None = None) -> DataFrame:
-        held = self.commits().select("number", "write", F.explode("held").alias("bucket"))
-        newest = held.groupBy("bucket").agg(F.max_by("write", "number").alias("write"))
-        if only is not None:
-            newest = newest.where(F.col("bucket").isin(only))
-        wanted = F.lit(False)  # on partition columns alone, so other copies aren't read
-        for r in newest.groupBy("write").agg(F.collect_list("bucket").alias("buckets")).collect():
-            wanted |= (F.col("write") == r["write"]) & F.col("bucket").isin(r["buckets"])
-        return self.spark.read.schema(self._ROWS).parquet(self.data_path).where(wanted).select(*TEXT_COLUMNS, SNAPSHOT)
-
-    def read(self) -> DataFrame:
-        return self._current()
-
-    def applied(self) -> DataFrame:
-        return self.commits().select(F.explode("snapshots").alias(SNAPSHOT)).distinct()
-
-    def merge(self, deltas: DataFrame) -> int:
-        """Merge the snapshots of ``deltas`` not merged before; returns how many snapshot dates were new."""
-        fresh = deltas.join(F.broadcast(self.applied()), SNAPSHOT, "left_anti")
-        dates = [r[0] for r in fresh.select(SNAPSHOT).distinct().collect()]
-        if dates:
-            self.merge_rows(fresh, dates)
-        return len(dates)
-
-    def merge_rows(self, deltas: DataFrame, snapshots: list | None = None) -> None:
-        """Merge snapshot rows whatever was merged before. Merging is a
-        per-id maximum, so repeating it, or merging a snapshot in several
-        parts, leaves the same table. ``snapshots`` are noted as applied."""
-        last = self.commits().agg(F.max("number"), F.max("buckets")).first()
-        touched = [r[0] for r in deltas.select(_bucket(last[1])).where("bucket is not null").distinct().collect()]
-        current = self._current(touched)
-        merged = latest_versions(
-            current.where(F.col(SNAPSHOT).isNull()).select(*TEXT_COLUMNS),
-            current.where(F.col(SNAPSHOT).isNotNull()).unionByName(deltas.select(*TEXT_COLUMNS, SNAPSHOT)),
-        )
-        self._write(merged, last[1], touched, snapshots or [], last[0] + 1)
-
-
-def _bucket(buckets: int) -> Column:
-    post = int_value(F.col("Id"))
-    return F.when(post.isNotNull(), F.pmod(F.xxhash64(post), F.lit(buckets))).cast("int").alias("bucket")
+def merge_snapshots(deltas: DataFrame, path: str) -> int:
+    """Merge the snapshots of ``deltas`` not merged before; returns how many dates were new."""
+    applied = {d for _, dates in _merges(deltas.sparkSession, path) for d in dates}
+    new = sorted({r[0] for r in deltas.select(SNAPSHOT).distinct().collect() if r[0]} - applied)
+    if new:
+        merge_posts(deltas.where(F.col(SNAPSHOT).isin(new)), path, new)
+    return len(new)
 
 
 _KEY_DUCKDB = """

@@ -30,25 +30,25 @@ def test_matches_sql(spark, data_root, name, folder):
 
 
 def test_upsert_rerun_is_noop(spark, odd, tmp_path):
-    store = versions.PostStore(spark, str(tmp_path / "store"))
-    store.create(jobs.read_post_fields(spark, odd), bucket_rows=50)
+    table = str(tmp_path / "table")
+    versions.create_stored_posts(jobs.read_post_fields(spark, odd), table)
     deltas = jobs.read_post_deltas(spark, odd)
     dates = sorted(r[0] for r in deltas.select("SnapshotDate").distinct().collect())
     # Merge the newest export first, then all of them: the result must not depend on it.
-    assert store.merge(deltas.where(F.col("SnapshotDate") == dates[-1])) == 1
-    assert store.merge(deltas) == len(dates) - 1
-    before = sorted(rows_of_spark(store.read()), key=str)
-    assert store.merge(deltas) == 0
-    assert sorted(rows_of_spark(store.read()), key=str) == before
+    assert versions.merge_snapshots(deltas.where(F.col("SnapshotDate") == dates[-1]), table) == 1
+    assert versions.merge_snapshots(deltas, table) == len(dates) - 1
+    before = sorted(rows_of_spark(versions.stored_posts(spark, table)), key=str)
+    assert versions.merge_snapshots(deltas, table) == 0
+    assert sorted(rows_of_spark(versions.stored_posts(spark, table)), key=str) == before
     want = rows_of_duck(duck(odd), versions.UPSERT_SNAPSHOTS_SQL)
     assert before == sorted(want, key=str)
 
 
 @pytest.mark.parametrize("finished", [0, 1])
 def test_a_stopped_merge_loses_nothing(spark, odd, tmp_path, monkeypatch, finished):
-    store = versions.PostStore(spark, str(tmp_path / "store"))
-    store.create(jobs.read_post_fields(spark, odd), bucket_rows=50)
-    before = sorted(map(str, store.read().collect()))
+    table = str(tmp_path / "table")
+    versions.create_stored_posts(jobs.read_post_fields(spark, odd), table)
+    before = sorted(map(str, versions.stored_posts(spark, table).collect()))
     deltas = jobs.read_post_deltas(spark, odd)
     write, done = DataFrameWriter.parquet, []
 
@@ -60,11 +60,11 @@ def test_a_stopped_merge_loses_nothing(spark, odd, tmp_path, monkeypatch, finish
     with monkeypatch.context() as m:
         m.setattr(DataFrameWriter, "parquet", stops)
         with pytest.raises(OSError):
-            store.merge(deltas)
-    assert sorted(map(str, store.read().collect())) == before
-    assert store.merge(deltas) > 0
+            versions.merge_snapshots(deltas, table)
+    assert sorted(map(str, versions.stored_posts(spark, table).collect())) == before
+    assert versions.merge_snapshots(deltas, table) > 0
     want = rows_of_duck(duck(odd), versions.UPSERT_SNAPSHOTS_SQL)
-    assert sorted(rows_of_spark(store.read()), key=str) == sorted(want, key=str)
+    assert sorted(rows_of_spark(versions.stored_posts(spark, table)), key=str) == sorted(want, key=str)
 
 
 def test_snapshot_changes_and_history_agree(spark, odd):
