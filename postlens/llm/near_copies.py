@@ -174,7 +174,10 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
 
     def contested(name: str) -> tuple[DataFrame, bool]:
         """Shingles that more than one component has, with the largest of these; are their pairs too many to list?"""
-        by_comp = prefixes.join(group, "class").groupBy("key", "comp").agg(F.count(F.lit(1)).alias("c"))
+        if name == "keys":  # each class is still a component of its own
+            by_comp = prefixes.select("key", F.col("class").alias("comp"), F.lit(1).cast("long").alias("c"))
+        else:
+            by_comp = prefixes.join(group, "class").groupBy("key", "comp").agg(F.count(F.lit(1)).alias("c"))
         keys = saved(
             by_comp.groupBy("key").agg(F.count(F.lit(1)).alias("comps"), F.max_by("comp", F.struct("c", "comp")).alias("major"),
                                        F.sum("c").alias("c"), F.max("c").alias("most")).where("comps > 1"),

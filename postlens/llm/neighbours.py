@@ -94,7 +94,7 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int, share: float, least: i
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, block: int = BLOCK, share: float = SHARE, least: int = LEAST) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``vectors`` that the SQL condition
     ``queries`` picks, the ``k`` other rows with the greatest inner product, nearest first,
-    then by smaller id. Scores are exact; about one neighbour in twenty may be missed.
+    then by smaller id. Scores are exact; a few neighbours in a hundred may be missed.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored. Rows take no
     part if their id or vector is null, the vector is zero, holds a null or an infinite
