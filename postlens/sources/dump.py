@@ -11,9 +11,13 @@ token leaves the scan in a state that depends on that line alone (after its
 last ``<row``, is there a ``/>``?), and a line holding neither passes the
 state through. So each line's entry state is the exit state of the last
 line with a token before it, found with a block-wise scan
-(:func:`postlens.operators.scan.prefix_before`) instead of one task per file.
-Records within a line come from one regular expression; the rare record that
-spans lines is assembled from its pieces, grouped by the line it starts on.
+(:func:`postlens.operators.scan.prefix_scans`) instead of one task per file.
+
+Only a few numbers per line take part in that scan; the text stays where it is
+read. Lines that one task reads one after the other form a *run*, and a record's
+number is that of the run's first record plus its place in the run. Runs are few (about
+one for each split of a file), so they are broadcast. Only the text of lines
+that share a record with another line is shuffled.
 
 Records are parsed with Spark's ``from_xml`` in permissive mode: a record
 that is not well-formed XML is flagged instead of failing the job, and it
@@ -22,13 +26,14 @@ never hides the records after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.operators import scan
 from postlens.operators.scan import prefix_before, prefix_scans
 from postlens.schema import TEXT_COLUMNS
+from postlens.sources.tables import Stage
 
 START, END = "<row", "/>"
 # One record inside a line: from <row to the first /> after it, or to the end
@@ -36,6 +41,10 @@ START, END = "<row", "/>"
 RECORD_IN_LINE = r"(?s)<row.*?(?:/>|\z)"
 # The text of a line up to and including its first />.
 UP_TO_FIRST_END = r"(?s)^(.*?/>)"
+# The text of a line after its first />.
+AFTER_FIRST_END = f"substr(text, length(regexp_extract(text, '{UP_TO_FIRST_END}', 1)) + 1)"
+# Tables of at most so many rows (some 100 bytes each) are sent to all executors.
+BROADCAST_ROWS = 1_000_000
 # An attribute name with its quoted value, matched left to right.
 ATTRIBUTE = r"""\s([^\s=/<>"']+)\s*=\s*(?:"[^"]*"|'[^']*')"""
 
@@ -71,150 +80,144 @@ def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")
     )
     numbered = prefix_before(splits, "_split", "_lines", "sum", "_before", partition=["file"], block=1 << 40)
-    return raw.join(numbered, ["file", "_split"]).select(
+    # One row for each split of a file, so the lines needn't move.
+    return raw.join(F.broadcast(numbered), ["file", "_split"]).select(
         "file",
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "text",
     )
 
 
-def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
-    """Row records of dump lines (file, line_no, text).
+def _line_states(lines: DataFrame, order: str | None) -> DataFrame:
+    """What the lines before it tell about each line, without its text.
 
-    Returns (file, seq, line_no, record, bytes) plus ``dump_pos`` when
-    ``order`` names a column ordering all lines of the dump (e.g. a global
-    line id): the record's 0-based position in the whole dump.
+    ``entry``: it starts inside a record, which began on ``start_line``;
+    ``misread``: so much so that its first ``<row`` starts no record; ``opens``: its last
+    record goes on after it; ``n`` records start on it, ``before`` of them on earlier lines
+    of its file (``dump_before``: of the dump). ``row`` is its place in its task.
     """
     t = F.col("text")
-    has_start = F.instr(t, START) > 0
-    has_end = F.instr(t, END) > 0
+    has_start, has_end = F.instr(t, START) > 0, F.instr(t, END) > 0
     exit_open = has_start & (F.instr(F.substring_index(t, START, -1), END) == 0)
-    carried = ["file", "line_no", "text"] + ([order] if order else [])
+    early = F.instr(F.substring_index(t, END, 1), START) > 0
     marked = lines.select(
-        *carried,
-        has_start.alias("_hs"),
+        "file", "line_no", *([order] if order else []),
+        F.monotonically_increasing_id().alias("row"),
         has_end.alias("_he"),
         F.when(has_start | has_end, exit_open).alias("_exit"),
+        early.alias("_early"),
+        F.regexp_count(t, F.lit(RECORD_IN_LINE)).cast("long").alias("_n"),
+        F.when(early & has_end, F.regexp_count(F.expr(AFTER_FIRST_END), F.lit(RECORD_IN_LINE))).cast("long").alias("_n_after"),
         F.expr(f"line_no div {scan.DEFAULT_BLOCK}").alias("_blk"),
     )
-    # Both line scans share the block column and (never null) keys, so the
-    # lines are shuffled by (file, block) once and stay partitioned that way.
-    with_entry = prefix_scans(marked, "line_no", [("_exit", "last", "_entry")], partition=["file"], null_safe=False)
-    e = with_entry.withColumn("_entry", F.coalesce(F.col("_entry"), F.lit(False)))
-
-    entry, he = F.col("_entry"), F.col("_he")
-    head = F.when(entry & he, F.regexp_extract(t, UP_TO_FIRST_END, 1))
-    rest = (
-        F.when(~entry, t)
-        .when(he, F.expr("substr(text, length(regexp_extract(text, '(?s)^(.*?/>)', 1)) + 1)"))
-        .otherwise(F.lit(""))
+    # Both scans share the block column and (never null) keys, so the rows are
+    # shuffled by (file, block) once and stay partitioned that way.
+    entered = prefix_scans(marked, "line_no", [("_exit", "last", "entry")], partition=["file"], null_safe=False)
+    entered = entered.withColumn("entry", F.coalesce("entry", F.lit(False)))
+    entered = entered.withColumn("misread", F.col("entry") & F.col("_early")).withColumn(
+        "opens", F.coalesce("_exit", F.lit(False)) & (F.col("_he") | ~F.col("entry"))
     )
-    pieces = e.select(
-        *carried,
-        "_entry",
-        head.alias("_head"),
-        F.when(entry & ~he, t).alias("_middle"),
-        F.regexp_extract_all(rest, F.lit(RECORD_IN_LINE), 0).alias("_items"),
-    ).withColumn(
-        "_opens",
-        (F.size("_items") > 0) & ~F.coalesce(F.try_element_at("_items", F.lit(-1)).endswith(END), F.lit(True)),
+    entered = entered.withColumn("n", F.when(F.col("misread"), F.coalesce("_n_after", F.lit(0))).otherwise(F.col("_n")))
+    states = prefix_scans(
+        entered.withColumn("_open_line", F.when(F.col("opens"), F.col("line_no"))), "line_no",
+        [("_open_line", "last", "start_line"), ("n", "sum", "before")], partition=["file"], null_safe=False,
+    )
+    if order:
+        states = prefix_before(states, order, "n", "sum", "dump_before")
+    else:
+        states = states.withColumn("dump_before", F.lit(None).cast("long"))
+    return states.select(
+        "file", F.col("line_no").cast("long").alias("line_no"), "row", "entry", "misread", "opens", "start_line", "n",
+        F.coalesce("before", F.lit(0)).alias("before"), F.coalesce("dump_before", F.lit(0)).alias("dump_before"),
     )
 
-    # One pass gives lines that continue an open record the line it started
-    # on, and every line the number of records that start before it in its
-    # file (sequence numbers are that plus the index within the line).
-    counted = prefix_scans(
-        pieces.withColumn("_open_line", F.when(F.col("_opens"), F.col("line_no"))).withColumn(
-            "_n", F.size("_items").cast("long")
-        ),
-        "line_no",
-        [("_open_line", "last", "_start_line"), ("_n", "sum", "_before")],
-        partition=["file"],
-        null_safe=False,
+
+def _runs(states: DataFrame) -> DataFrame:
+    """Runs of consecutive lines that one task reads one after the other: the numbers of
+    records before each, in its file, in the dump and in its task."""
+    runs = states.groupBy("file", (F.col("row") - F.col("line_no")).alias("run")).agg(
+        F.min("row").alias("first"),
+        (F.max("row") - F.min("row") + 1 == F.count(F.lit(1))).alias("whole"),
+        F.min("before").alias("before"), F.min("dump_before").alias("dump_before"), F.sum("n").alias("n"),
     )
-    if order:
-        counted = prefix_before(counted, order, "_n", "sum", "_dump_before")
-
-    # Every line emits all its pieces through one generator, and one grouped
-    # aggregate assembles the records: a whole record is a group of one,
-    # keyed by its line and index; a record spanning lines is keyed by the
-    # line it starts on (index -1) and collects its opening piece, the lines
-    # it runs through and its closing piece. One pass over the pieces, so
-    # the scans above are computed once.
-    dump_before = F.col("_dump_before") if order else F.lit(None).cast("long")
-    from_items = F.transform(
-        "_items",
-        lambda x, i: F.struct(
-            F.col("file").alias("g_file"),
-            F.col("line_no").cast("long").alias("g_line"),
-            F.when(x.endswith(END), i).otherwise(F.lit(-1)).alias("g_idx"),
-            F.lit(0).cast("long").alias("part"),
-            x.alias("piece"),
-            x.endswith(END).alias("closes"),
-            F.lit(True).alias("opener"),
-            i.alias("idx"),
-            F.col("_before").alias("before"),
-            dump_before.alias("dump_before"),
-        ),
+    # The upper bits of a row's place name its task.
+    task = F.shiftright("first", 33)
+    earlier = Window.partitionBy(task).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_task = F.shiftleft(task, 33) + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    return runs.select("file", "run", "whole", "before", "dump_before", in_task.alias("in_task"))
+
+
+def _items(misread: str) -> Column:
+    """The records that start on a line, the last one perhaps unfinished."""
+    own = F.when(F.col(misread) & (F.instr("text", END) == 0), F.lit("")).when(F.col(misread), F.expr(AFTER_FIRST_END))
+    return F.regexp_extract_all(own.otherwise(F.col("text")), F.lit(RECORD_IN_LINE), 0)
+
+
+def _spanning_records(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """Records that cross lines, from ``lines`` with their flag ``misread``."""
+    t = F.col("text")
+    # By their own text, most lines can't share a record with another: they don't move.
+    may_share = (
+        F.col("misread") | (F.instr(F.substring_index(t, END, 1), START) == 0) | (F.instr(F.substring_index(t, START, -1), END) == 0)
     )
+    shared = lines.where(may_share).join(states.where("entry or opens").drop("misread"), ["file", "line_no"])
+    has_end = F.instr(t, END) > 0
+    none = F.lit(None).cast("long")
     tail = F.struct(
-        F.col("file").alias("g_file"),
-        F.col("_start_line").alias("g_line"),
-        F.lit(-1).alias("g_idx"),
-        F.col("line_no").cast("long").alias("part"),
-        F.coalesce(F.col("_head"), F.col("_middle")).alias("piece"),
-        F.col("_head").isNotNull().alias("closes"),
-        F.lit(False).alias("opener"),
-        F.lit(0).alias("idx"),
-        F.lit(None).cast("long").alias("before"),
-        F.lit(None).cast("long").alias("dump_before"),
+        F.col("start_line").cast("long").alias("start"), F.when(has_end, F.regexp_extract(t, UP_TO_FIRST_END, 1)).otherwise(t).alias("piece"),
+        has_end.alias("closes"), none.alias("seq"), none.alias("dump_pos"),
     )
-    continues = F.col("_entry") & F.col("_start_line").isNotNull()
-    pieces_all = counted.select(
-        F.explode(
-            F.concat(from_items, F.when(continues, F.array(tail)).otherwise(F.array().cast(T.ArrayType(tail_type()))))
-        ).alias("p")
-    ).select("p.*")
-    opener = F.col("opener")
-    records = (
-        pieces_all.groupBy("g_file", "g_line", "g_idx")
-        .agg(
-            F.max("closes").alias("_closed"),
-            F.max(opener).alias("_has_opener"),
-            F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("_parts"),
-            F.max(F.when(opener, F.col("idx"))).alias("_i"),
-            F.max(F.when(opener, F.col("before"))).alias("_before"),
-            F.max(F.when(opener, F.col("dump_before"))).alias("_dump_before"),
-        )
-        .where(F.col("_closed") & F.col("_has_opener"))
+    opener = F.struct(
+        F.col("line_no").alias("start"), F.try_element_at(_items("misread"), F.lit(-1)).alias("piece"),
+        F.lit(False).alias("closes"), (F.col("before") + F.col("n")).alias("seq"), (F.col("dump_before") + F.col("n") - 1).alias("dump_pos"),
     )
-    out = records.select(
-        F.col("g_file").alias("file"),
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_i") + 1).cast("bigint").alias("seq"),
-        F.col("g_line").cast("bigint").alias("line_no"),
-        F.concat_ws("\n", F.transform("_parts", lambda p: p["piece"])).alias("record"),
-        *([(F.coalesce(F.col("_dump_before"), F.lit(0)) + F.col("_i")).cast("bigint").alias("dump_pos")] if order else []),
+    pieces = shared.select(
+        "file", "line_no", F.explode(F.array_compact(F.array(F.when(F.col("entry"), tail), F.when(F.col("opens"), opener)))).alias("p")
+    ).select("file", "line_no", "p.*")
+    records = pieces.groupBy("file", "start").agg(
+        F.max("closes").alias("closed"), F.max("seq").alias("seq"), F.max("dump_pos").alias("dump_pos"),
+        F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
     )
-    return out.select(
-        "file", "seq", "line_no", "record", F.octet_length("record").cast("bigint").alias("bytes"),
-        *(["dump_pos"] if order else []),
+    return records.where("closed").select(
+        "file", "seq", F.col("start").alias("line_no"), F.concat_ws("\n", F.transform("parts", lambda p: p["piece"])).alias("record"), "dump_pos"
     )
 
 
-def tail_type() -> T.StructType:
-    """Type of one record piece emitted by a dump line."""
-    return T.StructType([
-        T.StructField("g_file", T.StringType()),
-        T.StructField("g_line", T.LongType()),
-        T.StructField("g_idx", T.IntegerType()),
-        T.StructField("part", T.LongType()),
-        T.StructField("piece", T.StringType()),
-        T.StructField("closes", T.BooleanType()),
-        T.StructField("opener", T.BooleanType()),
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("before", T.LongType()),
-        T.StructField("dump_before", T.LongType()),
-    ])
+def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
+    """Row records of dump lines (file, line_no, text).
+
+    Returns (file, seq, line_no, record, bytes) plus ``dump_pos`` when
+    ``order`` names a column ordering all lines of the dump (e.g. a global
+    line id): the record's 0-based position in the whole dump.
+
+    ``lines`` should come straight from files or a stored table, in any order. Where they
+    follow no order at all (more than ``BROADCAST_ROWS`` runs), or that many records were
+    never closed, their text is shuffled once. A first pass over the lines runs at once.
+    """
+    stage = Stage(lines.sparkSession, "cut_records")
+    states = stage(_line_states(lines, order), "states")
+    runs = stage(_runs(states), "runs")
+    misread = states.where("misread").select("file", "line_no", "misread")
+    torn, count = runs.agg(F.count_if(~F.col("whole")), F.count(F.lit(1))).first()
+    text = lines.select("file", F.col("line_no").cast("long").alias("line_no"), "text")
+    if torn or max(count, misread.count()) > BROADCAST_ROWS:
+        flagged = text.join(states.select("file", "line_no", "misread", "before", "dump_before"), ["file", "line_no"])
+        found = flagged.select("file", "line_no", "before", "dump_before", F.posexplode(_items("misread")).alias("i", "record"))
+    else:
+        placed = text.withColumn("run", F.monotonically_increasing_id() - F.col("line_no"))
+        flagged = placed.join(F.broadcast(misread), ["file", "line_no"], "left").withColumn("misread", F.coalesce("misread", F.lit(False)))
+        found = flagged.select("file", "line_no", "run", F.explode(_items("misread")).alias("record"))
+        found = found.withColumn("place", F.monotonically_increasing_id()).join(F.broadcast(runs), ["file", "run"], "left")
+        unstable = F.raise_error(F.lit("dump lines came in another order when read again; store them as a table first"))
+        found = found.withColumn("i", F.coalesce(F.col("place") - F.col("in_task"), unstable.cast("long")))
+    found = found.where(F.endswith("record", F.lit(END))).select(
+        "file", (F.col("before") + F.col("i") + 1).alias("seq"), "line_no", "record", (F.col("dump_before") + F.col("i")).alias("dump_pos")
+    )
+    if not states.where("opens").isEmpty():
+        found = found.unionByName(_spanning_records(flagged.select("file", "line_no", "text", "misread"), states))
+    return found.select(
+        "file", "seq", "line_no", "record", F.octet_length("record").cast("bigint").alias("bytes"), *(["dump_pos"] if order else []),
+    )
 
 
 def parse_records(records: DataFrame, names: list[str] = TEXT_COLUMNS) -> DataFrame:
