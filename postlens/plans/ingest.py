@@ -20,6 +20,7 @@ from postlens.schema import ARCHIVE_TEXT_COLUMNS, TEXT_COLUMNS, typed_archive_po
 from postlens.sources.dump import (
     cut_records, has_xml_forbidden_chars, parse_records, read_dump_files, row_element,
 )
+from postlens.sources.tables import Stage
 
 XML_DECLARATION = '<?xml version="1.0" encoding="utf-8"?>'
 SUBSET_BUDGET = 10_000_000
@@ -109,11 +110,15 @@ def subset_plan(lines: DataFrame, order: str, budget: int = SUBSET_BUDGET) -> Da
         "file", "seq", "record", "dump_pos",
         (F.octet_length(F.trim(F.col("record"), F.lit(" \t\r\n"))) + 1).cast("bigint").alias("bytes"),
     )
-    scanned = prefix_before(good, "dump_pos", "bytes", "sum", "before")
-    return scanned.select(
-        "file", "seq", "bytes", F.coalesce(F.col("before"), F.lit(0)).cast("bigint").alias("before"),
-        "record", "dump_pos",
+    # Positions and sizes decide; then only the text of what is kept is read again.
+    sizes = Stage(lines.sparkSession, "subset_plan")(good.select("dump_pos", "bytes"), "sizes")
+    before = prefix_before(sizes, "dump_pos", "bytes", "sum", "before").select(
+        "dump_pos", F.coalesce(F.col("before"), F.lit(0)).cast("bigint").alias("before")
     ).where(F.col("before") <= budget)
+    last = before.agg(F.max("dump_pos")).first()[0]
+    return good.where(F.col("dump_pos") <= F.lit(last).cast("bigint")).join(before, "dump_pos").select(
+        "file", "seq", "bytes", "before", "record", "dump_pos"
+    )
 
 
 def write_subset_xml(kept: DataFrame, path: str) -> None:

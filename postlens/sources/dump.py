@@ -88,7 +88,7 @@ def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def _line_states(lines: DataFrame, order: str | None) -> DataFrame:
+def _line_states(lines: DataFrame, order: str | None, stage: Stage) -> DataFrame:
     """What the lines before it tell about each line, without its text.
 
     ``entry``: it starts inside a record, which began on ``start_line``;
@@ -110,6 +110,7 @@ def _line_states(lines: DataFrame, order: str | None) -> DataFrame:
         F.when(early & has_end, F.regexp_count(F.expr(AFTER_FIRST_END), F.lit(RECORD_IN_LINE))).cast("long").alias("_n_after"),
         F.expr(f"line_no div {scan.DEFAULT_BLOCK}").alias("_blk"),
     )
+    marked = stage(marked, "marks")  # the scans read it several times, the text only once
     # Both scans share the block column and (never null) keys, so the rows are
     # shuffled by (file, block) once and stay partitioned that way.
     entered = prefix_scans(marked, "line_no", [("_exit", "last", "entry")], partition=["file"], null_safe=False)
@@ -195,12 +196,13 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
     never closed, their text is shuffled once. A first pass over the lines runs at once.
     """
     stage = Stage(lines.sparkSession, "cut_records")
-    states = stage(_line_states(lines, order), "states")
+    states = stage(_line_states(lines, order, stage), "states")
     runs = stage(_runs(states), "runs")
     misread = states.where("misread").select("file", "line_no", "misread")
     torn, count = runs.agg(F.count_if(~F.col("whole")), F.count(F.lit(1))).first()
+    inside, open_lines = states.agg(F.count_if("misread"), F.count_if("opens")).first()
     text = lines.select("file", F.col("line_no").cast("long").alias("line_no"), "text")
-    if torn or max(count, misread.count()) > BROADCAST_ROWS:
+    if torn or max(count, inside) > BROADCAST_ROWS:
         flagged = text.join(states.select("file", "line_no", "misread", "before", "dump_before"), ["file", "line_no"])
         found = flagged.select("file", "line_no", "before", "dump_before", F.posexplode(_items("misread")).alias("i", "record"))
     else:
@@ -213,7 +215,7 @@ def cut_records(lines: DataFrame, order: str | None = None) -> DataFrame:
     found = found.where(F.endswith("record", F.lit(END))).select(
         "file", (F.col("before") + F.col("i") + 1).alias("seq"), "line_no", "record", (F.col("dump_before") + F.col("i")).alias("dump_pos")
     )
-    if not states.where("opens").isEmpty():
+    if open_lines:
         found = found.unionByName(_spanning_records(flagged.select("file", "line_no", "text", "misread"), states))
     return found.select(
         "file", "seq", "line_no", "record", F.octet_length("record").cast("bigint").alias("bytes"), *(["dump_pos"] if order else []),

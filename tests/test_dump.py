@@ -133,3 +133,20 @@ def test_read_dump_files_numbers_lines(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r[0], r[1]) for r in got) == [(i, f"line {i}") for i in range(1, 5001)]
+
+
+def test_unordered_lines_and_many_runs(spark, monkeypatch):
+    rows = [("f.xml", i + 1, t) for i, t in enumerate(ODD_LINES)] + [("g.xml", i + 1, f'<row Id="{i}"/>') for i in range(40)]
+    lines = spark.createDataFrame(rows[::-2] + rows[1::2], "file string, line_no long, text string")
+    want = sorted(w[:6] for w in brute_records(rows))
+    assert sorted(tuple(r) for r in dump.scan_xml_records(lines).collect()) == want
+    monkeypatch.setattr(dump, "BROADCAST_ROWS", 3)
+    assert sorted(tuple(r) for r in dump.scan_xml_records(lines).collect()) == want
+
+
+def test_a_record_never_closed_runs_on_into_the_next(spark):
+    # Made-up lines: the row after an unclosed one belongs to it, up to the first end.
+    texts = ['<row Id="1"', '<row Id="2"/> <row Id="3"/><row', "<row", '  Id="4"/>', "<row/>", '<row Id="5"', "</posts>"]
+    rows = [("f.xml", i + 1, t) for i, t in enumerate(texts)]
+    got = dump.scan_xml_records(spark.createDataFrame(rows, "file string, line_no long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(w[:6] for w in brute_records(rows))

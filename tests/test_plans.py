@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from postlens import jobs
+from postlens.sources import dump
 
 PURE_JVM = [
     "question_count", "most_viewed", "response_times", "response_histogram", "weekly_activity",
@@ -41,3 +44,21 @@ def test_top_k_without_full_sort(spark, sf0001, name):
 def test_one_xml_parse_per_record(spark, sf0001):
     plan = plan_of(jobs.parse_xml_attributes(spark, sf0001))
     assert plan.count("from_xml(") + plan.count("xmltostructs(") == 1
+
+
+def test_record_cutting_leaves_the_text_in_place(spark, tmp_path):
+    whole = spark.range(1, 3001, numPartitions=6).select(
+        F.lit("a.xml").alias("file"), F.col("id").alias("line_no"), F.format_string('  <row Id="%d" />', "id").alias("text")
+    )
+    whole.write.parquet(f"{tmp_path}/whole")
+    assert "Exchange hash" not in plan_of(dump.scan_xml_records(spark.read.parquet(f"{tmp_path}/whole")))
+
+    # A record that crosses two lines: only lines that may share a record reach a shuffle.
+    torn = whole.withColumn("text", F.when(F.col("line_no") == 7, "<row Id=").when(F.col("line_no") == 8, '"7" />').otherwise(F.col("text")))
+    torn.write.parquet(f"{tmp_path}/torn")
+    lines = spark.read.parquet(f"{tmp_path}/torn")
+    in_place, shared = plan_of(dump.scan_xml_records(lines)).split("Exchange hash", 1)
+    assert "Generate explode(regexp_extract_all" in in_place
+    assert "substring_index(text" in shared
+    got = dump.scan_xml_records(lines)
+    assert got.count() == got.select("seq").distinct().count() == got.agg(F.max("seq")).first()[0] == 2999
