@@ -5,7 +5,10 @@ meet; this prefix filter finds candidate pairs. Here the order puts rare
 shingles first, and the prefix adapts to the document: one that is ``m - 1``
 elements longer must share ``m`` elements. Each document takes the ``m`` with
 the lowest estimated cost, from how often its prefix shingles occur. Candidates
-are then verified on their whole sets, so the links are exact.
+are then verified on their whole sets, so the links are exact. Before whole sets are
+sent to a pair, sketches of 128 bytes rule out most pairs that are not similar: each bit
+tells whether an odd number of the set's shingles falls into its bin, so two
+sets differ in at least as many shingles as their sketches differ in bits.
 
 Large groups stay linear. Documents with equal sets form one class. Classes that
 share shingles are first compared with the most central ones; what that
@@ -37,6 +40,7 @@ from postlens.operators.graph import connected_components
 MOST_SHARED = 4  # the longest prefixes ask for so many shared shingles
 LISTED_PAIRS = 100_000  # so many pairs are listed at once, besides eight for each prefix entry
 CENTRAL = 8  # of a large group, how many members all others are compared with at a time
+SKETCH_BITS = 1024  # of sets whose differences may exceed about half of this, few pairs are ruled out early
 VERIFY_COST = 2  # comparing two whole sets costs as much as reading so many prefix entries
 
 
@@ -44,6 +48,12 @@ def _signature(x: np.ndarray) -> tuple[int, int]:
     return int(x.sum(dtype=np.uint64).astype(np.int64)), int(mix(x).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _sketch(x: np.ndarray) -> np.ndarray:
+    """Of each bin: does an odd number of shingles fall into it? Packed into longs."""
+    odd = np.bincount((x % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _bands(x: np.ndarray, percent: int) -> list[dict]:
     """Of each band: how many of the lowest shingles are in its counted part, and how many to keep."""
     n = len(x)
@@ -84,24 +94,27 @@ def _sets(documents: DataFrame, k: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, k: int) -> DataFrame:
-    """(class, x): all shingles of each class, from rows of class, s1, s2 and text."""
+    """(class, n, x, odd): all shingles of each class, their number and sketch, from rows of class, s1, s2 and text."""
+    schema = "class long, n long, x array<long>, odd array<long>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, sets = [], []
+            keep, n, sets, odd = [], [], [], []
             signed = zip(batch.column("s1").to_pylist(), batch.column("s2").to_pylist())
             for i, (x, s) in enumerate(zip(shingle_sets(batch.column("text"), k), signed)):
                 if _signature(x) == s:  # else another text of a repeated id
-                    keep.append(i), sets.append(x.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("class").take(pa.array(keep, pa.int64())), pa.array(sets, pa.list_(pa.int64()))], names=["class", "x"])
+                    keep.append(i), n.append(len(x)), sets.append(x.view(np.int64)), odd.append(_sketch(x))
+            longs = pa.list_(pa.int64())
+            cols = [batch.column("class").take(pa.array(keep, pa.int64())), pa.array(n, pa.int64()), pa.array(sets, longs), pa.array(odd, longs)]
+            yield pa.RecordBatch.from_arrays(cols, names=["class", "n", "x", "odd"])
 
-    return texts.select("class", "s1", "s2", "text").mapInArrow(read, "class long, x array<long>")
+    return texts.select("class", "s1", "s2", "text").mapInArrow(read, schema)
 
 
-def _prefixes(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(class, n, key, at, least): the shingles of each class's prefix that other classes
-    have too, their places in it, and how many of them a similar class must share."""
-    counts = postings.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+def _prefixes(postings: DataFrame, counts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(class, n, key, at, least): the shingles of each class's prefix that are in ``counts``
+    (key, df), their places in it, and how many of them a similar class must share.
+    Shingles that can't link two classes are not in ``counts``."""
     bands = classes.select("class", "n", F.explode("bands").alias("b")).select("class", "n", "b.band", "b.counted")
     is_counted = F.col("place") < F.col("counted")
     lists = (
@@ -113,7 +126,7 @@ def _prefixes(postings: DataFrame, classes: DataFrame, percent: int) -> DataFram
         )
     )
     need = F.ceil(F.col("n") * percent / 100).cast("int")
-    # Shingles that nobody else has come first of all; only their number matters.
+    # Shingles that can't link come first of all; only their number matters.
     placed = F.concat(
         F.transform("u", lambda x, i: F.struct((F.col("counted") - F.size("u") + i).cast("int").alias("at"), x["df"].alias("df"), x["key"].alias("key"))),
         F.transform("v", lambda x: F.struct(x["place"].alias("at"), x["df"].alias("df"), x["key"].alias("key"))),
@@ -156,18 +169,28 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     postings = each.select("class", "b.band", F.posexplode(F.slice("low", F.lit(1), F.col("b.kept"))).alias("place", "key")).select(
         "class", "band", "place", F.col("key").bitwiseXOR(F.xxhash64("band")).alias("key")
     )
-    prefixes = saved(_prefixes(saved(repeated(postings, ["key"], ["class"]), "shared"), classes, percent), "prefixes")
+    shared = saved(repeated(postings, ["key"], ["class"]), "shared")
+    counts = shared.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    prefixes = saved(_prefixes(shared, counts, classes, percent), "prefixes")
+    # The lists of low shingles have served; what follows needs only the names.
+    sets = saved(sets.select("doc_id", "n", "s1", "s2"), "sizes")
+    classes = saved(classes.select("class", "s1", "s2", "rep"), "names")
+    for name in ("sets", "classes", "shared"):
+        saved.drop(name)
     wanted = prefixes.select("class").distinct()
-    texts = classes.join(wanted, "class", "left_semi").select("class", "s1", "s2", F.col("rep").alias("doc_id"))
+    # Written first, so that Spark knows its size and sends texts around only if there are too many ids to broadcast.
+    texts = saved(classes.join(wanted, "class", "left_semi").select("class", "s1", "s2", F.col("rep").alias("doc_id")), "wanted")
     texts = documents.select("doc_id", "text").join(texts, documents["doc_id"].eqNullSafe(texts["doc_id"]))
     whole = saved(_whole_sets(texts, k).dropDuplicates(["class"]), "whole")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(whole.select(F.col("class").alias("a"), F.col("x").alias("xa")), "a").join(
-            whole.select(F.col("class").alias("b"), F.col("x").alias("xb")), "b"
-        )
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        side = lambda c, *cols: whole.select(F.col("class").alias(c), *[F.col(x).alias(x + c) for x in cols])
+        pairs = pairs.join(side("a", "n", "odd"), "a").join(side("b", "n", "odd"), "b")
+        apart = F.aggregate(F.zip_with("odda", "oddb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        likely = saved(pairs.where(apart * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).select("a", "b"), f"likely-{name}")
+        both = likely.join(side("a", "x"), "a").join(side("b", "x"), "b")
         shared = F.size(F.array_intersect("xa", "xb"))
-        return both.where(100 * shared >= percent * (F.size("xa") + F.size("xb") - shared)).select("a", "b")
+        return saved(both.where(100 * shared >= percent * (F.size("xa") + F.size("xb") - shared)).select("a", "b"), name)
 
     group = saved(wanted.withColumn("comp", F.col("class")), "groups-0")
     links = []
@@ -201,17 +224,21 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
         hubs = few.withColumn("_i", F.row_number().over(Window.partitionBy("key").orderBy(*central))).where(f"_i <= {CENTRAL}")
         hubs = hubs.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"))
         tries = few.join(hubs, "key").where("comp <> cb").select(F.col("class").alias("a"), "b").distinct()
-        found = saved(similar(tries), f"links-{step}")
+        found = similar(tries, f"links-{step}")
         links.append(found)
         group = saved(_gathered(group, found, step), f"groups-{step}")
         keys, many = contested(f"keys-{step}")
         if many and found.count() < 0.05 * prefixes.select("class").distinct().count():
             # What is left isn't one large group. Order all its shingles by count, not only those with low hashes.
+            # Those that one component has to itself can't link it with others, so they fill the prefixes first.
             rest = whole.join(prefixes.select("class").distinct(), "class", "left_semi")
-            n = F.size("x")
-            rest = rest.select("class", n.cast("long").alias("n"), "x", F.array(F.struct(F.lit(0).alias("band"), n.alias("counted"))).alias("bands"))
+            rest = rest.select("class", "n", "x", F.array(F.struct(F.lit(0).alias("band"), F.col("n").cast("int").alias("counted"))).alias("bands"))
+            counts = rest.join(group, "class").select("comp", F.explode("x").alias("key")).groupBy("key").agg(
+                F.count(F.lit(1)).alias("df"), F.min("comp").alias("one"), F.max("comp").alias("other")
+            )
+            counts = saved(counts.where("one <> other").select("key", "df"), "counts-of-all")
             entries = rest.select("class", F.lit(0).alias("band"), F.posexplode("x").alias("place", "key"))
-            prefixes = saved(_prefixes(entries, rest, percent), "prefixes-of-all")
+            prefixes = saved(_prefixes(entries, counts, rest, percent), "prefixes-of-all")
             keys, _ = contested("keys-of-all")
             break
 
@@ -224,7 +251,7 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     fits = (behind + F.least("la", "lb")) * (100 + percent) >= percent * (F.col("na") + F.col("nb"))
     pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(fits)
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("la", "lb").alias("least")).agg(F.count(F.lit(1)).alias("c"))
-    found = saved(similar(pairs.where("c >= least").select("a", "b").distinct()), "links")
+    found = similar(pairs.where("c >= least").select("a", "b").distinct(), "links")
     for more in links:
         found = found.unionByName(more)
     group = _merged(group, found)

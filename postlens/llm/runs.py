@@ -44,6 +44,11 @@ class Saved:
             self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, name: str) -> None:
+        """Delete a table written here, once no later step reads it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
 
 def in_order(df: DataFrame, keys: list[str], ties: list[str]) -> DataFrame:
     """``df`` range-partitioned and sorted by ``keys``, then ``ties``."""
