@@ -84,14 +84,16 @@ def title_near_duplicates(
     hashed = F.transform("shingles", lambda s: F.xxhash64(s))
     keyed = classes.select("set", hashed.alias("h")).select("set", F.explode(band_keys(F.col("h"), bands, rows)).alias("key"))
     a, b = (keyed.select(F.col("set").alias(side), "key") for side in ("a", "b"))
-    candidates = a.join(b, "key").where("a < b").select("a", "b").distinct()
+    # Keys and shingles take many times the room of the titles that Spark estimates them by, so
+    # it would send them to every executor through the driver. All these joins sort and merge.
+    candidates = a.join(b.hint("merge"), "key").where("a < b").select("a", "b").distinct()
     of = lambda side: classes.select(F.col("set").alias(side), F.col("shingles").alias(f"s{side}"))
-    similar = candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
+    similar = candidates.join(of("a").hint("merge"), "a").join(of("b").hint("merge"), "b").select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
     equal = classes.where("n > 1").select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("jaccard"))
     pairs = similar.where(F.col("jaccard") >= threshold).unionByName(equal)
     ids = lambda side: members.select(F.col("set").alias(side), F.col("id").alias(f"id_{side}"))
     return (
-        pairs.join(ids("a"), "a").join(ids("b"), "b")
+        pairs.join(ids("a").hint("merge"), "a").join(ids("b").hint("merge"), "b")
         .where("id_a < id_b or (a <> b and id_a <> id_b)")
         .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
         .agg(F.max("jaccard").alias("jaccard"))

@@ -62,3 +62,8 @@ def test_record_cutting_leaves_the_text_in_place(spark, tmp_path):
     assert "substring_index(text" in shared
     got = dump.scan_xml_records(lines)
     assert got.count() == got.select("seq").distinct().count() == got.agg(F.max("seq")).first()[0] == 2999
+
+
+def test_near_duplicate_titles_stay_off_the_driver(spark, sf0001):
+    plan = plan_of(jobs.title_near_duplicates(spark, sf0001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
