@@ -32,7 +32,8 @@ def stratified_sample(
     task, rows are first thinned with a per-stratum Bernoulli rate chosen so
     that at least ``per_stratum`` rows survive with overwhelming probability;
     the rare stratum that comes up short is redone from all its rows, so the
-    result is exact either way.
+    result is exact either way. Only these candidates are shuffled: the rates, one
+    row per stratum, are sent to where the table is read.
     """
     keyed = raw.select(*TEXT_COLUMNS, F.col(stratum).alias("_s"), _draw(seed).alias("_u"))
     sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_size"))
@@ -41,16 +42,16 @@ def stratified_sample(
     rated = sizes.select(
         F.col("_s").alias("_rs"), "_size", F.least(F.lit(1.0), F.lit(want) / F.col("_size")).alias("_rate")
     )
-    joined = keyed.join(rated, keyed["_s"].eqNullSafe(rated["_rs"]), "inner")
+    joined = keyed.join(F.broadcast(rated), keyed["_s"].eqNullSafe(rated["_rs"]), "inner")
     thinned = joined.where(F.col("_u") < F.col("_rate"))
     survivors = thinned.groupBy(F.col("_s").alias("_vs")).agg(F.count(F.lit(1)).alias("_got"))
     short = (
-        rated.join(survivors, rated["_rs"].eqNullSafe(survivors["_vs"]), "left")
+        rated.join(F.broadcast(survivors), rated["_rs"].eqNullSafe(survivors["_vs"]), "left")
         .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(per_stratum)))
         .select(F.col("_rs").alias("_short"))
     )
-    redo = joined.join(short, joined["_s"].eqNullSafe(short["_short"]), "left_semi")
-    kept = thinned.join(short, thinned["_s"].eqNullSafe(short["_short"]), "left_anti")
+    redo = joined.join(F.broadcast(short), joined["_s"].eqNullSafe(short["_short"]), "left_semi")
+    kept = thinned.join(F.broadcast(short), thinned["_s"].eqNullSafe(short["_short"]), "left_anti")
     candidates = kept.unionByName(redo)
     rank = F.row_number().over(Window.partitionBy("_s").orderBy("_u"))
     return candidates.withColumn("_r", rank).where(F.col("_r") <= per_stratum).select(*TEXT_COLUMNS)

@@ -67,3 +67,13 @@ def test_record_cutting_leaves_the_text_in_place(spark, tmp_path):
 def test_near_duplicate_titles_stay_off_the_driver(spark, sf0001):
     plan = plan_of(jobs.title_near_duplicates(spark, sf0001))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_stratified_sample_shuffles_candidates_only(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send around
+    try:
+        plan = plan_of(jobs.stratified_sample(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
