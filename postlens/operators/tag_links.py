@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from postlens.operators.tags import tag_cooccurrence
 from postlens.schema import TYPED_POSTS_DUCKDB
 from postlens.sources.tables import Stage
 
+LINKS, TAGS = 1 << 18, 1 << 12  # a task looks for triangles among about so many links, of so many tags on each side
 
 def tag_rules(posts: DataFrame, stage: Stage, one_in: int = 2000, confidence: float = 0.1) -> DataFrame:
     """(if_tags, then_tag, questions, confidence, lift): questions with all of ``if_tags``
@@ -30,28 +35,70 @@ def tag_rules(posts: DataFrame, stage: Stage, one_in: int = 2000, confidence: fl
     )
 
 
+def _triangle_corners(links: pa.Table) -> pa.Table:
+    """(id, triangles): how many triangles of a first, a middle and a last tag each tag is in.
+
+    ``links`` (``side``, ``low``, ``high``) lead from first to middle tags (side 0), from
+    middle to last ones (1) and from first to last ones (2). A tag's links are a row of
+    bits, so the tags that two tags share are counted 64 at a time.
+    """
+    side, low, high = (links.column(c).to_numpy() for c in ("side", "low", "high"))
+    ends = [(low[side == s], high[side == s]) for s in range(3)]
+    parts = [np.unique(np.concatenate(x)) for x in ((ends[0][0], ends[2][0]), (ends[0][1], ends[1][0]), (ends[1][1], ends[2][1]))]
+    at = [tuple(np.searchsorted(parts[p], e) for p, e in zip(of, ends[s])) for s, of in enumerate(((0, 1), (1, 2), (0, 2)))]
+
+    def rows(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> np.ndarray:
+        bits = np.zeros((n_a, -(-n_b // 64) * 64), bool)
+        bits[a, b] = True
+        return np.packbits(bits, axis=1).view(np.uint64)
+
+    def shared(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        step = max(1, (1 << 20) // max(1, a.shape[1]))
+        counts = [np.bitwise_count(a[i[k : k + step]] & b[j[k : k + step]]).sum(1, dtype=np.int64) for k in range(0, len(i), step)]
+        return np.concatenate(counts) if counts else np.zeros(0, np.int64)
+
+    first, middle, last = map(len, parts)
+    (i, j), (m, n), (u, v) = at
+    over_middle = shared(rows(i, j, first, middle), rows(n, m, last, middle), u, v)
+    over_last = shared(rows(u, v, first, last), rows(m, n, middle, last), i, j)
+    total = [np.zeros(len(p), np.int64) for p in parts]
+    for t, place, counts in ((0, u, over_middle), (2, v, over_middle), (1, j, over_last)):
+        np.add.at(total[t], place, counts)
+    return pa.table({"id": np.concatenate(parts), "triangles": np.concatenate(total)})
+
+
 def tag_triangles(posts: DataFrame, stage: Stage) -> DataFrame:
     """(tag, neighbours, triangles, clustering): with how many tags a tag is used, how many
     pairs of these are used together too, and their share of all such pairs.
 
-    Every link points to its end with more neighbours, so that even a tag used with all
-    others has few links to combine, and each triangle is found once.
+    Tags are dealt into groups. For every three groups, one task gets the links between
+    them and counts the triangles with a corner in each, so a link is copied a few times
+    but the many pairs of links that may form a triangle never leave their task.
     """
     used = questions(posts).select(F.explode("tags").alias("tag")).distinct()
     links = stage(tag_cooccurrence(posts).select("tag_a", "tag_b"), "links")
     ends = links.select(F.explode(F.array("tag_a", "tag_b")).alias("tag"))
-    degree = stage(ends.groupBy("tag").agg(F.count(F.lit(1)).alias("neighbours")), "degrees")
-
-    of = lambda end: degree.select(F.col("tag").alias(end), F.struct("neighbours", F.col("tag").alias("tag")).alias(f"{end}_rank"))
-    ranked = links.join(of("tag_a"), "tag_a").join(of("tag_b"), "tag_b")
-    low, high = F.least("tag_a_rank", "tag_b_rank"), F.greatest("tag_a_rank", "tag_b_rank")
-    ranked = stage(ranked.select(low.alias("low"), high.alias("high")), "ranked")
-    one, two = ranked.select("low", F.col("high").alias("middle")), ranked.select("low", "high")
-    open_pairs = one.join(two, "low").where(F.col("middle") < F.col("high"))
-    closing = ranked.select(F.col("low").alias("middle"), "high")
-    corners = open_pairs.join(closing, ["middle", "high"]).select(F.explode(F.array("low.tag", "middle.tag", "high.tag")).alias("tag"))
-    triangles = corners.groupBy("tag").agg(F.count(F.lit(1)).alias("triangles"))
-    out = used.join(degree, "tag", "left").join(triangles, "tag", "left").select(
+    degree = ends.groupBy("tag").agg(F.count(F.lit(1)).alias("neighbours"))
+    degree = stage(degree.withColumn("id", F.monotonically_increasing_id()), "degrees")
+
+    n_links, n_tags = links.count(), degree.count()
+    groups = max(1, math.ceil(math.sqrt(6 * n_links / LINKS)), math.ceil(n_tags / TAGS))
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    of = lambda end: degree.select(F.col("tag").alias(end), F.struct(group.alias("g"), "id").alias(f"{end}_place"))
+    placed = links.join(of("tag_a"), "tag_a").join(of("tag_b"), "tag_b")
+    placed = placed.select(F.least("tag_a_place", "tag_b_place").alias("l"), F.greatest("tag_a_place", "tag_b_place").alias("h"))
+    # The third corner comes after, before or between the two of a link, by group, then id.
+    third = lambda side, start, end, *order: F.transform(
+        F.sequence(start, end), lambda k: F.struct(F.lit(side).alias("side"), *[(k if c is None else c).alias(x) for x, c in zip("abc", order)])
+    )
+    low, high = F.col("l.g"), F.col("h.g")
+    copies = F.concat(
+        third(0, high, F.lit(groups - 1), low, high, None), third(1, F.lit(0), low, None, low, high), third(2, low, high, low, None, high)
+    )
+    sides = placed.select(F.col("l.id").alias("low"), F.col("h.id").alias("high"), F.inline(copies))
+    corners = sides.groupBy("a", "b", "c").applyInArrow(_triangle_corners, "id long, triangles long")
+    triangles = corners.groupBy("id").agg(F.sum("triangles").alias("triangles")).join(degree, "id").select("tag", "triangles")
+    out = used.join(degree.drop("id"), "tag", "left").join(triangles, "tag", "left").select(
         "tag", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("neighbours", "triangles")]
     )
     pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2

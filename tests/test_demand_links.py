@@ -88,3 +88,11 @@ def test_forecast_is_no_worse_than_a_steady_mean(spark, data_root):
     assert got.keys() == known.keys() and min(got.values()) >= 0
     error = sum((got[k] - came) ** 2 for k, (came, _) in known.items())
     assert error <= sum((came - steady) ** 2 for came, steady in known.values())
+
+
+def test_triangles_over_several_groups_of_tags(spark, odd, monkeypatch):
+    monkeypatch.setattr(tag_links, "TAGS", 300)
+    monkeypatch.setattr(tag_links, "LINKS", 2000)
+    found = jobs.tag_triangles(spark, odd)
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(found, tag_links.TAG_TRIANGLES_SQL, odd)
