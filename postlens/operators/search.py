@@ -1,13 +1,16 @@
 """Full-text search of answers: an inverted index with BM25 weights.
 
-Scores are exact, yet most answers are never scored. Each word has an upper bound on
-what it can add to a score. A first look at every word's best answers gives a score
-that a question's fifth-best answer reaches at least; answers that share only words
-whose bounds together stay below it can't enter the list and are skipped.
+Every answer that shares a word with a question is scored, but no pair of the two is ever
+stored. Answers are dealt into blocks; a task holds the index of one block, runs through
+the questions and keeps only each one's best answers there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,7 @@ from postlens.operators.posts import is_answer, is_question
 from postlens.sources.tables import Stage
 
 WORD = r"[\p{L}\p{Nd}]+"
-BEST_OF_WORD = 50  # answers per word that the first look takes
-_ROUNDING = 1e-9  # bounds give way by this much, so that rounding never skips an answer
+ANSWERS, QUERIES = 1 << 14, 1 << 17  # a task scores so many answers for so many questions, or about
 
 
 def text_words(text: Column) -> Column:
@@ -43,50 +45,62 @@ def answer_index(answers: DataFrame) -> DataFrame:
     return rows.select("word", "answer_id", (rarity * 2.2 * F.col("f") / damped).alias("weight"))
 
 
-def _scores(pairs: DataFrame, terms: DataFrame, index: DataFrame) -> DataFrame:
-    """(query, answer_id, score): what ``terms`` (query, word) add for given pairs."""
-    return (
-        pairs.select("query", "answer_id").join(terms.select("query", "word"), "query").join(index, ["word", "answer_id"])
-        .groupBy("query", "answer_id").agg(F.sum("weight").alias("score"))
-    )
-
-
 def _best(scores: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), "answer_id")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _best_of_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` best answers of a block for each query, from the queries' words and the block's index."""
+
+    def best(terms: pa.Table, index: pa.Table) -> pa.Table:
+        word, answer, weight = (index.column(c).to_numpy() for c in ("held", "answer_id", "weight"))
+        answers, place = np.unique(answer, return_inverse=True)
+        order = np.argsort(word, kind="stable")
+        words, first = np.unique(word[order], return_index=True)
+        postings = {}
+        for w, rows in zip(words.tolist(), np.split(order, first[1:])):
+            postings[w] = place[rows], weight[rows]
+            if len(rows) * 8 > len(answers):  # a frequent word is added faster to all answers
+                full = np.zeros(len(answers))
+                full[place[rows]] = weight[rows]
+                postings[w] = slice(None), full
+
+        query, asked = (terms.column(c).to_numpy() for c in ("query", "asked"))
+        order = np.lexsort((asked, query))
+        queries, first = np.unique(query[order], return_index=True)
+        found = []
+        for q, own in zip(queries.tolist(), np.split(asked[order], first[1:])):
+            scores = np.zeros(len(answers))
+            for at, add in (postings[w] for w in own.tolist() if w in postings):
+                scores[at] += add
+            # The k-th highest of the maxima of short stretches: at least k answers reach it.
+            highest = scores[: len(scores) // 64 * 64].reshape(-1, 64).max(1)
+            least = np.partition(highest, -k)[-k] if len(highest) >= k else 0.0
+            hits = np.flatnonzero(scores >= least if least > 0 else scores > 0)
+            hits = hits[np.lexsort((answers[hits], -scores[hits]))[:k]]
+            found.append((np.full(len(hits), q), answers[hits], scores[hits]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
+        return pa.table(dict(zip(("query", "answer_id", "score"), columns)))
+
+    return best
+
+
 def best_answers(queries: DataFrame, index: DataFrame, k: int, stage: Stage) -> DataFrame:
     """(query, rank, answer_id, score): the ``k`` answers that score highest for each of
     ``queries`` (``query``, ``words``, each word once)."""
-    strongest = index.groupBy("word").agg(F.max("weight").alias("bound"))
-    terms = stage(queries.select("query", F.explode("words").alias("word")).join(strongest, "word"), "terms")
-
-    by_weight = Window.partitionBy("word").orderBy(F.desc("weight"), "answer_id")
-    asked = terms.select("word").distinct()
-    champions = index.join(asked, "word", "left_semi").withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= BEST_OF_WORD)
-    seen = terms.join(champions.select("word", "answer_id"), "word").select("query", "answer_id").distinct()
-    reached = _best(_scores(seen, terms, index), k).where(F.col("rank") == k).select("query", (F.col("score") - _ROUNDING).alias("reached"))
-
-    # Words from the least bound up, as long as they can't reach that score together, only
-    # add to answers that other words find.
-    least_first = Window.partitionBy("query").orderBy("bound", "word").rowsBetween(Window.unboundedPreceding, 0)
-    all_words = Window.partitionBy("query")
-    terms = terms.join(reached, "query", "left").withColumn("reached", F.coalesce("reached", F.lit(0.0)))
-    terms = terms.withColumn("minor", F.sum("bound").over(least_first) < F.col("reached")).withColumns({
-        "all": F.sum("bound").over(all_words),
-        "minors": F.coalesce(F.sum(F.when(F.col("minor"), F.col("bound"))).over(all_words), F.lit(0.0)),
-    })
-    terms = stage(terms, "bounded-terms")
-    # An answer is hopeless if one of its words is so weak that even the best others don't help.
-    hopeful = F.col("weight") + F.col("all") - F.col("bound") >= F.col("reached")
-    found = terms.where("not minor").join(index, "word").where(hopeful).groupBy("query", "answer_id").agg(
-        F.sum("weight").alias("score"), F.first("minors").alias("minors"), F.first("reached").alias("reached")
-    )
-    found = stage(found.where(F.col("score") + F.col("minors") >= F.col("reached")).select("query", "answer_id", "score"), "found")
-    rest = _scores(found, terms.where("minor"), index)
-    total = found.unionByName(rest).groupBy("query", "answer_id").agg(F.sum("score").alias("score"))
-    return _best(total, k)
+    terms = queries.select("query", F.explode("words").alias("word"))
+    words = stage(terms.select("word").distinct().select("word", F.monotonically_increasing_id().alias("word_id")), "words")
+    blocks = lambda rows, column, size: -(-rows.agg(F.approx_count_distinct(column)).first()[0] // size) or 1
+    n_answers, n_queries = blocks(index, "answer_id", ANSWERS), blocks(queries, "query", QUERIES)
+
+    of = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    terms = terms.join(words, "word").select("query", F.col("word_id").alias("asked"), of("query", n_queries).alias("query_block"), each(n_answers).alias("answer_block"))
+    index = index.join(words, "word").select("answer_id", F.col("word_id").alias("held"), "weight", of("answer_id", n_answers).alias("answer_block"), each(n_queries).alias("query_block"))
+    keys = ["answer_block", "query_block"]
+    found = terms.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(_best_of_block(k), "query long, answer_id long, score double")
+    return _best(found, k)
 
 
 def suggest_answers(posts: DataFrame, stage: Stage, k: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import jobs
+from postlens.operators import search
 from postlens.operators.routing import learned_weights, route_questions
 from postlens.operators.search import SUGGEST_ANSWERS_SQL, suggest_answers
 from postlens.plans import ingest
@@ -35,6 +36,29 @@ def test_suggested_answers_are_the_best(spark, posts):
         assert answer == want[key][0] or any(k[0] == key[0] and w == (answer, pytest.approx(score, abs=1e-5)) for k, w in want.items()) or key[1] == 5
 
 
+def test_same_suggestions_from_many_blocks(spark, posts, monkeypatch):
+    rows = lambda: sorted((r.question_id, r.rank, r.answer_id, round(r.score, 9)) for r in suggest_answers(posts, Stage(spark, "test")).collect())
+    whole = rows()
+    monkeypatch.setattr(search, "ANSWERS", 40)
+    monkeypatch.setattr(search, "QUERIES", 30)
+    assert rows() == whole and whole
+
+
+def test_no_pair_of_question_and_answer_is_stored(spark):
+    # Every answer shares a word with every question here, made up for the test.
+    rows = [(i, 1, None, "common word", None, [], 9, i) for i in range(300)] + [(1000 + i, 2, 5000, None, f"common w{i}", [], 8, 1000 + i) for i in range(300)]
+    rows = [(*r[:3], f"{r[3]} t{r[0]}", *r[4:]) if r[1] == 1 else r for r in rows]
+    stored = []
+
+    class Counted(Stage):
+        def __call__(self, df, name):
+            stored.append((table := super().__call__(df, name)).count())
+            return table
+
+    found = suggest_answers(spark.createDataFrame(rows, POST), Counted(spark, "test"))
+    assert found.count() == 1500 and max(stored) <= 900
+
+
 def test_suggestions_for_odd_posts(spark):
     # Made up for the test: an answered question, equal titles, words in tags only, no shared word, a repeated id.
     rows = [
