@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from postlens.operators.posts import questions
 from postlens.operators.response import accepted_pairs
+from postlens.sources.tables import Stage
 
 HOLDOUT = 5
+BROADCAST_TAGS = 500_000  # statistics of at most so many tags are sent to where the questions are
 SMOOTHING = 20.0
 
 
@@ -60,6 +62,8 @@ def _with_priors(rows: DataFrame, train: DataFrame, target: str, leave_one_out:
     mean that merely repeats its label.
     """
     prior = train.agg(F.avg(target)).collect()[0][0] or 0.0
+    tags = train.select(F.explode("tags").alias("tag")).agg(F.approx_count_distinct("tag")).first()[0]
+    sent = F.broadcast if tags <= BROADCAST_TAGS else lambda stats: stats
     own_y = F.col(target) if leave_one_out else F.lit(0.0)
     own_n = F.lit(1) if leave_one_out else F.lit(0)
     owners = train.where(F.col("owner_user_id").isNotNull()).groupBy("owner_user_id").agg(
@@ -80,12 +84,12 @@ def _with_priors(rows: DataFrame, train: DataFrame, target: str, leave_one_out:
     ).otherwise(F.lit(prior))
     per_row = (
         keyed.select("_rk", target, F.explode_outer(F.array_distinct("tags")).alias("tag"))
-        .join(tag_stats, "tag", "left")
+        .join(sent(tag_stats), "tag", "left")
         .withColumn("_tp", tag_prior)
         .groupBy("_rk")
         .agg(F.avg("_tp").alias("_tag_mean"), F.max("_tp").alias("_tag_max"), F.min("_tp").alias("_tag_min"))
     )
-    joined = keyed.join(per_row, "_rk").join(firsts, "_first", "left").join(owners, "owner_user_id", "left")
+    joined = keyed.join(per_row, "_rk").join(sent(firsts), "_first", "left").join(owners, "owner_user_id", "left")
     return (
         joined.withColumn(
             "_first_prior",
@@ -118,33 +122,38 @@ def hash_width(rows: DataFrame, column: str = "tags") -> int:
     return max(1 << 10, 1 << (2 * tags - 1).bit_length())
 
 
-def _feature_stages() -> list:
+def _feature_stages(encoder: OneHotEncoderModel) -> list:
     return [
         HashingTF(inputCol="tags", outputCol="_tf_tags", numFeatures=1 << 10, binary=True),
         HashingTF(inputCol="_first_tag", outputCol="_tf_first", numFeatures=1 << 10, binary=True),
-        OneHotEncoder(inputCols=["_hour", "_weekday"], outputCols=["_oh_hour", "_oh_weekday"], handleInvalid="keep"),
+        encoder,
         VectorAssembler(inputCols=["_tf_tags", "_tf_first", "_oh_hour", "_oh_weekday", *NUMERIC_FEATURES], outputCol="features"),
     ]
 
 
-def _prepared(posts: DataFrame, target: Column, where: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def _prepared(posts: DataFrame, target: Column, where: Column | None = None) -> tuple[OneHotEncoderModel, DataFrame, DataFrame]:
+    """The encoder of hours and weekdays, training rows and held-out rows. Only short columns
+    travel with the rows, and training rows, which a fit reads several times, are joined once."""
     data = _question_inputs(posts)
     if where is not None:
         data = data.where(where)
-    data = data.withColumn("label", target).withColumn(
-        "_title_len", F.log1p(F.length("_title").cast("double"))
-    ).withColumn("_n_tags", F.size("tags").cast("double"))
+    data = data.select(
+        "id", "tags", "owner_user_id", "_hour", "_weekday", "_years", target.alias("label"),
+        F.log1p(F.length("_title").cast("double")).alias("_title_len"), F.size("tags").cast("double").alias("_n_tags"),
+    )
     train = data.where(~is_holdout())
     test = data.where(is_holdout())
-    return _with_priors(train, train, "label", True), _with_priors(test, train, "label", False)
+    encoder = OneHotEncoder(inputCols=["_hour", "_weekday"], outputCols=["_oh_hour", "_oh_weekday"], handleInvalid="keep").fit(train)
+    rows = _with_priors(train, train, "label", True).select("label", "tags", "_first_tag", "_hour", "_weekday", *NUMERIC_FEATURES)
+    return encoder, Stage(posts.sparkSession, "model")(rows, "train"), _with_priors(test, train, "label", False)
 
 
 def acceptance_model(posts: DataFrame) -> DataFrame:
     """(id, probability) for each held-out question row: the estimated
     chance that it names an accepted answer (logistic regression)."""
-    train, test = _prepared(posts, F.col("accepted_answer_id").isNotNull().cast("double"))
+    encoder, train, test = _prepared(posts, F.col("accepted_answer_id").isNotNull().cast("double"))
     model = Pipeline(
-        stages=_feature_stages() + [LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
+        stages=_feature_stages(encoder) + [LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
     ).fit(train)
     return model.transform(test).select("id", vector_to_array("probability")[1].alias("probability"))
 
@@ -152,11 +161,11 @@ def acceptance_model(posts: DataFrame) -> DataFrame:
 def view_count_model(posts: DataFrame) -> DataFrame:
     """(id, predicted_views) for each held-out question row with a view
     count: a linear model of log(1 + views)."""
-    train, test = _prepared(
+    encoder, train, test = _prepared(
         posts, F.log1p(F.col("view_count").cast("double")), where=F.col("view_count").isNotNull()
     )
     model = Pipeline(
-        stages=_feature_stages() + [LinearRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
+        stages=_feature_stages(encoder) + [LinearRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
     ).fit(train)
     return model.transform(test).select("id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_views"))
 

@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from postlens import jobs
+from postlens.operators import models
 from postlens.operators.models import hash_width
 from postlens.schema import typed_posts
 
@@ -49,6 +50,15 @@ def test_view_count_rmse(spark, sf01):
     assert r[0] <= 0.95 * r[1]
 
 
+@pytest.mark.parametrize("name", ["acceptance_model"])
+def test_training_rows_are_joined_once(spark, sf001, monkeypatch, name):
+    given, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    getattr(jobs, name)(spark, sf001)
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "title" not in given[0].columns
+
+
 def test_tag_suggestions_and_clusters(spark, sf001):
     sugg = jobs.tag_suggestion_model(spark, sf001)
     assert sugg.where("rank < 1 OR rank > 3").count() == 0
