@@ -50,7 +50,7 @@ def test_view_count_rmse(spark, sf01):
     assert r[0] <= 0.95 * r[1]
 
 
-@pytest.mark.parametrize("name", ["acceptance_model"])
+@pytest.mark.parametrize("name", ["acceptance_model", "view_count_model"])
 def test_training_rows_are_joined_once(spark, sf001, monkeypatch, name):
     given, fit = [], models.Pipeline.fit
     monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
