@@ -9,7 +9,10 @@ sorted by multikey quicksort, and neighbours are compared.
 A suffix whose whole surroundings already occurred earlier is a repetition as it
 stands. Where surroundings differ (at the ends of passages and around edits, and
 wherever a run of equal suffixes may go on in the next bucket), each single
-stretch there is compared, which settles the result to the byte.
+stretch there is compared, which settles the result to the byte. Equal stretches
+choose equal grams, so the surroundings of each gram are sent to one place and
+their stretches compared there. Only those of very frequent grams are sent one by
+one, so that no task gets more than its share.
 """
 
 from __future__ import annotations
@@ -27,18 +30,30 @@ from postlens.llm.shingles import _numbers, _power, mix, pieces
 
 LENGTH, GRAM = 100, 24
 _REACH = LENGTH - GRAM + 1  # places of a gram within a stretch
+TOGETHER = 20_000  # the stretches of a gram with more surroundings are compared over many tasks
+_PIECE = 1 << 17  # bytes of text hashed at a time: the arrays over them stay in the processor's cache
 _BYTE = _numbers(256, 9)
 _PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a position while hashes are compared
 
 
-class Text:
+class Hashes:
+    """Hashes of all strings in some bytes."""
+
+    def __init__(self, data: np.ndarray):
+        self.data = data
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _power(len(data), False), out=self.total[1:])
+
+    def hash(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix((self.total[at + length] - self.total[at]) * _power(len(self.data) + 1, True)[at] + np.asarray(length).astype(np.uint64))
+
+
+class Text(Hashes):
     """Hashes of a piece of texts, and the suffix that each stretch chooses."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        n = len(data)
-        self.data, self.offsets = data, offsets
-        self.total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _power(n, False), out=self.total[1:])
+        super().__init__(data)
+        n, self.offsets = len(data), offsets
         self.starts = self.chosen = np.zeros(0, np.int64)
         if n < LENGTH:
             return
@@ -55,9 +70,6 @@ class Text:
         self.starts = np.flatnonzero(np.cumsum(within[:-1], dtype=np.int8))
         self.chosen = (lowest[self.starts] & _PLACE).astype(np.int64)
 
-    def hash(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return mix((self.total[at + length] - self.total[at]) * _power(len(self.data) + 1, True)[at] + np.asarray(length).astype(np.uint64))
-
     def suffixes(self) -> tuple[np.ndarray, ...]:
         """(text, position, leading bytes, gram, surroundings) of each chosen suffix."""
         at = self.chosen[np.concatenate(([True], self.chosen[1:] != self.chosen[:-1]))] if len(self.chosen) else self.chosen
@@ -107,6 +119,75 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(doc[order][stay]), pa.array(at[order][stay]), pa.array(~look[stay])], names=["doc", "at", "copy"])
 
 
+def _stretches(around: pa.Array) -> tuple[np.ndarray, ...]:
+    """(row, place in it, hash, second hash) of each stretch in a column of surroundings."""
+    offsets = np.frombuffer(around.buffers()[1], np.int32)[around.offset : around.offset + len(around) + 1].astype(np.int64)
+    text = Hashes(np.frombuffer(around.buffers()[2], np.uint8)[offsets[0] : offsets[-1]])
+    n = np.diff(offsets) - LENGTH + 1
+    row = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    at = offsets[row] - offsets[0] + place
+    ends = text.hash(at, GRAM) ^ (text.hash(at + LENGTH - GRAM, GRAM) << np.uint64(1))
+    return row, place, text.hash(at, LENGTH).view(np.int64), (ends >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``gram``, cut only where it changes."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            gram = held.column("gram").to_numpy()
+            cut = int(np.searchsorted(gram, gram[-1]))
+            if cut:
+                yield held.slice(0, cut)
+                held = held.slice(cut)
+    if held is not None:
+        yield held
+
+
+def _later_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes (from, to) of runs of stretches that occurred earlier, from surroundings in order of gram, doc and at."""
+    for rows in _whole_grams(batches):
+        row, place, *keys = _stretches(rows.column("around").combine_chunks())
+        order = multikey_order(keys)  # equal stretches stay in order, so the first one is the earliest
+        later = np.zeros(len(row) + 2, bool)
+        later[1 + order[1:]] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
+        other = np.concatenate(([True], row[1:] != row[:-1], [True]))
+        first = np.flatnonzero(later[1:-1] & (~later[:-2] | other[:-1]))
+        last = np.flatnonzero(later[1:-1] & (~later[2:] | other[1:]))
+        at = rows.column("at").to_numpy()[row[first]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows.column("doc").to_numpy()[row[first]]), pa.array((at + place[first]).astype(np.int32)), pa.array((at + place[last] + LENGTH).astype(np.int32))],
+            names=["doc", "from", "to"],
+        )
+
+
+def _single_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1000):
+            rows = batch.slice(i, 1000)
+            row, place, s, ends = _stretches(rows.column("around"))
+            at = (rows.column("at").to_numpy()[row] + place).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column("doc").take(pa.array(row)), *map(pa.array, (at, s, ends))], names=["doc", "at", "s", "ends"])
+
+
+def _later(around: DataFrame, saved: Saved) -> DataFrame:
+    """(doc, from, to): bytes of stretches that occurred earlier, from surroundings (gram, doc, at, around)."""
+    frequent = saved(around.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TOGETHER).select("gram"), "frequent")
+    alone = frequent.isEmpty()
+    rest = around if alone else around.join(frequent, "gram", "left_anti")
+    later = rest.repartition("gram").sortWithinPartitions("gram", "doc", "at").mapInArrow(_later_runs, "doc long, from int, to int")
+    if alone:
+        return later
+    single = around.join(frequent, "gram", "left_semi").select("doc", "at", "around").mapInArrow(_single_stretches, "doc long, at int, s long, ends int")
+    single = saved(repeated(single, ["s", "ends"], ["doc", "at"]), "stretches")
+    earliest = single.groupBy("s", "ends").agg(F.min(F.struct("doc", "at")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    single = single.join(earliest, ["s", "ends"]).where("doc <> e.doc or at <> e.at")
+    return later.unionByName(single.select("doc", F.col("at").alias("from"), (F.col("at") + LENGTH).alias("to")))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """What is left of each text without the passages that occur earlier.
 
@@ -136,24 +217,26 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), _PIECE):
                 row, at, *keys = Text(data, offsets).suffixes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(pa.array(row + first)), pa.array(at.astype(np.int32)), *map(pa.array, keys)],
                     names=["doc", "at", "lead", "gram", "around"],
                 )
 
-    found = once.mapInArrow(suffixes, "doc long, at int, lead long, gram long, around long")
-    found = saved(found.repartitionByRange("lead", "gram", "around", "doc", "at").mapInArrow(_sorted_bucket, "doc long, at int, copy boolean"), "suffixes")
+    # Written first: splitters are sampled in a pass of their own, which would hash all texts once more.
+    chosen = saved(once.mapInArrow(suffixes, "doc long, at int, lead long, gram long, around long"), "chosen")
+    found = saved(chosen.repartitionByRange("lead", "gram", "around", "doc", "at").mapInArrow(_sorted_bucket, "doc long, at int, copy boolean"), "suffixes")
+    saved.drop("chosen")
     places = found.groupBy("doc").agg(  # a document's own places
         F.collect_list(F.when(F.col("copy"), F.col("at"))).alias("copies"), F.collect_list(F.when(~F.col("copy"), F.col("at"))).alias("look")
     )
     suspects = saved(once.join(places, "doc"), "suspects")
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             look = batch.column("look")
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), _PIECE):
                 t = Text(data, offsets)
                 own = look.slice(first, len(offsets) - 1)
                 marked = np.zeros(len(data) + 1, bool)
@@ -164,30 +247,37 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 c, known = copies.flatten().to_numpy() + text, np.zeros(len(data) + 2, np.int32)
                 np.add.at(known, np.maximum(c - _REACH + 1, text), 1)
                 np.add.at(known, c + 1, -1)
-                at = t.starts[(marked[t.chosen]) & (np.cumsum(known)[t.starts] == 0)]
+                open_ = (marked[t.chosen]) & (np.cumsum(known)[t.starts] == 0)
+                starts, chosen = t.starts[open_], t.chosen[open_]
+                if not len(starts):
+                    continue
+                # Stretches that choose the same suffix follow each other.
+                change = np.flatnonzero(chosen[1:] != chosen[:-1])
+                at, to = starts[np.concatenate(([0], change + 1))], starts[np.concatenate((change, [-1]))] + LENGTH
+                ends = np.concatenate(([0], np.cumsum(to - at)))
+                around = data[np.arange(ends[-1]) + np.repeat(at - ends[:-1], to - at)]
                 row = np.searchsorted(offsets, at, "right") - 1
-                ends = t.hash(at, GRAM) ^ (t.hash(at + LENGTH - GRAM, GRAM) << np.uint64(1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(row + first)), pa.array((at - offsets[row]).astype(np.int32)),
-                     pa.array(t.hash(at, LENGTH).view(np.int64)), pa.array((ends >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                    names=["doc", "at", "s", "ends"],
+                    [pa.array(t.hash(chosen[np.concatenate(([0], change + 1))], GRAM).view(np.int64)), batch.column("doc").take(pa.array(row + first)),
+                     pa.array((at - offsets[row]).astype(np.int32)),
+                     pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(around)])],
+                    names=["gram", "doc", "at", "around"],
                 )
 
-    single = suspects.where(F.size("look") > 0).select("doc", "text", "copies", "look").mapInArrow(stretches, "doc long, at int, s long, ends int")
-    single = saved(repeated(single, ["s", "ends"], ["doc", "at"]), "stretches")
-    earliest = single.groupBy("s", "ends").agg(F.min(F.struct("doc", "at")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = single.join(earliest, ["s", "ends"]).where("doc <> e.doc or at <> e.at").groupBy("doc").agg(F.collect_list("at").alias("later"))
+    around = suspects.where(F.size("look") > 0).select("doc", "text", "copies", "look")
+    around = saved(around.mapInArrow(surroundings, "gram long, doc long, at int, around binary"), "surroundings")
+    later = _later(around, saved).groupBy("doc").agg(F.collect_list("from").alias("from"), F.collect_list("to").alias("to"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            texts, lists = batch.column("text").to_pylist(), [batch.column(c) for c in ("copies", "later")]
+            texts, lists = batch.column("text").to_pylist(), [batch.column(c) for c in ("copies", "from", "to")]
             for i, t in enumerate(texts):
                 data = np.frombuffer(t.encode(), np.uint8)
-                copies, single = (np.array(x[i].as_py() or [], np.int64) for x in lists)
+                copies, begin, end = (np.array(x[i].as_py() or [], np.int64) for x in lists)
                 change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, np.concatenate([np.maximum(copies - _REACH + 1, 0), single]), 1)
-                np.add.at(change, np.minimum(np.concatenate([copies, single]) + LENGTH, len(data)), -1)
+                np.add.at(change, np.concatenate([np.maximum(copies - _REACH + 1, 0), begin]), 1)
+                np.add.at(change, np.concatenate([np.minimum(copies + LENGTH, len(data)), end]), -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = int((gone & ~np.concatenate(([False], gone[:-1]))).sum())
                 out.append((int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
@@ -196,7 +286,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 [batch.column("doc"), *(pa.array(c, k) for c, k in zip(cols, (pa.int64(), pa.int64(), pa.string())))], names=["doc", "n_removed", "n_spans", "sha"]
             )
 
-    marked = suspects.join(later, "doc", "left").where("size(copies) > 0 or later is not null").select("doc", "text", "copies", "later")
+    marked = suspects.join(later, "doc", "left").where(F.col("from").isNotNull() | (F.size("copies") > 0)).select("doc", "text", "copies", "from", "to")
     removed = marked.mapInArrow(cut, "doc long, n_removed long, n_spans long, sha string")
     whole = docs.select("doc", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("whole"))
     return whole.join(removed, "doc", "left").select(

@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from postlens.llm import repeats
 from postlens.llm.repeats import multikey_order, repeated_passages
 
 
@@ -46,6 +48,24 @@ def test_equals_every_string_compared(spark):
     assert sorted(map(tuple, repeated_passages(docs).collect())) == by_hand(rows)
 
 
+def test_equals_every_string_compared_for_frequent_grams(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", 3)
+    rows = made_up()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(map(tuple, repeated_passages(docs).collect())) == by_hand(rows)
+
+
+def test_surroundings_of_a_gram_are_compared_in_one_place():
+    """Runs of repeated stretches come back as one row each, also where a gram's rows lie in two batches."""
+    a = bytes(range(140))
+    rows = [(1, 1, 10, a), (1, 2, 0, b"x" + a[:120]), (1, 3, 5, a[20:]), (2, 4, 0, b"y" * 100)]
+    names = ["gram", "doc", "at", "around"]
+    batch = pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows])
+    batch = batch.set_column(2, "at", batch.column("at").cast(pa.int32()))
+    got = [tuple(r.values()) for out in repeats._later_runs(iter([batch.slice(0, 2), batch.slice(2)])) for r in out.to_pylist()]
+    assert got == [(2, 1, 121), (3, 5, 125)]
+
+
 def test_odd_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = [(1, "x1y2" * 30), (1, "x1y2" * 30), (1, "other"), (None, "q" * 150)]
