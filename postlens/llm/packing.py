@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from postlens.llm.tokens import encoder
 _CLASSES = 128  # lengths are rounded up to so many sizes while configurations are sought
 _STEPS = 800
 _RATE = 2.0
+_TEXTS = 500  # of a batch, so many texts are held as Python strings at a time
 
 
 def _best_configuration(price: np.ndarray) -> Counter:
@@ -158,11 +160,12 @@ def _pieces(documents: DataFrame, model: str, room: int) -> DataFrame:
     schema = T.StructType([documents.schema["doc_id"], *made])
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ranks, task = encoder(sent.value), Counter(), TaskContext.get().partitionId()
-        for frame in frames:
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        for batch in (b.slice(at, _TEXTS) for b in batches for at in range(0, b.num_rows, _TEXTS)):
             rows = []
-            for row, ids in enumerate(encode(frame["text"].tolist())):
+            for row, ids in enumerate(encode(batch.column("text").to_pylist())):
                 ids += bytes(4)
                 n, at, piece = len(ids) // 4, 0, 0
                 while at < n:
@@ -170,11 +173,10 @@ def _pieces(documents: DataFrame, model: str, room: int) -> DataFrame:
                     rows.append((row, piece, at, length, zlib.crc32(ids[4 * at : 4 * (at + length)]), task, ranks[length]))
                     ranks[length] += 1
                     at, piece = at + length, piece + 1
-            out = pd.DataFrame(rows, columns=["row", *schema.names[1:]])
-            out.insert(0, "doc_id", frame["doc_id"].take(out.pop("row")).array)
-            yield out
+            row, *cols = zip(*rows)  # each text has a piece at least
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), *map(pa.array, cols, types)], names=schema.names)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, schema)
+    return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def packed(documents: DataFrame, model: str, room: int = 2048) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with what each task has seen kept for reuse."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
@@ -6,17 +6,12 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
 from pathlib import Path
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-_MOST_KNOWN = 1_000_000
-_PIECE_CHARS = 1 << 20
-_TWO_SPACES = re.compile(r"\s\s")
-_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+_LONG, _LONG_GAP = 100_000, re.compile(r"\s{1000}")  # the faster library fails on white space of a million characters
 _loaded: dict[str, Encoder] = {}
 
 
@@ -41,9 +36,9 @@ class Encoder:
     """Ids as little-endian unsigned 32-bit bytes, equal to those of
     ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level vocabulary that splits before every single space lets each
-    space-separated chunk be encoded once and reused. Texts with wider white
-    space or added tokens, and all texts under other tokenizers, are encoded whole.
+    A byte-level vocabulary is handed to the faster library. Texts that spell out an
+    added token, and all texts under other tokenizers, go to the tokenizer itself.
+    Nothing is kept from one text to the next, so memory doesn't grow with the texts.
     """
 
     def __init__(self, model: str):
@@ -52,66 +47,17 @@ class Encoder:
         # Texts that spell out an added token, such as an end mark, hold its id there.
         self.added = [t["content"] for t in spec.get("added_tokens") or []]
         pre = spec.get("pre_tokenizer") or {}
-        self.by_chunk = (
-            spec.get("normalizer") is None and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
-        )
-        line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.by_chunk &= len(line_break) == 1
-        self.line_break = line_break[0] if line_break else None
-        self.ranks = _by_rank(spec) if self.by_chunk else None
-        self.marks = dict(zip(".,", self._whole([".", ","])))
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        """Ids of chunks that each start with a space: one long text, with line breaks to tell them apart."""
-        for at in range(0, len(chunks), 5000):
-            some = chunks[at : at + 5000]
-            text = "\n".join([*some, ""])
-            ids = self.ranks.encode_ordinary(text) if self.ranks else self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(ids, "<u4")
-            ends = np.flatnonzero(ids == self.line_break)
-            data, to = ids.tobytes(), (4 * ends).tolist()
-            yield from (data[a:b] for a, b in zip([0, *(x + 4 for x in to)], to))
+        byte_level = spec.get("normalizer") is None and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
+        self.ranks = _by_rank(spec) if byte_level else None
+
+    def _ids(self, text: str) -> list[int]:
+        if self.ranks is None or any(x in text for x in self.added) or (len(text) > _LONG and _LONG_GAP.search(text)):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.ranks.encode_ordinary(text)
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
-        at = 0
-        while at < len(texts):
-            to, size = at, 0
-            while to < len(texts) and (to == at or size < _PIECE_CHARS):
-                size += len(texts[to] or "")
-                to += 1
-            yield from self._piece([t or "" for t in texts[at:to]])
-            at = to
-
-    def _learn(self, new: set[str]) -> None:
-        """Add chunks to the known ones, each as if a space stood before it, but for one that starts with a line break."""
-        # A full stop or comma after a letter or digit is always encoded by itself.
-        marked = [x for x in new if x.endswith((".", ",")) and x[-2:-1].isalnum()]
-        new = new.difference(marked).union(x[:-1] for x in marked).difference(self.known)
-        apart = [x for x in new if not x or "\n" in x or x[-1].isspace()]
-        self.known.update(zip(apart, self._whole([x if x.startswith("\n") else " " + x for x in apart])))
-        new.difference_update(apart)
-        self.known.update(zip(new, self._chunks([" " + x for x in new])))
-        self.known.update([(x, self.known[x[:-1]] + self.marks[x[-1]]) for x in marked])
-
-    def _piece(self, texts: list[str]) -> list[bytes]:
-        if not self.by_chunk:
-            return self._whole(texts)
-        if len(self.known) > _MOST_KNOWN:
-            self.known.clear()
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        for i, (t, c) in enumerate(zip(texts, split)):
-            inner = c[1:-1]
-            if "" in inner or "\n" in inner or (any(x in t for x in _RARE_SPACES) and _TWO_SPACES.search(t)) or any(x in t for x in self.added):
-                split[i] = None
-        firsts = self._whole([c[0] if c else t for c, t in zip(split, texts)])  # nothing stands before a text's first chunk
-        self._learn(set(chain.from_iterable(islice(c, 1, None) for c in split if c)).difference(self.known))
-        known = self.known.__getitem__
-        return [first + b"".join(map(known, islice(c, 1, None))) if c else first for first, c in zip(firsts, split)]
+        return (array("I", self._ids(t or "")).tobytes() for t in texts)
 
 
 def encoder(model: str) -> Encoder:

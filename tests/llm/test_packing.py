@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -40,6 +41,24 @@ def test_ids_of_random_texts():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
 
 
+def test_memory_does_not_grow_with_the_texts():
+    encode = Encoder(tokenizer_model(model_path()))
+    rnd = random.Random(5)
+    tracemalloc.start()
+    for _ in range(100):
+        list(encode([" ".join(f"{rnd.getrandbits(40):x}" for _ in range(500))]))  # made-up words, all different
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
+def test_long_gaps():
+    plain = Tokenizer.from_file(model_path())
+    text = "a" + "\n" * 2_000_000 + "b"
+    (ids,) = Encoder(tokenizer_model(model_path()))([text])
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_tight():
     rnd = random.Random(2)
     counts = defaultdict(int)
