@@ -164,6 +164,8 @@ def view_count_model(posts: DataFrame) -> DataFrame:
     encoder, train, test = _prepared(
         posts, F.log1p(F.col("view_count").cast("double")), where=F.col("view_count").isNotNull()
     )
+    # The fit shuffles a matrix over all pairs of features for each partition, so there are no more than cores.
+    train = train.coalesce(posts.sparkSession.sparkContext.defaultParallelism)
     model = Pipeline(
         stages=_feature_stages(encoder) + [LinearRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
     ).fit(train)

@@ -59,6 +59,21 @@ def test_training_rows_are_joined_once(spark, sf001, monkeypatch, name):
     assert "Join" not in plan and "title" not in given[0].columns
 
 
+def test_view_model_is_fitted_in_few_partitions(spark, sf001, monkeypatch):
+    given, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    small = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        jobs.view_count_model(spark, sf001)
+        assert given[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_tag_suggestions_and_clusters(spark, sf001):
     sugg = jobs.tag_suggestion_model(spark, sf001)
     assert sugg.where("rank < 1 OR rank > 3").count() == 0
