@@ -2,25 +2,31 @@
 
 If two sets are similar enough, their first few elements in any fixed order must
 meet; this prefix filter finds candidate pairs. Here the order puts rare
-shingles first, and the prefix adapts to the document: one that is ``m - 1``
+elements first, and the prefix adapts to the document: one that is ``m - 1``
 elements longer must share ``m`` elements. Each document takes the ``m`` with
-the lowest estimated cost, from how often its prefix shingles occur. Candidates
-are then verified on their whole sets, so the links are exact. Before whole sets are
-sent to a pair, sketches of 128 bytes rule out most pairs that are not similar: each bit
+the lowest estimated cost, from how often its prefix elements occur. Candidates
+are then verified on their whole sets, so the links are exact. Where candidates
+meet, sketches of 128 bytes rule out most pairs that are not similar: each bit
 tells whether an odd number of the set's shingles falls into its bin, so two
 sets differ in at least as many shingles as their sketches differ in bits.
 
+The elements are not single shingles. In a large collection most of these occur in
+many unrelated documents, and pairs that share one would grow with the square
+of the collection. The range of shingle hashes is cut into sections instead, and all
+shingles of a set that fall into one section are one element. A shingle that only
+one of two sets has changes one section, so the number of sections that differ is
+bounded as well, and unrelated documents hardly ever agree in a section.
+
+Two documents within the size ratio of each other need the same sections. Sizes are
+therefore divided into bands of a factor two, and a document near the top of its
+band joins the next one too. A set that fills too few sections to be sure of
+a shared one also takes its single shingles, and meets others of that kind by these.
+
 Large groups stay linear. Documents with equal sets form one class. Classes that
-share shingles are first compared with the most central ones; what that
+share elements are first compared with the most central ones; what that
 links counts as one component, and only pairs across components are listed. Of
-these, a pair is dropped if so many rare shingles come before the shared one that
+these, a pair is dropped if so many rare elements come before the shared one that
 the rest of the sets can't overlap enough.
-
-Two documents within the size ratio of each other need a common order. Sizes are
-therefore divided into bands of a factor two, and a document near the top of its
-band joins the next one too. In a band, the shingles with the lowest hashes
-(a share a little above the longest prefix) are counted over all documents and
-ordered by count; the others follow, ordered by hash.
 """
 
 from __future__ import annotations
@@ -37,15 +43,15 @@ from postlens.llm.runs import Saved, repeated
 from postlens.llm.shingles import mix, shingle_sets
 from postlens.operators.graph import connected_components
 
-MOST_SHARED = 4  # the longest prefixes ask for so many shared shingles
+MOST_SHARED = 4  # the longest prefixes ask for so many shared elements
 LISTED_PAIRS = 100_000  # so many pairs are listed at once, besides eight for each prefix entry
-CENTRAL = 8  # of a large group, how many members all others are compared with at a time
+CENTRAL = 2  # of a large group, how many members all others are compared with at a time
 SKETCH_BITS = 1024  # of sets whose differences may exceed about half of this, few pairs are ruled out early
 VERIFY_COST = 2  # comparing two whole sets costs as much as reading so many prefix entries
 
 
-def _signature(x: np.ndarray) -> tuple[int, int]:
-    return int(x.sum(dtype=np.uint64).astype(np.int64)), int(mix(x).sum(dtype=np.uint64).astype(np.int64))
+def _signature(x: np.ndarray) -> int:
+    return int(mix(x).sum(dtype=np.uint64).astype(np.int64))
 
 
 def _sketch(x: np.ndarray) -> np.ndarray:
@@ -54,96 +60,99 @@ def _sketch(x: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _bands(x: np.ndarray, percent: int) -> list[dict]:
-    """Of each band: how many of the lowest shingles are in its counted part, and how many to keep."""
-    n = len(x)
-    if not n:
-        return []
-    band, out = n.bit_length() - 1, []
-    longest = min(n, n - (n * percent + 99) // 100 + MOST_SHARED)
-    while True:
-        share = min(1.0, (100 - percent) / 100 + 0.02 + 24 / (1 << band))
-        counted = n if share == 1 else int(np.searchsorted(x, np.uint64(share * 2**64)))
-        out.append({"band": band, "counted": counted, "kept": max(counted, longest)})
+def _elements(x: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(kind, most, elements) of a set of shingles, sorted: sets of one kind are compared by their
+    elements, of which a similar set of that kind lacks ``most`` at most."""
+    n, band = len(x), len(x).bit_length()
+    spread = mix(x)
+    while n:
+        top = (1 << band) - 1  # the largest size in this band
+        sections = (100 - percent) * 2 * top // (100 + percent) * 11 // 10 + 4
+        enough = False
+        if 2 * sections < top:
+            section = (x >> np.uint64(32)) * np.uint64(sections) >> np.uint64(32)
+            starts = np.flatnonzero(np.concatenate(([True], section[1:] != section[:-1])))
+            most = (100 - percent) * (n + min(top, n * 100 // percent)) // (100 + percent)
+            enough = len(starts) > most
+            yield 2 * band, most, mix(np.add.reduceat(spread, starts) + np.uint64(2 * band))
+        if not enough:
+            yield 2 * band + 1, n - (n * percent + 99) // 100, mix(spread + np.uint64(2 * band + 1))
+        if n * 100 < percent * (top + 1):
+            return
         band += 1
-        if n * 100 < percent * (1 << band):
-            return out
 
 
 def _sets(documents: DataFrame, k: int, percent: int) -> DataFrame:
+    """(doc_id, n, class, members, elements): the size and signature of each document's set, and of each kind of
+    elements its name there, their number, how many a similar set may lack, and the elements.
+    A task gives them only once for equal sets."""
     schema = T.StructType([
         documents.schema["doc_id"],
-        *T.StructType.fromDDL("n long, s1 long, s2 long, low array<long>, bands array<struct<band:int,counted:int,kept:int>>").fields,
+        *T.StructType.fromDDL("n long, class long, members array<struct<member:long,total:int,most:int>>, elements array<array<long>>").fields,
     ])
 
+    def lists(values: pa.Array, lengths: list[int]) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), values)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.schema([("low", pa.list_(pa.int64())), ("bands", pa.list_(pa.struct([("band", pa.int32()), ("counted", pa.int32()), ("kept", pa.int32())])))])
+        seen = set()
         for batch in batches:
-            n, s1, s2, low, bands = [], [], [], [], []
+            n, classes, kinds, members, elements = [], [], [], [], [np.zeros(0, np.uint64)]
             for x in shingle_sets(batch.column("text"), k):
-                a, b = _signature(x)
-                own = _bands(x, percent)
-                n.append(len(x)), s1.append(a), s2.append(b), bands.append(own)
-                low.append(x[: max((y["kept"] for y in own), default=0)].view(np.int64))
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in low]))).astype(np.int32)
-            flat = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low) if low else np.zeros(0, np.int64)))
-            cols = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(s1, pa.int64()), pa.array(s2, pa.int64()), flat, pa.array(bands, types.field("bands").type)]
+                name = _signature(x)
+                own = [] if name in seen else list(_elements(x, percent))
+                seen.add(name)
+                n.append(len(x)), classes.append(name), kinds.append(len(own))
+                for kind, most, y in own:
+                    members.append((name + kind * 0x9E3779B97F4A7C15, len(y), most)), elements.append(y)
+            names = mix(np.array([m[0] % (1 << 64) for m in members], np.uint64)).view(np.int64)
+            about = pa.StructArray.from_arrays(
+                [pa.array(names), pa.array([m[1] for m in members], pa.int32()), pa.array([m[2] for m in members], pa.int32())], names=["member", "total", "most"]
+            )
+            flat = lists(pa.array(np.concatenate(elements).view(np.int64)), [m[1] for m in members])
+            cols = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(classes, pa.int64()), lists(about, kinds), lists(flat, kinds)]
             yield pa.RecordBatch.from_arrays(cols, names=schema.names)
 
     return documents.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def _whole_sets(texts: DataFrame, k: int) -> DataFrame:
-    """(class, n, x, odd): all shingles of each class, their number and sketch, from rows of class, s1, s2 and text."""
+    """(class, n, x, odd): all shingles of each class, their number and sketch, from rows of class and text."""
     schema = "class long, n long, x array<long>, odd array<long>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, n, sets, odd = [], [], [], []
-            signed = zip(batch.column("s1").to_pylist(), batch.column("s2").to_pylist())
-            for i, (x, s) in enumerate(zip(shingle_sets(batch.column("text"), k), signed)):
+            for i, (x, s) in enumerate(zip(shingle_sets(batch.column("text"), k), batch.column("class").to_pylist())):
                 if _signature(x) == s:  # else another text of a repeated id
                     keep.append(i), n.append(len(x)), sets.append(x.view(np.int64)), odd.append(_sketch(x))
             longs = pa.list_(pa.int64())
             cols = [batch.column("class").take(pa.array(keep, pa.int64())), pa.array(n, pa.int64()), pa.array(sets, longs), pa.array(odd, longs)]
             yield pa.RecordBatch.from_arrays(cols, names=["class", "n", "x", "odd"])
 
-    return texts.select("class", "s1", "s2", "text").mapInArrow(read, schema)
-
-
-def _prefixes(postings: DataFrame, counts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(class, n, key, at, least): the shingles of each class's prefix that are in ``counts``
-    (key, df), their places in it, and how many of them a similar class must share.
-    Shingles that can't link two classes are not in ``counts``."""
-    bands = classes.select("class", "n", F.explode("bands").alias("b")).select("class", "n", "b.band", "b.counted")
-    is_counted = F.col("place") < F.col("counted")
-    lists = (
-        postings.join(counts, "key").join(bands, ["class", "band"])
-        .groupBy("class", "band", "n", "counted")
-        .agg(  # a document's own shingles, so the lists are as long as a part of its text
-            F.array_sort(F.collect_list(F.when(is_counted, F.struct("df", "key")))).alias("u"),
-            F.collect_list(F.when(~is_counted, F.struct("place", "df", "key"))).alias("v"),
-        )
-    )
-    need = F.ceil(F.col("n") * percent / 100).cast("int")
-    # Shingles that can't link come first of all; only their number matters.
-    placed = F.concat(
-        F.transform("u", lambda x, i: F.struct((F.col("counted") - F.size("u") + i).cast("int").alias("at"), x["df"].alias("df"), x["key"].alias("key"))),
-        F.transform("v", lambda x: F.struct(x["place"].alias("at"), x["df"].alias("df"), x["key"].alias("key"))),
-    )
-    lists = lists.select("class", "n", need.alias("need"), placed.alias("t"))
+    return texts.select("class", "text").mapInArrow(read, schema)
+
+
+def _prefixes(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """(class, n, total, key, at, least): the elements of each class's prefixes that other classes have
+    too, their places among all ``total`` elements, and how many of them a similar class must share."""
+    counts = shared.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    lists = shared.join(counts, "key").groupBy("member").agg(  # a document's own elements, so the lists are as long as a part of its text
+        F.array_sort(F.collect_list(F.struct("df", "key"))).alias("u")
+    ).join(members, "member")
+    # Elements that no other class has come first of all; only their number matters.
+    placed = F.transform("u", lambda x, i: F.struct((F.col("total") - F.size("u") + i).cast("int").alias("at"), x["df"].alias("df"), x["key"].alias("key")))
+    lists = lists.select("class", "n", "total", "most", placed.alias("t"))
 
     def cost(m: int) -> F.Column:
-        entries = F.aggregate(
-            F.filter("t", lambda x: x["at"] < F.col("n") - F.col("need") + m), F.lit(0).cast("double"), lambda a, x: a + x["df"]
-        )
-        return F.when(F.col("need") >= m, F.struct((entries * (1 + VERIFY_COST / m)).alias("cost"), F.lit(m).alias("m")))
+        entries = F.aggregate(F.filter("t", lambda x: x["at"] < F.col("most") + m), F.lit(0).cast("double"), lambda a, x: a + x["df"])
+        return F.when((F.col("total") - F.col("most") >= m) | F.lit(m == 1), F.struct((entries * (1 + VERIFY_COST / m)).alias("cost"), F.lit(m).alias("m")))
 
     best = F.array_min(F.array_compact(F.array(*[cost(m) for m in range(1, MOST_SHARED + 1)])))
     return (
         lists.withColumn("least", best["m"])
-        .select("class", "n", "least", F.explode(F.filter("t", lambda x: x["at"] < F.col("n") - F.col("need") + F.col("least"))).alias("x"))
-        .select("class", "n", "least", "x.key", "x.at")
+        .select("class", "n", "total", "least", F.explode(F.filter("t", lambda x: x["at"] < F.col("most") + F.col("least"))).alias("x"))
+        .select("class", "n", "total", "least", "x.key", "x.at")
     )
 
 
@@ -154,41 +163,36 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     ignored): ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links reach. Texts without words, null ones included, are linked with nothing. Rows that repeat an id are
     documents of their own; a null id never names a group that has another.
-    Shingles are compared as 64-bit hashes.
+    Shingles and sets are compared as 64-bit hashes.
     """
     saved = Saved(documents.sparkSession, "near-copies")
     sets = saved(_sets(documents, k, percent), "sets")
-    unnamed_last = F.struct(F.col("doc_id").isNull(), "doc_id")
-    classes = saved(
-        sets.where("n > 0").groupBy("s1", "s2")
-        .agg(F.min_by(F.struct("doc_id", "n", "low", "bands"), unnamed_last).alias("x"))
-        .select(F.monotonically_increasing_id().alias("class"), "s1", "s2", F.col("x.doc_id").alias("rep"), "x.n", "x.low", "x.bands"),
-        "classes",
-    )
-    each = classes.select("class", "low", F.explode("bands").alias("b"))
-    postings = each.select("class", "b.band", F.posexplode(F.slice("low", F.lit(1), F.col("b.kept"))).alias("place", "key")).select(
-        "class", "band", "place", F.col("key").bitwiseXOR(F.xxhash64("band")).alias("key")
-    )
-    shared = saved(repeated(postings, ["key"], ["class"]), "shared")
-    counts = shared.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    prefixes = saved(_prefixes(shared, counts, classes, percent), "prefixes")
-    # The lists of low shingles have served; what follows needs only the names.
-    sets = saved(sets.select("doc_id", "n", "s1", "s2"), "sizes")
-    classes = saved(classes.select("class", "s1", "s2", "rep"), "names")
-    for name in ("sets", "classes", "shared"):
+    entries = sets.select(F.explode(F.arrays_zip(F.col("members.member").alias("member"), "elements")).alias("x"))
+    entries = entries.select(F.explode("x.elements").alias("key"), "x.member")
+    shared = saved(repeated(entries, ["key"], ["member"], once=True), "shared")
+    members = sets.select("class", "n", F.explode("members").alias("x")).select("class", "n", "x.*").dropDuplicates(["member"])
+    prefixes = saved(_prefixes(shared, members), "prefixes")
+    # The elements have served; what follows needs only the names.
+    sets = saved(sets.select("doc_id", "n", "class"), "sizes")
+    for name in ("sets", "shared"):
         saved.drop(name)
+    unnamed_last = F.struct(F.col("doc_id").isNull(), "doc_id")
+    classes = saved(sets.where("n > 0").groupBy("class").agg(F.min_by("doc_id", unnamed_last).alias("rep")), "names")
     wanted = prefixes.select("class").distinct()
     # Written first, so that Spark knows its size and sends texts around only if there are too many ids to broadcast.
-    texts = saved(classes.join(wanted, "class", "left_semi").select("class", "s1", "s2", F.col("rep").alias("doc_id")), "wanted")
+    texts = saved(classes.join(wanted, "class", "left_semi").select("class", F.col("rep").alias("doc_id")), "wanted")
     texts = documents.select("doc_id", "text").join(texts, documents["doc_id"].eqNullSafe(texts["doc_id"]))
     whole = saved(_whole_sets(texts, k).dropDuplicates(["class"]), "whole")
 
+    sketches = whole.select("class", "odd")
+    # Of two joined entries with sides a and b: may their sets be similar?
+    apart = F.aggregate(F.zip_with("odda", "oddb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    differ = (100 - percent) * (F.col("na") + F.col("nb"))
+    likely = (apart * (100 + percent) <= differ) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda c, *cols: whole.select(F.col("class").alias(c), *[F.col(x).alias(x + c) for x in cols])
-        pairs = pairs.join(side("a", "n", "odd"), "a").join(side("b", "n", "odd"), "b")
-        apart = F.aggregate(F.zip_with("odda", "oddb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-        likely = saved(pairs.where(apart * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).select("a", "b"), f"likely-{name}")
-        both = likely.join(side("a", "x"), "a").join(side("b", "x"), "b")
+        side = lambda c: whole.select(F.col("class").alias(c), F.col("x").alias(f"x{c}"))
+        both = saved(pairs, f"likely-{name}").join(side("a"), "a").join(side("b"), "b")
         shared = F.size(F.array_intersect("xa", "xb"))
         return saved(both.where(100 * shared >= percent * (F.size("xa") + F.size("xb") - shared)).select("a", "b"), name)
 
@@ -196,7 +200,7 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     links = []
 
     def contested(name: str) -> tuple[DataFrame, bool]:
-        """Shingles that more than one component has, with the largest of these; are their pairs too many to list?"""
+        """Elements that more than one component has, with the largest of these; are their pairs too many to list?"""
         if name == "keys":  # each class is still a component of its own
             by_comp = prefixes.select("key", F.col("class").alias("comp"), F.lit(1).cast("long").alias("c"))
         else:
@@ -213,54 +217,45 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     step = 0
     while many:
         step += 1
-        # Too many pairs to list: compare each class with a few central ones, which have few rare shingles.
-        # Components only grow, so shingles that one of them has to itself are settled for good.
+        # Too many pairs to list: compare each class with a few central ones, which have few rare elements.
+        # Components only grow, so elements that one of them has to itself are settled for good.
         prefixes = saved(prefixes.join(keys.select("key"), "key", "left_semi"), f"open-{step}")
         few = prefixes.withColumn("lead", F.min("at").over(Window.partitionBy("class"))).withColumn(
             "_i", F.row_number().over(Window.partitionBy("class").orderBy(F.xxhash64("key")))
         ).where("_i <= 3")
-        few = saved(few.join(group, "class").drop("_i"), f"few-{step}")
+        few = saved(few.join(group, "class").join(sketches, "class").drop("_i"), f"few-{step}")
         central = [F.lit(0) if step > 1 else F.col("lead"), F.xxhash64("class", F.lit(step))]
         hubs = few.withColumn("_i", F.row_number().over(Window.partitionBy("key").orderBy(*central))).where(f"_i <= {CENTRAL}")
-        hubs = hubs.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"))
-        tries = few.join(hubs, "key").where("comp <> cb").select(F.col("class").alias("a"), "b").distinct()
+        hubs = hubs.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"), F.col("n").alias("nb"), F.col("odd").alias("oddb"))
+        tries = few.select("key", F.col("class").alias("a"), "comp", F.col("n").alias("na"), F.col("odd").alias("odda"))
+        tries = tries.join(hubs, "key").where("comp <> cb").where(likely).select("a", "b").distinct()
         found = similar(tries, f"links-{step}")
         links.append(found)
         group = saved(_gathered(group, found, step), f"groups-{step}")
         keys, many = contested(f"keys-{step}")
         if many and found.count() < 0.05 * prefixes.select("class").distinct().count():
-            # What is left isn't one large group. Order all its shingles by count, not only those with low hashes.
-            # Those that one component has to itself can't link it with others, so they fill the prefixes first.
-            rest = whole.join(prefixes.select("class").distinct(), "class", "left_semi")
-            rest = rest.select("class", "n", "x", F.array(F.struct(F.lit(0).alias("band"), F.col("n").cast("int").alias("counted"))).alias("bands"))
-            counts = rest.join(group, "class").select("comp", F.explode("x").alias("key")).groupBy("key").agg(
-                F.count(F.lit(1)).alias("df"), F.min("comp").alias("one"), F.max("comp").alias("other")
-            )
-            counts = saved(counts.where("one <> other").select("key", "df"), "counts-of-all")
-            entries = rest.select("class", F.lit(0).alias("band"), F.posexplode("x").alias("place", "key"))
-            prefixes = saved(_prefixes(entries, counts, rest, percent), "prefixes-of-all")
-            keys, _ = contested("keys-of-all")
-            break
-
-    # All pairs across components: one side at least is outside the shingle's largest component.
-    entries = prefixes.join(group, "class").join(keys.select("key", "major"), "key")
-    a = entries.where("comp <> major").select("key", F.col("class").alias("a"), F.col("comp").alias("ca"), F.col("n").alias("na"), F.col("least").alias("la"), F.col("at").alias("ia"))
-    b = entries.select("key", F.col("class").alias("b"), F.col("comp").alias("cb"), F.col("n").alias("nb"), F.col("least").alias("lb"), F.col("at").alias("ib"), "major")
-    # The first shared shingles (as many as are asked for) leave enough of both sets behind them.
-    behind = F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) - 1
-    fits = (behind + F.least("la", "lb")) * (100 + percent) >= percent * (F.col("na") + F.col("nb"))
-    pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(fits)
+            break  # what is left isn't one large group
+
+    # All pairs across components: one side at least is outside the element's largest component.
+    entries = prefixes.join(group, "class").join(sketches, "class").join(keys.select("key", "major"), "key")
+    names = {"class": "", "comp": "c", "n": "n", "total": "t", "least": "l", "at": "i", "odd": "odd"}
+    side = lambda c: [F.col(x).alias(short + c) for x, short in names.items()]
+    a, b = entries.where("comp <> major").select("key", *side("a")), entries.select("key", "major", *side("b"))
+    # The first shared elements (as many as are asked for) leave enough of both sets behind them.
+    behind = F.least(F.col("ta") - F.col("ia"), F.col("tb") - F.col("ib")) - 1
+    fits = (F.greatest("ta", "tb") - behind - F.least("la", "lb")) * (100 + percent) <= differ
+    pairs = a.join(b, "key").where("ca <> cb and (cb = major or a < b)").where(fits & likely)
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("la", "lb").alias("least")).agg(F.count(F.lit(1)).alias("c"))
     found = similar(pairs.where("c >= least").select("a", "b").distinct(), "links")
     for more in links:
         found = found.unionByName(more)
     group = _merged(group, found)
 
-    named = classes.select("class", "s1", "s2", "rep").join(group, "class", "left").withColumn("comp", F.coalesce("comp", "class"))
+    named = classes.join(group, "class", "left").withColumn("comp", F.coalesce("comp", "class"))
     first = named.groupBy("comp").agg(F.min("rep").alias("component_id"))
-    of_class = named.join(first, "comp").select("s1", "s2", "component_id")
-    return sets.select("doc_id", F.col("n").alias("n_shingles"), "s1", "s2").join(of_class, ["s1", "s2"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    of_class = named.join(first, "comp").select("class", "component_id")
+    return sets.join(of_class, "class", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 

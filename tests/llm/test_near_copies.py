@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from postlens.llm import near_copies as module
 from postlens.llm.near_copies import near_copies
 
@@ -69,3 +71,29 @@ def test_large_groups_equal_all_pairs(spark, monkeypatch):
             rows.append((len(rows), " ".join(copy)))
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 3, 90).collect()
     assert sorted(map(tuple, got)) == by_hand(rows, 3, 90)
+
+
+def test_unrelated_sets_with_common_shingles_share_few_elements():
+    # Made-up sets of 300 shingles, a fifth of them from 2,000 common ones: nearly all pairs share some.
+    rnd = np.random.default_rng(5)
+    common = rnd.integers(0, 2**64, 2000, np.uint64)
+    sets = [np.unique(np.concatenate([rnd.choice(common, 60, False), rnd.integers(0, 2**64, 240, np.uint64)])) for _ in range(200)]
+    elements = [{(kind, y) for kind, _, ys in module._elements(x, 90) for y in ys.tolist()} for x in sets]
+    pairs = [(a, b) for a in range(200) for b in range(a)]
+    assert sum(bool(np.isin(sets[a], sets[b]).any()) for a, b in pairs) > 0.7 * len(pairs)
+    assert sum(bool(elements[a] & elements[b]) for a, b in pairs) < 0.01 * len(pairs)
+
+
+def test_similar_sets_lack_no_more_elements_than_stated():
+    rnd = np.random.default_rng(6)
+    for percent in (50, 80, 90, 97):
+        for n in [*range(1, 40), 63, 64, 65, 127, 128, 250, 511, 512, 700]:
+            x = np.unique(rnd.integers(0, 2**64, n, np.uint64))
+            gone = rnd.integers(0, n * (100 - percent) // 100 + 1)
+            new = (100 * (n - gone) - percent * n) // percent  # as many more as keep the sets similar
+            y = np.unique(np.concatenate([rnd.permutation(x)[gone:], rnd.integers(0, 2**64, new, np.uint64)]))
+            a, b = ({kind: (most, set(e.tolist())) for kind, most, e in module._elements(s, percent)} for s in (x, y))
+            both = a.keys() & b.keys()
+            assert any(a[kind][1] & b[kind][1] for kind in both)
+            for kind in both:
+                assert len(a[kind][1] - b[kind][1]) <= a[kind][0] and len(b[kind][1] - a[kind][1]) <= b[kind][0]
