@@ -32,6 +32,7 @@ the rest of the sets can't overlap enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ MOST_SHARED = 4  # the longest prefixes ask for so many shared elements
 LISTED_PAIRS = 100_000  # so many pairs are listed at once, besides eight for each prefix entry
 CENTRAL = 2  # of a large group, how many members all others are compared with at a time
 SKETCH_BITS = 1024  # of sets whose differences may exceed about half of this, few pairs are ruled out early
+PARTS = 4  # elements are sorted in so many parts, one after another, since they take more disk than all that follows
 VERIFY_COST = 2  # comparing two whole sets costs as much as reading so many prefix entries
 
 
@@ -83,12 +85,13 @@ def _elements(x: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarra
 
 
 def _sets(documents: DataFrame, k: int, percent: int) -> DataFrame:
-    """(doc_id, n, class, members, elements): the size and signature of each document's set, and of each kind of
-    elements its name there, their number, how many a similar set may lack, and the elements.
-    A task gives them only once for equal sets."""
+    """(doc_id, n, class, members, part_0, part_1 ...): the size and signature of each document's set, and of each kind
+    of elements its name there, their number, how many a similar set may lack, and the elements, dealt over ``PARTS``
+    columns by their value. A task gives them only once for equal sets."""
     schema = T.StructType([
         documents.schema["doc_id"],
-        *T.StructType.fromDDL("n long, class long, members array<struct<member:long,total:int,most:int>>, elements array<array<long>>").fields,
+        *T.StructType.fromDDL("n long, class long, members array<struct<member:long,total:int,most:int>>").fields,
+        *[T.StructField(f"part_{i}", T.ArrayType(T.ArrayType(T.LongType()))) for i in range(PARTS)],
     ])
 
     def lists(values: pa.Array, lengths: list[int]) -> pa.Array:
@@ -109,8 +112,12 @@ def _sets(documents: DataFrame, k: int, percent: int) -> DataFrame:
             about = pa.StructArray.from_arrays(
                 [pa.array(names), pa.array([m[1] for m in members], pa.int32()), pa.array([m[2] for m in members], pa.int32())], names=["member", "total", "most"]
             )
-            flat = lists(pa.array(np.concatenate(elements).view(np.int64)), [m[1] for m in members])
-            cols = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(classes, pa.int64()), lists(about, kinds), lists(flat, kinds)]
+            cols = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(classes, pa.int64()), lists(about, kinds)]
+            elements = np.concatenate(elements)
+            part, owner = elements % np.uint64(PARTS), np.repeat(np.arange(len(members)), np.array([m[1] for m in members], np.int64))
+            for i in range(PARTS):
+                flat = lists(pa.array(elements[part == i].view(np.int64)), np.bincount(owner[part == i], minlength=len(members)))
+                cols.append(lists(flat, kinds))
             yield pa.RecordBatch.from_arrays(cols, names=schema.names)
 
     return documents.select("doc_id", "text").mapInArrow(read, schema)
@@ -167,15 +174,18 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     """
     saved = Saved(documents.sparkSession, "near-copies")
     sets = saved(_sets(documents, k, percent), "sets")
-    entries = sets.select(F.explode(F.arrays_zip(F.col("members.member").alias("member"), "elements")).alias("x"))
-    entries = entries.select(F.explode("x.elements").alias("key"), "x.member")
-    shared = saved(repeated(entries, ["key"], ["member"], once=True), "shared")
+    shared = []
+    for i in range(PARTS):
+        entries = sets.select(F.explode(F.arrays_zip(F.col("members.member").alias("member"), F.col(f"part_{i}").alias("elements"))).alias("x"))
+        entries = entries.select(F.explode("x.elements").alias("key"), "x.member")
+        shared.append(saved(repeated(entries, ["key"], ["member"], once=True), f"shared-{i}"))
+    # Elements that no other set has are of no more use.
+    sets = saved(sets.select("doc_id", "n", "class", "members"), "sizes")
+    saved.drop("sets")
     members = sets.select("class", "n", F.explode("members").alias("x")).select("class", "n", "x.*").dropDuplicates(["member"])
-    prefixes = saved(_prefixes(shared, members), "prefixes")
-    # The elements have served; what follows needs only the names.
-    sets = saved(sets.select("doc_id", "n", "class"), "sizes")
-    for name in ("sets", "shared"):
-        saved.drop(name)
+    prefixes = saved(_prefixes(reduce(DataFrame.unionByName, shared), members), "prefixes")
+    for i in range(PARTS):
+        saved.drop(f"shared-{i}")
     unnamed_last = F.struct(F.col("doc_id").isNull(), "doc_id")
     classes = saved(sets.where("n > 0").groupBy("class").agg(F.min_by("doc_id", unnamed_last).alias("rep")), "names")
     wanted = prefixes.select("class").distinct()

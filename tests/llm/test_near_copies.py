@@ -7,6 +7,7 @@ import numpy as np
 
 from postlens.llm import near_copies as module
 from postlens.llm.near_copies import near_copies
+from postlens.llm.runs import repeated
 
 
 def shingle_set(text, k):
@@ -73,6 +74,19 @@ def test_large_groups_equal_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, got)) == by_hand(rows, 3, 90)
 
 
+def test_elements_are_sorted_part_by_part(spark, monkeypatch):
+    # Sorted all at once, they would all lie in shuffle files together.
+    sizes = []
+
+    def counted(entries, *args, **named):
+        sizes.append(entries.count())
+        return repeated(entries, *args, **named)
+
+    monkeypatch.setattr(module, "repeated", counted)
+    near_copies(spark.createDataFrame(made_up_rows(2), "doc_id long, text string").repartition(4), 3, 90)
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 def test_unrelated_sets_with_common_shingles_share_few_elements():
     # Made-up sets of 300 shingles, a fifth of them from 2,000 common ones: nearly all pairs share some.
     rnd = np.random.default_rng(5)
