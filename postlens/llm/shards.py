@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from postlens.llm.runs import Saved
 from postlens.llm.shingles import mix
 from postlens.llm.tokens import encoder
 
+PASSES = 4  # shards are written in so many passes, so that only a part of all sequences is on its way at a time
 _ROUNDS = 6
 
 
@@ -122,9 +124,15 @@ def training_shards(documents: DataFrame, model: str, length: int = 2048, key: i
             open_.close()
 
     placed = rows.join(F.broadcast(tasks), "task").select(slot(F.col("before") + F.col("number")).alias("slot"), "n_tokens", "ids", "doc_ids")
-    placed = placed.withColumn("_shard", F.expr(f"slot div {per_shard}"))
-    ordered = placed.repartitionByRange(max(1, -(-n // per_shard)), "_shard").sortWithinPartitions("slot").drop("_shard")
-    return saved(ordered.mapInArrow(write, f"slot long, shard string, offset long, n_tokens int, ids_crc32 long, doc_ids array<{doc_type}>"), "index")
+    schema = f"slot long, shard string, offset long, n_tokens int, ids_crc32 long, doc_ids array<{doc_type}>"
+    shards = max(1, -(-n // per_shard))
+    at_once, index = -(-shards // PASSES), []
+    for first in range(0, shards, at_once):
+        start = first * per_shard
+        part = placed.where(F.col("slot").between(start, start + at_once * per_shard - 1))
+        ordered = part.repartitionById(at_once, F.expr(f"int((slot - {start}) div {per_shard})")).sortWithinPartitions("slot")
+        index.append(saved(ordered.mapInArrow(write, schema), f"index-{first}"))
+    return reduce(DataFrame.unionByName, index)
 
 
 def read_from(index: DataFrame, slot: int, kind: str, length: int = 2048) -> Iterator[np.ndarray]:

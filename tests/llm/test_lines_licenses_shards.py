@@ -6,8 +6,10 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from postlens.llm import shards
 from postlens.llm.licenses import NOTICES, license_notices
 from postlens.llm.line_overlap import common_blocks, overlapping_lines, without_lines
+from postlens.llm.runs import Saved
 from postlens.llm.shards import permuted, read_from, training_shards
 from postlens.llm.tokens import tokenizer_model
 
@@ -123,3 +125,20 @@ def test_shards_hold_every_token(spark):
     again = list(read_from(index, 17, "<u2", 16))
     assert all(np.array_equal(a, b) for a, b in zip(again, sequences[17:])) and len(again) == len(sequences) - 17
     assert training_shards(docs.limit(0), tokenizer_model(path)).collect() == []
+
+
+def test_shards_are_written_part_by_part(spark, monkeypatch):
+    # Written all at once, all sequences would lie in shuffle files together.
+    written = {}
+
+    class Counted(Saved):
+        def __call__(self, df, name):
+            table = super().__call__(df, name)
+            written[name] = table.count()
+            return table
+
+    monkeypatch.setattr(shards, "Saved", Counted)
+    docs = spark.createDataFrame([(i, "made up words " * (i % 40)) for i in range(200)], "doc_id long, text string").repartition(3)
+    training_shards(docs, tokenizer_model(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), length=16, shard_bytes=1000)
+    n = written.pop("sequences")
+    assert sum(written.values()) == n and max(written.values()) < 0.4 * n
